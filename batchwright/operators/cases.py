@@ -13,8 +13,6 @@ from batchwright.operators.batches import apply_batch_plan
 from batchwright.operators.countries import assign_manager, in_planned_countries
 from batchwright.operators.joins import lookup_join
 from batchwright.operators.tags import links_of_type, live_rows, profiles_of, resolve_tags
-from batchwright.settings import ExportSettings
-from batchwright.sinks.layouts import CASE_LAYOUT, OUTPUT_KEY
 from batchwright.sources.tables import Tables
 from batchwright.vocabulary import CASE, CLIENT_APPROVED_TAG
 
@@ -96,50 +94,6 @@ def import_marks(model_tags: DataFrame, tags: DataFrame) -> DataFrame:
     return links.select(F.col("model_id").alias("id"), "created_at").dropna()
 
 
-def constant_fields(frame: DataFrame, settings: ExportSettings) -> DataFrame:
-    """Add the import fields that are the same for the whole launch."""
-    return frame.withColumns(
-        {
-            "case_investigation_status": F.lit(settings.investigation_status),
-            "revenue_opportunity_recipient_type": F.lit(settings.recipient_type),
-            "revenue_opportunity_status": F.lit(settings.opportunity_status),
-            "revenue_opportunity_invoice_item_0_product": F.lit(settings.product),
-            "revenue_opportunity_invoice_item_0_term": F.lit(settings.term),
-            "revenue_opportunity_effective_date": F.lit(settings.launch_date.isoformat()),
-        }
-    )
-
-
-def fill_approval_fields(frame: DataFrame) -> DataFrame:
-    """Copy an approval's values into the import fields that the CRM keeps them in."""
-    years = F.col("machines_approved_for_engagement")
-    quantity = F.col("approved_machines_quantity")
-    return frame.withColumns(
-        {
-            "entity_years_machines_approved_for_engagement": years,
-            "case_years_machines_approved_for_engagement": years,
-            "revenue_opportunity_invoice_item_0_quantity": quantity,
-            "entity_total_machines": F.col("all_time_machines"),
-            "entity_actionable_machines": quantity,
-            "entity_case_id": F.col("case_id"),
-        }
-    )
-
-
-def fill_manager_fields(frame: DataFrame) -> DataFrame:
-    """Copy the manager into the owner fields. The CRM looks `account_managers` up by email."""
-    name, email = F.col("manager_name"), F.col("manager_email")
-    return frame.withColumns(
-        {
-            "entity_account_manager": name,
-            "entity_account_managers": email,
-            "entity_account_manager_phone": F.col("manager_phone"),
-            "entity_account_manager_email": email,
-            "revenue_opportunity_ro_account_manager": name,
-        }
-    )
-
-
 def tag_for_batch(cases: DataFrame, plan: DataFrame) -> DataFrame:
     """Give cases with a planned `country` their `batch`, `entity_tags` and `case_tags`."""
     return apply_batch_plan(cases, plan).withColumns(
@@ -150,23 +104,33 @@ def tag_for_batch(cases: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def to_case_records(
-    approved: DataFrame, plan: DataFrame, countries: DataFrame, settings: ExportSettings
-) -> DataFrame:
-    """Turn cases that carry a country, a region and an approval's values into import records.
+def to_case_records(approved: DataFrame, plan: DataFrame, countries: DataFrame) -> DataFrame:
+    """Turn cases that carry a country, a region and an approval's values into case records.
 
-    A record has the case's `id`, its `country` and `batch`, and the columns of `CASE_LAYOUT`.
+    A record holds each value once. The sinks spread it over the import fields after sorting.
     """
-    owned = fill_manager_fields(assign_manager(tag_for_batch(approved, plan), countries))
-    filled = constant_fields(fill_approval_fields(owned), settings)
-    return filled.select("id", *OUTPUT_KEY, *CASE_LAYOUT.columns)
+    return assign_manager(tag_for_batch(approved, plan), countries).select(
+        "id",
+        "country",
+        "batch",
+        "entity_id",
+        "case_id",
+        "entity_tags",
+        "case_tags",
+        F.col("manager_name").alias("account_manager"),
+        "manager_email",
+        "manager_phone",
+        F.col("machines_approved_for_engagement").alias("years"),
+        F.col("approved_machines_quantity").alias("quantity"),
+        F.col("all_time_machines").alias("total_machines"),
+    )
 
 
-def case_records(tables: Tables, plan: DataFrame, settings: ExportSettings) -> DataFrame:
-    """One import record per pair of live case of a planned country and approval of its key.
+def case_records(tables: Tables, plan: DataFrame) -> DataFrame:
+    """One record per pair of live case of a planned country and approval of its key.
 
     Flags, earlier batches and deleted companies exclude nothing.
     """
     cases = cases_with_profile(tables, "country", "region")
     approved = enrich_with_approvals(in_planned_countries(cases, plan), tables.approvals)
-    return to_case_records(approved, plan, tables.countries, settings)
+    return to_case_records(approved, plan, tables.countries)

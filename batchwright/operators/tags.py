@@ -45,7 +45,6 @@ _FIELD_NAMES = {
     "unq_reason": vocabulary.UNQUALIFIED_TAGS,
     "investigation_on_hold": (vocabulary.ON_HOLD_TAG,),
 }
-_DECISION_SEPARATOR = ", "
 
 
 def live_rows(frame: DataFrame) -> DataFrame:
@@ -63,12 +62,16 @@ def batch_tags(tags: DataFrame) -> DataFrame:
     return tags.where(is_batch_label(F.col("name")))
 
 
-def describe_links(model_tags: DataFrame, tags: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each link's `tag_name`, `tag_category_id` and `tag_deleted_at`, deleted or not."""
-    catalog = tags.withColumnsRenamed(
+def tag_catalog(tags: DataFrame) -> DataFrame:
+    """The tags under the column names that they have beside a link's own."""
+    return tags.withColumnsRenamed(
         {"id": "tag_id", "name": "tag_name", "deleted_at": "tag_deleted_at"}
     )
-    return model_tags.join(broadcast_if_small(catalog), "tag_id", how)
+
+
+def describe_links(model_tags: DataFrame, tags: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each link's `tag_name`, `tag_category_id` and `tag_deleted_at`, deleted or not."""
+    return model_tags.join(broadcast_if_small(tag_catalog(tags)), "tag_id", how)
 
 
 def resolve_tags(model_tags: DataFrame, tags: DataFrame) -> DataFrame:
@@ -90,6 +93,11 @@ def feeds(field: str) -> Column:
     return (F.col("tag_category_id") == _FIELD_CATEGORIES[field]) & name.isNotNull()
 
 
+def feeds_any(fields: Sequence[str]) -> Column:
+    """Whether a described link supplies a name for at least one of the profile fields."""
+    return reduce(operator.or_, map(feeds, fields))
+
+
 def greatest_name(field: str) -> Column:
     """The aggregate that computes a single-name profile field from resolved links."""
     return F.max(F.when(feeds(field), F.col("tag_name"))).alias(field)
@@ -100,8 +108,7 @@ def pivot_tags(links: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
 
     Links that feed none of the fields are dropped before the shuffle.
     """
-    relevant = links.where(reduce(operator.or_, map(feeds, fields)))
-    return relevant.groupBy(*keys).agg(*map(greatest_name, fields))
+    return links.where(feeds_any(fields)).groupBy(*keys).agg(*map(greatest_name, fields))
 
 
 def profiles_of(tables: Tables, model_type: str, *fields: str) -> DataFrame:
@@ -127,32 +134,3 @@ def count_objects() -> list[Column]:
         F.count_if(F.col("model_type") == model_type).alias(name)
         for name, model_type in OBJECT_COUNTS.items()
     ]
-
-
-def profile_parts(links: DataFrame) -> DataFrame:
-    """Reduce resolved links to one row per object and decision tag, plus one for its other tags.
-
-    However often an object was tagged, its parts are bounded by the number of decision tags.
-    """
-    is_decision = feeds("decision")
-    decision_id = F.when(is_decision, F.col("tag_id")).alias("decision_id")
-    return links.groupBy(*OBJECT_KEY, decision_id).agg(
-        *map(greatest_name, PROFILE_FIELDS), F.count("*").alias("n_links")
-    )
-
-
-def assemble_profiles(parts: DataFrame) -> DataFrame:
-    """Combine `profile_parts` into profiles; decisions are listed per link, in tag id order."""
-    name = F.col("decision")
-    repeats = F.repeat(F.concat(F.lit(_DECISION_SEPARATOR), name), F.col("n_links") - 1)
-    listed = F.struct("decision_id", F.concat(name, repeats).alias("names"))
-    in_tag_order = F.sort_array(F.collect_list(F.when(name.isNotNull(), listed)))["names"]
-    decision = F.when(F.count(name) > 0, F.array_join(in_tag_order, _DECISION_SEPARATOR))
-    return parts.groupBy(*OBJECT_KEY).agg(
-        *[F.max(field).alias(field) for field in SINGLE_NAME_FIELDS], decision.alias("decision")
-    )
-
-
-def full_profiles(links: DataFrame) -> DataFrame:
-    """All `PROFILE_FIELDS` of every object that has a resolved link."""
-    return assemble_profiles(profile_parts(links))

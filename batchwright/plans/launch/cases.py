@@ -14,8 +14,9 @@ from batchwright.operators.campaigns import live_entity_ids
 from batchwright.operators.cases import case_records, planned_cases, to_case_records
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.settings import DEFAULT_SETTINGS, BatchRule, ExportSettings
+from batchwright.sinks.case_fields import approval_values
 from batchwright.sinks.csv_outputs import deliver, read_outputs
-from batchwright.sinks.layouts import CASE_LAYOUT, CASE_SHORT_NAMES, OUTPUT_KEY
+from batchwright.sinks.layouts import CASE_LAYOUT, OUTPUT_KEY
 from batchwright.sinks.manifest import manifest_table
 from batchwright.sinks.workbooks import deliver_workbooks, read_workbooks
 from batchwright.sources.sheets import load_approvals
@@ -33,8 +34,8 @@ def export_cases(
     tables: Tables, plan: DataFrame, output: str, settings: ExportSettings
 ) -> DataFrame:
     """Write the case outputs under a given batch plan and return their rows."""
-    records = case_records(tables, plan, settings).drop("id")
-    return deliver(records, plan, CASE_LAYOUT, output, settings.file_prefix)
+    written = deliver(case_records(tables, plan), plan, CASE_LAYOUT, output, settings)
+    return CASE_LAYOUT.fill(written, settings).select(*OUTPUT_KEY, *CASE_LAYOUT.columns)
 
 
 def case_export(
@@ -123,9 +124,9 @@ def case_export_strict(
     )
     approved = lookup_join(clean, _latest_approvals(tables.approvals), "case_id")
     owned = lookup_join(approved, live_entity_ids(tables), "entity_id")
-    records = to_case_records(owned, plan, tables.countries, settings)
-    written = deliver(records, plan, CASE_LAYOUT, output, settings.file_prefix)
-    return written.withColumnsRenamed(CASE_SHORT_NAMES).select(
+    records = to_case_records(owned, plan, tables.countries)
+    written = deliver(records, plan, CASE_LAYOUT, output, settings)
+    return written.select(
         "id",
         *OUTPUT_KEY,
         "entity_id",
@@ -155,19 +156,16 @@ def case_workbooks_from_sheets(
     output = output_folder(spark, output)
     plan = next_batches(tables, tables.holds, settings.batch_rule)
     tables = tables.replacing(approvals=load_approvals(tables.approval_files, output))
-    records = case_records(tables, plan, settings)
-    files = deliver_workbooks(records, plan, CASE_LAYOUT, output, settings.file_prefix)
-    delivered = read_workbooks(files, CASE_LAYOUT, output).withColumnsRenamed(CASE_SHORT_NAMES)
-    return delivered.select(
+    records = case_records(tables, plan)
+    files = deliver_workbooks(records, plan, CASE_LAYOUT, output, settings)
+    return read_workbooks(files, CASE_LAYOUT, output).select(
         "file_name",
         "row_no",
         "entity_id",
         "case_id",
         "entity_tags",
         "case_tags",
-        "years",
-        "quantity",
-        "total_machines",
+        *approval_values(),
     )
 
 

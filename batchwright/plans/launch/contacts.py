@@ -34,7 +34,7 @@ def export_contacts(
 ) -> DataFrame:
     """Write the contact outputs under a given batch plan and return their rows."""
     records = contact_records(tables, plan, include_batched=include_batched)
-    return deliver(records, plan, CONTACT_LAYOUT, output, settings.file_prefix)
+    return deliver(records, plan, CONTACT_LAYOUT, output, settings)
 
 
 def contact_export(
@@ -111,5 +111,5 @@ def contact_workbooks_from_sheets(
     plan = current_batches(tables, settings.batch_rule)
     tables = tables.replacing(approvals=load_approvals(tables.approval_files, output))
     records = contact_records(tables, plan)
-    files = deliver_workbooks(records, plan, CONTACT_LAYOUT, output, settings.file_prefix)
+    files = deliver_workbooks(records, plan, CONTACT_LAYOUT, output, settings)
     return read_workbooks(files, CONTACT_LAYOUT, output)

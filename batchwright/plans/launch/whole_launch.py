@@ -45,10 +45,10 @@ def launch_run(
 
     def write_once(records: DataFrame, layout: Layout) -> DataFrame:
         return StoredTable(spark, progress, layout.folder).read_or_create(
-            lambda: write_outputs(records, plan, layout, output, settings.file_prefix)
+            lambda: write_outputs(records, plan, layout, output, settings)
         )
 
-    cases = case_records(tables, plan, settings)
+    cases = case_records(tables, plan)
     contacts = contact_records(tables, plan)
     outputs = write_once(cases, CASE_LAYOUT).union(write_once(contacts, CONTACT_LAYOUT))
 

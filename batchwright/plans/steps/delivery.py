@@ -19,7 +19,6 @@ from batchwright.storage.folders import output_folder
 
 def import_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Show every case record cell by cell, with the position and dotted header of each cell."""
-    tables = open_tables(spark, source)
     layout = zip(CASE_LAYOUT.headers, CASE_LAYOUT.columns)
     cells = [
         F.struct(
@@ -29,8 +28,7 @@ def import_headers(spark: SparkSession, source: Source) -> DataFrame:
         )
         for position, (header, column) in enumerate(layout, start=1)
     ]
-    records = case_records(tables, next_batches(tables), DEFAULT_SETTINGS)
-    return records.select("id", F.inline(F.array(*cells)))
+    return _filled_case_records(open_tables(spark, source)).select("id", F.inline(F.array(*cells)))
 
 
 def drop_helpers(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,8 +44,7 @@ def sort_by_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def sort_whole_row(spark: SparkSession, source: Source) -> DataFrame:
     """Number each country's case records by all import columns from left to right, nulls last."""
-    tables = open_tables(spark, source)
-    records = case_records(tables, next_batches(tables), DEFAULT_SETTINGS).drop("id")
+    records = _filled_case_records(open_tables(spark, source)).drop("id")
     return number_rows(records, OUTPUT_KEY, CASE_LAYOUT.columns)
 
 
@@ -68,7 +65,7 @@ def export_manifest(
     prefix = settings.file_prefix
     case_plan = next_batches(tables, rule=settings.batch_rule)
     contact_plan = case_plan.withColumn("batch", F.col("current_batch"))
-    cases = case_records(tables, case_plan, settings)
+    cases = case_records(tables, case_plan)
     contacts = contact_records(tables, contact_plan)
     case_outputs = count_outputs(cases, case_plan, CASE_LAYOUT, prefix)
     contact_outputs = count_outputs(contacts, contact_plan, CONTACT_LAYOUT, prefix)
@@ -100,8 +97,13 @@ def workbook_export(
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
     plan = next_batches(tables, rule=settings.batch_rule)
-    records = case_records(tables, plan, settings)
-    return deliver_workbooks(records, plan, CASE_LAYOUT, output, settings.file_prefix)
+    records = case_records(tables, plan)
+    return deliver_workbooks(records, plan, CASE_LAYOUT, output, settings)
+
+
+def _filled_case_records(tables: Tables) -> DataFrame:
+    filled = CASE_LAYOUT.fill(case_records(tables, next_batches(tables)), DEFAULT_SETTINGS)
+    return filled.select("id", *OUTPUT_KEY, *CASE_LAYOUT.columns)
 
 
 def _contact_records(tables: Tables, settings: ExportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,3 +8,4 @@ SELECT
     quantity AS entity_actionable_machines,
     case_id AS entity_case_id
 FROM opportunities
+WHERE planned

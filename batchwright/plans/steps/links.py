@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from batchwright.operators import tags
 from batchwright.operators.countries import in_planned_countries
+from batchwright.operators.profiles import full_profiles
 from batchwright.sources.tables import Source, open_tables
-from batchwright.vocabulary import CASE
+from batchwright.vocabulary import CASE, DECISION_CATEGORY, OBJECT_TYPES
 
 _LINK_COLUMNS = (*tags.OBJECT_KEY, "tag_id", "tag_name", "tag_category_id")
 
@@ -57,8 +58,10 @@ def name_flag(spark: SparkSession, source: Source) -> DataFrame:
 
 def ordered_tag_list(spark: SparkSession, source: Source) -> DataFrame:
     """List the decisions of every object that has any, once per link and in tag id order."""
-    links = tags.active_links(open_tables(spark, source)).where(tags.feeds("decision"))
-    return tags.full_profiles(links).select(*tags.OBJECT_KEY, "decision")
+    tables = open_tables(spark, source)
+    links = tags.links_of_type(tables.model_tags, *OBJECT_TYPES)
+    decisions = tables.tags.where(F.col("tag_category_id") == DECISION_CATEGORY)
+    return full_profiles(links, decisions).select(*tags.OBJECT_KEY, "decision").dropna()
 
 
 def in_country(spark: SparkSession, source: Source, *, country: str | None = None) -> DataFrame:

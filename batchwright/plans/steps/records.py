@@ -6,6 +6,7 @@ from batchwright.operators import batches, cases, contacts, countries
 from batchwright.operators.joins import lookup_join
 from batchwright.operators.tags import SINGLE_NAME_FIELDS, profiles_of
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
+from batchwright.sinks import case_fields
 from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.vocabulary import ENTITY
 
@@ -36,10 +37,12 @@ def enrich_with_approvals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fill_approval_fields(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the import fields that each pair of live case and approval takes from the sheet."""
-    pairs = enrich_with_approvals(spark, source)
-    sheet_columns = open_tables(spark, source).approvals.columns
-    return cases.fill_approval_fields(pairs).drop(*sheet_columns)
+    """Show the import fields that each case record takes from the sheet."""
+    tables = open_tables(spark, source)
+    from_sheet = ("case_id", "years", "quantity", "total_machines")
+    records = cases.case_records(tables, batches.next_batches(tables))
+    filled = case_fields.fill_approval_fields(records.select("id", "entity_id", *from_sheet))
+    return filled.drop(*from_sheet)
 
 
 def constant_fields(
@@ -47,7 +50,7 @@ def constant_fields(
 ) -> DataFrame:
     """Show each exported case with the import fields that come from the launch's settings."""
     exported = cases.exported_cases(open_tables(spark, source)).select(*_CASE_COLUMNS)
-    return cases.constant_fields(exported, settings)
+    return case_fields.constant_fields(exported, settings)
 
 
 def assign_manager(spark: SparkSession, source: Source) -> DataFrame:

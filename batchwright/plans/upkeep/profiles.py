@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.operators.joins import lookup_join
-from batchwright.operators.tags import (
-    OBJECT_KEY,
-    PROFILE_FIELDS,
-    active_links,
-    describe_links,
-    full_profiles,
-    links_of_type,
-)
+from batchwright.operators.profiles import full_profiles
+from batchwright.operators.tags import OBJECT_KEY, PROFILE_FIELDS, describe_links, links_of_type
 from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.storage.folders import output_folder
 from batchwright.storage.staging import stage
@@ -29,7 +23,7 @@ def tag_profile(spark: SparkSession, source: Source) -> DataFrame:
     `country`, `region` and `batch` are the greatest names of their categories, `unq_reason` and
     `investigation_on_hold` show flags, and `decision` lists the decision tags once per link.
     """
-    return full_profiles(active_links(open_tables(spark, source)))
+    return _profiles(open_tables(spark, source))
 
 
 def tag_profile_refresh(
@@ -47,12 +41,12 @@ def tag_profile_refresh(
     tables = open_tables(spark, source)
     keys = list(OBJECT_KEY)
     table = StoredTable(spark, output_folder(spark, output), "profiles", keys)
-    stored = table.read_or_create(lambda: full_profiles(active_links(_as_of(tables, cutoff))))
+    stored = table.read_or_create(lambda: _profiles(_as_of(tables, cutoff)))
 
     touched = stage(_touched_objects(tables, cutoff))
     profile = F.struct(*PROFILE_FIELDS)
     old = stored.join(touched, keys, "left_semi").select(*keys, profile.alias("old"))
-    current = full_profiles(lookup_join(active_links(tables), touched, keys))
+    current = _profiles(tables.replacing(model_tags=lookup_join(tables.model_tags, touched, keys)))
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
@@ -68,6 +62,10 @@ def tag_profile_refresh(
     return changes
 
 
+def _profiles(tables: Tables) -> DataFrame:
+    return full_profiles(links_of_type(tables.model_tags, *OBJECT_TYPES), tables.tags)
+
+
 def _as_of(tables: Tables, cutoff: datetime) -> Tables:
     """The links and tags as they were known at `cutoff`."""
     deleted_by_then = F.when(F.col("deleted_at") < cutoff, F.col("deleted_at"))

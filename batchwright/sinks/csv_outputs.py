@@ -16,6 +16,7 @@ from batchwright.operators.ordered import (
     sort_by_keys,
     with_row_ids,
 )
+from batchwright.settings import ExportSettings
 from batchwright.sinks.layouts import OUTPUT_KEY, Layout
 from batchwright.sinks.manifest import count_outputs, record_outputs
 from batchwright.sources.schemas import LONG, TEXT
@@ -34,7 +35,7 @@ _NEVER_WRITTEN = "\x00null\x00"
 
 
 def write_outputs(
-    records: DataFrame, plan: DataFrame, layout: Layout, output: str, prefix: str
+    records: DataFrame, plan: DataFrame, layout: Layout, output: str, settings: ExportSettings
 ) -> DataFrame:
     """Write the output of every row of `plan`, and return their `count_outputs`.
 
@@ -42,10 +43,10 @@ def write_outputs(
     country without records gets a file with only the header.
     """
     records = with_row_ids(records)
-    outputs = pin(count_outputs(records, plan, layout, prefix))
+    outputs = pin(count_outputs(records, plan, layout, settings.file_prefix))
     folder = subfolder(output, layout.folder)
 
-    ordered = sort_by_keys(records, [*OUTPUT_KEY, *layout.order, ROW_ID])
+    ordered = layout.fill(sort_by_keys(records, [*OUTPUT_KEY, *layout.order, ROW_ID]), settings)
     _replace_partitions(ordered.select(*OUTPUT_KEY, *layout.under_headers()), folder, header=True)
 
     empty = outputs.where(F.col("n_rows") == 0)
@@ -56,11 +57,11 @@ def write_outputs(
 
 
 def deliver(
-    records: DataFrame, plan: DataFrame, layout: Layout, output: str, prefix: str
+    records: DataFrame, plan: DataFrame, layout: Layout, output: str, settings: ExportSettings
 ) -> DataFrame:
     """`write_outputs`, then enter them in the manifest. Returns the records that were written."""
     staged = with_row_ids(records)
-    record_outputs(write_outputs(staged, plan, layout, output, prefix), output)
+    record_outputs(write_outputs(staged, plan, layout, output, settings), output)
     return staged.drop(ROW_ID)
 
 

@@ -1,11 +1,14 @@
 """The two kinds of import file: their columns, headers and row order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from batchwright.settings import ExportSettings
+from batchwright.sinks.case_fields import fill_case_fields
 from batchwright.sources.schemas import INT, LONG, TEXT, columns
 
 
@@ -18,13 +21,16 @@ class Layout:
         folder: the subfolder of an export folder that holds its CSV outputs.
         headers: the dotted headers that name the CRM's fields, in file order, with their types.
             In DataFrames a column has its header's name with underscores for the dots.
-        order: the columns that rows are sorted by, ascending with nulls last.
+        order: the columns of a record that rows are sorted by, ascending with nulls last.
+        fill: adds the columns that records lack. It is a projection applied after the sort, so
+            that copies and constants are never shuffled.
     """
 
     kind: str
     folder: str
     headers: dict[str, DataType]
     order: tuple[str, ...]
+    fill: Callable[[DataFrame, ExportSettings], DataFrame]
 
     @property
     def schema(self) -> StructType:
@@ -67,29 +73,16 @@ CASE_LAYOUT = Layout(
         "entity.actionable_machines": LONG,
         "entity.case_id": TEXT,
     },
-    order=(
-        "entity_id",
-        "case_id",
-        "entity_tags",
-        "entity_years_machines_approved_for_engagement",
-        "revenue_opportunity_invoice_item_0_quantity",
-        "entity_total_machines",
-    ),
+    order=("entity_id", "case_id", "entity_tags", "years", "quantity", "total_machines"),
+    fill=fill_case_fields,
 )
 
-# Shorter names for summaries that show only the main fields of a case record.
-CASE_SHORT_NAMES = {
-    "entity_account_manager": "account_manager",
-    "entity_years_machines_approved_for_engagement": "years",
-    "revenue_opportunity_invoice_item_0_quantity": "quantity",
-    "entity_total_machines": "total_machines",
-}
-
 CONTACT_LAYOUT = Layout(
     kind="Contacts",
     folder="contacts",
     headers={"contact.id": LONG, "contact.tags": TEXT},
     order=("entity_id", "contact_id"),
+    fill=lambda records, _: records,
 )
 
 # The columns that route a record to its output.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from batchwright.errors import InputError, reject_any
 from batchwright.functions.labels import export_file_name, output_name
 from batchwright.operators.ordered import number_rows, with_row_ids
+from batchwright.settings import ExportSettings
 from batchwright.sinks.layouts import OUTPUT_KEY, Layout
 from batchwright.sinks.manifest import count_outputs, record_outputs
 from batchwright.sources.schemas import TEXT
@@ -67,7 +68,7 @@ def deliver_workbooks(
     plan: DataFrame,
     layout: Layout,
     output: str,
-    prefix: str,
+    settings: ExportSettings,
     rows_per_file: int = MAX_DATA_ROWS,
 ) -> DataFrame:
     """Write the workbooks of every row of `plan`, update the manifest and list the files.
@@ -78,16 +79,16 @@ def deliver_workbooks(
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise InputError(f"a workbook holds from 1 to {MAX_DATA_ROWS} rows, not {rows_per_file}")
     records = with_row_ids(records)
-    outputs = pin(count_outputs(records, plan, layout, prefix))
+    outputs = pin(count_outputs(records, plan, layout, settings.file_prefix))
     files = pin(list_workbooks(outputs, rows_per_file))
     nested = files.where(F.col("file_name").rlike(r"[/\\]")).select("file_name")
     reject_any(nested, InputError, "workbook names must not contain a path separator")
 
-    placed = assign_workbooks(records, layout, prefix, rows_per_file)
+    placed = assign_workbooks(records, layout, settings.file_prefix, rows_per_file)
     cells = [_cell(F.col(column.name), column.dataType == TEXT) for column in layout.schema]
     header = [_inline_text(F.lit(text)) for text in layout.headers]
     header_lines = _row_elements(files.withColumn("line", F.lit(1)), header)
-    lines = header_lines.union(_row_elements(placed, cells))
+    lines = header_lines.union(_row_elements(layout.fill(placed, settings), cells))
 
     _write_files(lines.repartition(_task_count(files), "file_name"), output)
     record_outputs(outputs, output)

@@ -5,13 +5,15 @@ once per start, so that a delivery only has to join against it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwright.operators.batches import current_batches, next_batches
 from batchwright.operators.cases import enrich_with_approvals, planned_cases, to_case_records
 from batchwright.operators.contacts import approved_entities, contact_records
 from batchwright.operators.joins import lookup_join
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
-from batchwright.sinks.layouts import CASE_SHORT_NAMES, OUTPUT_KEY
+from batchwright.sinks.case_fields import approval_values
+from batchwright.sinks.layouts import CASE_LAYOUT, OUTPUT_KEY
 from batchwright.sources.sheets import SHEET_HEADERS
 from batchwright.sources.tables import Source, open_tables
 from batchwright.storage.folders import output_folder, subfolder
@@ -49,7 +51,8 @@ def stream_case_export(
 
     def records_of(approvals: DataFrame) -> DataFrame:
         approved = enrich_with_approvals(cases, approvals)
-        return to_case_records(approved, plan, tables.countries, settings)
+        filled = CASE_LAYOUT.fill(to_case_records(approved, plan, tables.countries), settings)
+        return filled.select("id", *OUTPUT_KEY, *CASE_LAYOUT.columns)
 
     arriving = tables.stream("approvals", pace.files_per_delivery)
     unseen = first_arrivals(arriving, list(SHEET_HEADERS))
@@ -60,9 +63,16 @@ def stream_case_export(
         log.append(records_of(approvals), number)
 
     run_streams(output, pace, case_export=for_each_delivery(unseen, export, "update"))
-    exported = log.read().withColumnsRenamed(CASE_SHORT_NAMES)
-    identity = ["id", *OUTPUT_KEY, "entity_id", "case_id"]
-    return exported.select(*identity, "entity_tags", "case_tags", *CASE_SHORT_NAMES.values())
+    return log.read().select(
+        "id",
+        *OUTPUT_KEY,
+        "entity_id",
+        "case_id",
+        "entity_tags",
+        "case_tags",
+        F.col("entity_account_manager").alias("account_manager"),
+        *approval_values(),
+    )
 
 
 def stream_contact_export(

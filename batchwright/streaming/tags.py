@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from batchwright.functions.times import micros, micros_between, utc_date
 from batchwright.operators.batches import greatest_labels, label_links, winning_candidate
 from batchwright.operators.campaigns import campaign_members, live_campaigns, match_campaign_country
-from batchwright.operators.tags import (
-    OBJECT_KEY,
-    active_links,
-    assemble_profiles,
-    describe_links,
-    profile_parts,
-)
+from batchwright.operators.profiles import assemble_profiles, profile_parts
+from batchwright.operators.tags import OBJECT_KEY, active_links, describe_links
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
 from batchwright.sources.tables import Source, open_tables
 from batchwright.storage.folders import output_folder, subfolder

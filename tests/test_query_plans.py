@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from batchwright import ExportSettings, Tables
+from batchwright import Tables
 from batchwright.operators.batches import latest_batches
 from batchwright.operators.cases import case_records
 from batchwright.operators.contacts import contact_records
@@ -16,7 +16,7 @@ def plans(spark, crm, folder_of, capsys) -> dict[str, str]:
     batches = tables.countries.selectExpr("country", "country_no AS batch")
     frames = {
         "lookup": latest_batches(tables, tables.countries),
-        "cases": case_records(tables, batches, ExportSettings()),
+        "cases": case_records(tables, batches),
         "contacts": contact_records(tables, batches),
     }
     explained = {}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from batchwright import InputError
+from batchwright import ExportSettings, InputError
 from batchwright.sinks import workbooks
 from batchwright.sinks.csv_outputs import read_outputs, write_outputs
 from batchwright.sinks.layouts import CONTACT_LAYOUT
@@ -16,6 +16,8 @@ from batchwright.sinks.workbooks import deliver_workbooks, read_workbooks
 from tests.sheet_files import workbook_grid
 from tests.support import configured, csv_lines, rows
 
+SETTINGS = ExportSettings()
+
 # Made-up text with everything that a file format might mangle.
 TEXTS = [
     "plain",
@@ -46,7 +48,7 @@ def plan_of(spark, *countries):
 def test_csv_outputs_keep_text_exactly(spark, output):
     country, texts = "Côte d'Or / 100%", [*TEXTS, ""]
     records = contact_rows(spark, texts, country)
-    write_outputs(records, plan_of(spark, country), CONTACT_LAYOUT, output, "Export")
+    write_outputs(records, plan_of(spark, country), CONTACT_LAYOUT, output, SETTINGS)
     held = read_outputs(spark, CONTACT_LAYOUT, output)
     assert rows(held, "row_no", "contact_tags") == list(enumerate(texts, start=1))
     assert set(rows(held, "country", "batch")) == {(country, 3)}
@@ -55,7 +57,7 @@ def test_csv_outputs_keep_text_exactly(spark, output):
 def test_one_large_output_is_written_by_many_tasks_in_order(spark, output):
     records = contact_rows(spark, ["tags"] * 4000).withColumn("entity_id", F.lit(1))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_outputs(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, "Export")
+        write_outputs(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, SETTINGS)
     folder = Path(output, "contacts/country=Peru/batch=3")
     ids = [int(line[0]) for line in csv_lines(folder)[1:]]
     assert len(list(folder.glob("*.csv"))) == 8
@@ -66,7 +68,7 @@ def test_one_large_output_is_written_by_many_tasks_in_order(spark, output):
 
 def test_workbooks_continue_in_further_files_and_keep_text_exactly(spark, output):
     records, plan = contact_rows(spark, TEXTS), plan_of(spark, "Peru", "日本")
-    files = deliver_workbooks(records, plan, CONTACT_LAYOUT, output, "Export", rows_per_file=6)
+    files = deliver_workbooks(records, plan, CONTACT_LAYOUT, output, SETTINGS, rows_per_file=6)
     assert rows(files, "file_name", "n_rows") == [
         ("Export - Peru - Batch 3 - Contacts (2).xlsx", 6),
         ("Export - Peru - Batch 3 - Contacts.xlsx", 6),
@@ -88,7 +90,7 @@ def test_workbooks_continue_in_further_files_and_keep_text_exactly(spark, output
 def test_a_workbook_is_replaced_only_by_a_complete_one(spark, output, monkeypatch):
     def deliver(text):
         records = contact_rows(spark, [text])
-        deliver_workbooks(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, "Export")
+        deliver_workbooks(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, SETTINGS)
 
     def delivered():
         return [workbook_grid(file.read_bytes())[1][1] for file in Path(output).glob("*.xlsx")]
@@ -107,6 +109,6 @@ def test_a_workbook_is_replaced_only_by_a_complete_one(spark, output, monkeypatc
 
 
 def test_a_name_cannot_lead_out_of_the_output_folder(spark, output):
-    records = contact_rows(spark, ["tags"])
+    records, settings = contact_rows(spark, ["tags"]), ExportSettings(file_prefix="../Export")
     with pytest.raises(InputError, match="path separator"):
-        deliver_workbooks(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, "../Export")
+        deliver_workbooks(records, plan_of(spark, "Peru"), CONTACT_LAYOUT, output, settings)

@@ -26,6 +26,11 @@ def case_family(case_id: Column) -> Column:
     return F.nullif(F.regexp_extract(case_id, _CASE_KEY, 1), F.lit(""))
 
 
+def tidied_case_key(text: Column) -> Column:
+    """A typed key without white space, and with full-width digits and `＃` in their plain form."""
+    return F.translate(F.regexp_replace(text, r"[\s\p{Z}]", ""), "０１２３４５６７８９＃", "0123456789#")
+
+
 def parse_count(cell: Column) -> Column:
     """A sheet cell such as `12`, `-3` or `12.0` as a number; null for any other text."""
     return F.regexp_extract(cell, _COUNT, 1).try_cast("bigint")

@@ -30,7 +30,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     contractions = []
     while not edges.isEmpty():
-        merges = stage(_merge_targets(edges, seed=len(contractions)))
+        merges = stage(_merge_targets(edges, iteration=len(contractions)))
         contractions.append(merges)
         for end in ("node", "other"):
             edges = lookup_join(edges, merges.withColumnRenamed("node", end), end)
@@ -82,16 +82,20 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with its `target`: itself or a neighbour, whichever has the least hash."""
+def _merge_targets(edges: DataFrame, iteration: int) -> DataFrame:
+    """Each `node` with its `target`: itself or a neighbour, whichever comes first.
 
-    def priority(end: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), end)
+    The first iteration goes by id, which folds every group into its anchor. After that each hash
+    serves twice, since a node that has just absorbed many others will win again at once.
+    """
+
+    def priority(end: Column) -> Column:
+        return F.xxhash64(F.lit((iteration + 1) // 2), end) if iteration else end
 
     node, other = F.col("node"), F.col("other")
     better_end = F.when(priority(node) < priority(other), node).otherwise(other)
     return (
         edges.select(F.explode(F.array(node, other)).alias("node"), better_end.alias("target"))
         .groupBy("node")
-        .agg(F.min_by("target", priority("target")).alias("target"))
+        .agg(F.min_by("target", priority(F.col("target"))).alias("target"))
     )

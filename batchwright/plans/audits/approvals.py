@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.nulls import is_live, is_true
-from batchwright.operators.cases import live_cases
+from batchwright.functions.text import is_case_key, tidied_case_key
+from batchwright.operators.cases import approval_totals, live_cases
 from batchwright.operators.countries import mark_planned
 from batchwright.operators.joins import flag_matches, lookup_join
 from batchwright.operators.tags import active_links, batch_sets, feeds, profiles_of
@@ -52,6 +53,29 @@ def approval_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def approval_key_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Find approvals that are lost to a typing slip, and the case key that was probably meant.
+
+    Keys match exactly, so stray white space or full-width characters keep an approved case out
+    of the launch unnoticed. `already_approved` tells that another row names the case correctly.
+    """
+    tables = open_tables(spark, source)
+    mistyped = (
+        approval_totals(tables.approvals)
+        .withColumn("repaired_case_id", tidied_case_key(F.col("case_id")))
+        .where(F.col("repaired_case_id") != F.col("case_id"))
+        .where(is_case_key(F.col("repaired_case_id")))
+    )
+    live_keys = live_cases(tables).select("case_id").distinct()
+    repairs = (
+        mistyped.join(live_keys, "case_id", "left_anti")
+        .select("case_id", "repaired_case_id", "n_approvals", "machines")
+        .toDF("typed_case_id", "case_id", "n_approvals", "machines")
+        .join(live_keys, "case_id")
+    )
+    return flag_matches(repairs, tables.approvals, "case_id", "already_approved")
+
+
 def repeated_approvals(spark: SparkSession, source: Source) -> DataFrame:
     """Find case keys that were approved more than once, each of which repeats an export row.
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.functions.labels import batch_number
+from batchwright.functions.nulls import total
 from batchwright.functions.text import starts_with_ci
-from batchwright.operators.batches import entity_labels
+from batchwright.operators.batches import entity_labels, label_links, next_batches
 from batchwright.operators.campaigns import (
     campaign_members,
     live_campaigns,
@@ -14,6 +16,7 @@ from batchwright.operators.campaigns import (
 )
 from batchwright.operators.countries import in_planned_countries
 from batchwright.operators.tags import profiles_of
+from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
 from batchwright.sources.tables import Source, open_tables
 from batchwright.vocabulary import ENTITY
 
@@ -35,14 +38,44 @@ def campaign_country_matches(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(F.col("member_country") == F.col("country")).alias("n_in_country"),
         )
     )
-    next_character = F.substring(F.lower("campaign_name"), F.length(F.lower("country")) + 1, 1)
+    next_character = F.substring("campaign_name", F.length("country") + 1, 1)
     return (
-        matches.withColumn("whole_word", ~next_character.rlike("[a-z]"))
+        matches.withColumn("whole_word", ~next_character.rlike("[A-Za-z]"))
         .join(counts, ["campaign_id", "country"], "left")
         .fillna(0)
     )
 
 
+def batch_number_collisions(
+    spark: SparkSession, source: Source, *, settings: ExportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Count the companies that already carry the batch number a launch is about to issue.
+
+    Outside held countries `n_entities` should be 0; otherwise the new batch would merge with an
+    earlier one, whose companies would be written to again. `first_free_batch` is a safe number.
+    """
+    tables = open_tables(spark, source)
+    plan = next_batches(tables, tables.holds, settings.batch_rule)
+    number = F.col("number")
+    in_use = (
+        label_links(tables)
+        .select("entity_id", batch_number(F.col("batch_name")).alias("number"))
+        .distinct()
+        .join(live_entity_ids(tables), "entity_id")
+        .join(profiles_of(tables, ENTITY, "country"), "entity_id")
+        .groupBy("country", number)
+        .count()
+    )
+    return (
+        plan.join(in_use, "country", "left")
+        .groupBy("country", "batch", "held")
+        .agg(
+            total(F.when(number == F.col("batch"), F.col("count"))).alias("n_entities"),
+            F.coalesce(F.max(number) + 1, F.lit(1)).alias("first_free_batch"),
+        )
+    )
+
+
 def untargeted_batched_entities(spark: SparkSession, source: Source) -> DataFrame:
     """Find companies with a batch label that no campaign of their own country targets.
 

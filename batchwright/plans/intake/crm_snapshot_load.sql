@@ -6,12 +6,18 @@ WITH all_rows AS (
     UNION ALL BY NAME SELECT 'campaign_targets' AS table_name, * FROM campaign_targets
     UNION ALL BY NAME SELECT 'cases' AS table_name, * FROM cases
     UNION ALL BY NAME SELECT 'contacts' AS table_name, * FROM contacts
+),
+names AS (
+    SELECT unnest([
+        'tags', 'model_tags', 'entities', 'campaigns', 'campaign_targets', 'cases', 'contacts'
+    ]) AS table_name
 )
 SELECT
     table_name,
-    sum(copies)::BIGINT AS n_rows,
-    sum(if(deleted_at IS NULL, copies, 0))::BIGINT AS n_live,
-    count(*) AS n_distinct,
+    coalesce(sum(copies), 0)::BIGINT AS n_rows,
+    coalesce(sum(copies) FILTER (deleted_at IS NULL), 0)::BIGINT AS n_live,
+    count(copies) AS n_distinct,
     max(deleted_at) AS last_deleted_at
-FROM (SELECT *, count(*) AS copies FROM all_rows GROUP BY ALL)
+FROM names
+LEFT JOIN (SELECT *, count(*) AS copies FROM all_rows GROUP BY ALL) USING (table_name)
 GROUP BY ALL

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.operators.joins import lookup_join
+from batchwright.operators.joins import broadcast_if_small
 from batchwright.operators.profiles import full_profiles
 from batchwright.operators.tags import OBJECT_KEY, PROFILE_FIELDS, describe_links, links_of_type
 from batchwright.sources.tables import Source, Tables, open_tables
@@ -36,17 +36,18 @@ def tag_profile_refresh(
     """Bring the table `profiles`, last built at `cutoff`, up to date and return what changed.
 
     A missing table is first built as of the cutoff. Only objects with a link or tag that has
-    arrived or been deleted since then are profiled again, and only real differences are merged.
+    arrived or been deleted since then are compared, and only real differences are merged.
     """
     tables = open_tables(spark, source)
     keys = list(OBJECT_KEY)
     table = StoredTable(spark, output_folder(spark, output), "profiles", keys)
     stored = table.read_or_create(lambda: _profiles(_as_of(tables, cutoff)))
 
-    touched = stage(_touched_objects(tables, cutoff))
+    # When few objects were touched, Spark moves the semi-join below the aggregate of the links.
+    touched = broadcast_if_small(stage(_touched_objects(tables, cutoff)))
     profile = F.struct(*PROFILE_FIELDS)
     old = stored.join(touched, keys, "left_semi").select(*keys, profile.alias("old"))
-    current = _profiles(tables.replacing(model_tags=lookup_join(tables.model_tags, touched, keys)))
+    current = _profiles(tables).join(touched, keys, "left_semi")
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")

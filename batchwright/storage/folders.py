@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from batchwright.errors import InputError
 
-_staging_roots: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
 def subfolder(folder: str, *names: str) -> str:
@@ -44,15 +48,36 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 
 def staging_folder(spark: SparkSession) -> str:
-    """An unused path for an intermediate result, which lasts until the application ends."""
+    """An unused path for an intermediate result.
+
+    It lasts until the enclosing `staging_scope` ends, or else until the application does.
+    """
+    return subfolder(_scope.get() or _application_staging(spark), uuid.uuid4().hex)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Stage into a folder made for this block alone, and remove that folder afterwards."""
+    own_folder = staging_folder(spark)
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    outer = _scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system.delete(location, True)
+
+
+def _application_staging(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    if application not in _staging_roots:
-        own_root = subfolder(_shared_root(spark), f"batchwright-staging-{uuid.uuid4().hex}")
-        file_system, location = _locate(spark, own_root)
+    if application not in _application_folders:
+        own_folder = subfolder(_shared_root(spark), f"batchwright-staging-{uuid.uuid4().hex}")
+        file_system, location = _locate(spark, own_folder)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-        _staging_roots[application] = own_root
-    return subfolder(_staging_roots[application], uuid.uuid4().hex)
+        _application_folders[application] = own_folder
+    return _application_folders[application]
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from batchwright.sources.schemas import LONG, columns
-from batchwright.storage.folders import exists, subfolder
+from batchwright.storage.folders import exists, staging_scope, subfolder
 from batchwright.storage.staging import stage
 from batchwright.storage.stored_table import StoredTable
 
@@ -42,11 +42,15 @@ def for_each_delivery(
 
     The rows are staged and handed over in the job's own session. They are thus computed once, a
     small delivery can be broadcast against large tables, and adaptive execution applies, which
-    Spark turns off inside a stateful stream.
+    Spark turns off inside a stateful stream. What a delivery stages ends with it.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode)
-    return writer.foreachBatch(lambda rows, number: handle(stage(rows, spark), number))
+
+    def hand_over(rows: DataFrame, number: int) -> None:
+        with staging_scope(spark):
+            handle(stage(rows, spark), number)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(hand_over)
 
 
 def run_streams(output: str, pace: Pace, **writers: DataStreamWriter) -> None:

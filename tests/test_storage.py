@@ -11,7 +11,7 @@ from batchwright.plans.upkeep.entity_fields import entity_fields_upsert
 from batchwright.plans.upkeep.links import import_tag_merge, tag_link_compaction
 from batchwright.plans.upkeep.profiles import tag_profile, tag_profile_refresh
 from batchwright.storage import stored_table
-from batchwright.storage.folders import output_folder
+from batchwright.storage.folders import exists, output_folder, staging_scope
 from batchwright.storage.staging import pin, stage
 from batchwright.storage.stored_table import StoredTable
 from tests.support import assert_same, rows
@@ -32,6 +32,15 @@ def test_staging_goes_to_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in staged.inputFiles()[0]
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    before = stage(spark.range(3))
+    with staging_scope(spark):
+        inside = stage(spark.range(3))
+    after = stage(spark.range(3))
+    remains = [exists(spark, frame.inputFiles()[0]) for frame in (before, inside, after)]
+    assert remains == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     shared = {"spark.checkpoint.dir": "hdfs:///shared"}
     assert output_folder(session_on("yarn", shared), None).startswith("hdfs:///shared/")

@@ -70,9 +70,10 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
 
 def _add_table_options(command: argparse.ArgumentParser, job: Job) -> None:
     inputs = command.add_argument_group("inputs")
-    inputs.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    inputs.add_argument("--data", help="folder of <table>.parquet, for tables not given otherwise")
     inputs.add_argument("--snapshot", help="take the CRM tables from the latest snapshot here")
     inputs.add_argument("--sheets", help="folder of sheets to use as the approval_files table")
+    inputs.add_argument("--countries", help="CSV file with a header, to use as the countries table")
     inputs.add_argument(
         "--holds", nargs="*", type=int, help="country numbers to use as the holds table"
     )
@@ -139,6 +140,9 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     frames = snapshot_frames(spark, args.snapshot) if args.snapshot else {}
     if args.sheets:
         frames["approval_files"] = sheet_folder(spark, args.sheets, stream="every" in args)
+    if args.countries:
+        reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        frames["countries"] = reader.csv(args.countries, SCHEMAS["countries"])
     if args.holds is not None:
         frames["holds"] = spark.createDataFrame([(no,) for no in args.holds], SCHEMAS["holds"])
     request = [getattr(args, name, None) for name in ("country", "batch", "cases")]
@@ -146,7 +150,7 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
         frames["export_requests"] = single_request(spark, *request)
     elif any(value is not None for value in request):
         raise InputError("--country, --batch and --cases must be given together")
-    return Tables(spark, args.data, **frames)
+    return Tables(spark, args.data, verify_on_use=True, **frames)
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:

@@ -47,6 +47,7 @@ class Layout:
         return [F.col(name).alias(header) for name, header in zip(self.columns, self.headers)]
 
 
+# The headers are the field names of the CRM's bulk import, in the order that it expects.
 CASE_LAYOUT = Layout(
     kind="Entities, Cases and RO",
     folder="cases",

@@ -13,15 +13,23 @@ class Tables:
     """The tables of `SCHEMAS` as attributes, such as `tables.cases`.
 
     A table is read on first use from `<folder>/<name>.parquet`, a file or a folder, unless a
-    DataFrame was passed under its name. Deleted rows are kept, since some jobs need them.
+    DataFrame was passed under its name. Deleted rows are kept, since some jobs need them. With
+    `verify_on_use` every table is passed to `verify` first, at the cost of a small job each.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        verify_on_use: bool = False,
+        **frames: DataFrame,
+    ):
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise InputError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
+        self.verify_on_use = verify_on_use
         self._given = frames
         self._scans: dict[str, DataFrame] = {}
 
@@ -34,12 +42,14 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._scans:
+            if self.verify_on_use:
+                self.verify([name])
             self._scans[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._scans[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some swapped for other frames."""
-        return Tables(self.spark, self.folder, **{**self._given, **frames})
+        return Tables(self.spark, self.folder, self.verify_on_use, **{**self._given, **frames})
 
     def verify(self, names: Iterable[str]) -> None:
         """Fail if a table lacks a declared column, which a plain scan would read as all null."""

@@ -43,7 +43,11 @@ def write_marked(rows: DataFrame, path: str) -> None:
 
 
 class StoredTable:
-    """The table `name` inside `folder`. With `keys` it holds one row per key, nulls being equal."""
+    """The table `name` inside `folder`.
+
+    A table written with `keys` holds one row per key, nulls being equal. The keys are stored with
+    the rows, so a reader need not know them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = ()):
         self.spark = spark
@@ -61,14 +65,10 @@ class StoredTable:
         if not versions:
             raise InputError(f"no table has been stored at {self.path}")
         *changes, base = versions
-        if not changes or not self.keys:
-            return self._scan(versions).drop(_VERSION, _REMOVED)
-        stored, changed = self._scan([base]), self._scan(changes)
-        unchanged = null_safe_join(stored, changed.select(self.keys), self.keys, "left_anti")
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*changed.columns), _VERSION).alias("newest")
-            changed = changed.groupBy(self.keys).agg(newest).select("newest.*")
-        return unchanged.unionByName(changed.where(~F.col(_REMOVED))).drop(_VERSION, _REMOVED)
+        rows = self._scan([base])
+        if changes:
+            rows = _apply_changes(rows, self._scan(changes))
+        return rows.drop(_VERSION, _REMOVED)
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make `rows` the whole content."""
@@ -110,7 +110,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number, path = next_version(self.spark, self.path, kind)
-        versioned = rows.withColumn(_VERSION, F.lit(number))
+        versioned = rows.select("*", F.lit(number).alias(_VERSION, metadata={"keys": self.keys}))
         write_marked(versioned, path)
         self._file_schema = versioned.schema
 
@@ -119,3 +119,13 @@ class StoredTable:
         if self._file_schema is not None:
             reader = reader.schema(self._file_schema)
         return reader.parquet(*versions)
+
+
+def _apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Only the changes are grouped by key; few enough of them leave the base unshuffled."""
+    keys = base.schema[_VERSION].metadata["keys"]
+    if not keys:
+        return base.unionByName(changes)
+    newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
+    current = changes.groupBy(keys).agg(newest).select("newest.*").where(~F.col(_REMOVED))
+    return null_safe_join(base, changes.select(keys), keys, "left_anti").unionByName(current)

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from batchwright.cli import build_parser, main
 from batchwright.jobs import all_jobs
 from tests.sheet_files import csv_file, workbook_grid
-from tests.support import rows
+from tests.support import arrow_table, rows
 
 
 def test_every_job_has_help_and_is_in_the_readme(capsys):
@@ -43,6 +44,27 @@ def test_one_request_by_hand(spark, crm, folder_of, output):
     ]
 
 
+def test_from_a_snapshot_and_a_file_of_countries(spark, crm, folder_of, tmp_path, output):
+    snapshot, countries = str(tmp_path / "snapshot"), tmp_path / "countries.csv"
+    # The manager is made up for the test.
+    countries.write_text(
+        "country_no,country,manager_name,manager_email,manager_phone\n"
+        "2,Peru,Manager B,b@example.com,555-0102\n"
+    )
+    assert main(["crm_snapshot_load", "--data", folder_of(crm), "--output", snapshot], spark) == 0
+    inputs = ["--snapshot", snapshot, "--countries", str(countries), "--holds"]
+    assert main(["batch_plan", *inputs, "--result", output], spark) == 0
+    assert rows(spark.read.parquet(output), "country", "batch") == [("Peru", 3)]
+
+
+def test_a_missing_column_is_not_read_as_null(spark, crm, folder_of, capsys):
+    source = folder_of(crm)
+    without = arrow_table("tags", crm["tags"]).drop_columns("deleted_at")
+    pq.write_table(without, f"{source}/tags.parquet")
+    assert main(["tag_profile", "--data", source], spark) == 1
+    assert "tags lacks the columns deleted_at" in capsys.readouterr().err
+
+
 def test_a_fault_is_reported_without_a_traceback(spark, crm, folder_of, capsys):
     assert main(["batch_plan", "--data", folder_of(crm), "--holds", "2", "7"], spark) == 1
     assert capsys.readouterr().err == "error: hold numbers name no country: 7\n"

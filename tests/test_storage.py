@@ -61,7 +61,7 @@ def test_merges_replace_add_and_remove_by_key(spark, output):
     table.merge(pairs(spark, (None, "b"), (3, "b")), remove=pairs(spark, (1, None)))
     assert rows(table.read()) == [(2, "a"), (3, "b"), (None, "b")]
     table.merge(pairs(spark, (1, None)), remove=pairs(spark, (3, None)))
-    reopened = StoredTable(spark, output, "pairs", keys=["key"])
+    reopened = StoredTable(spark, output, "pairs")
     assert rows(reopened.read()) == [(1, None), (2, "a"), (None, "b")]
     assert rows(first) == [(1, "a"), (2, "a"), (None, "a")]
 
@@ -86,7 +86,7 @@ def test_piled_up_changes_are_folded(spark, output, monkeypatch):
 def test_a_refresh_ends_in_the_full_profile_and_then_finds_nothing(spark, awkward_dir, output):
     assert not tag_profile_refresh(spark, awkward_dir, output=output).isEmpty()
     assert tag_profile_refresh(spark, awkward_dir, output=output).isEmpty()
-    stored = StoredTable(spark, output, "profiles", keys=["model_type", "model_id"])
+    stored = StoredTable(spark, output, "profiles")
     assert_same(stored.read(), tag_profile(spark, awkward_dir))
 
 

@@ -24,11 +24,35 @@ from batchwright.settings import (
 from batchwright.sinks.manifest import manifest_table
 from batchwright.sources.database import Database
 from batchwright.sources.schemas import SCHEMAS
-from batchwright.sources.sheets import sheet_folder
+from batchwright.sources.sheets import sheet_folder, sheet_stream
 from batchwright.sources.snapshot import snapshot_frames
 from batchwright.sources.tables import Tables
 from batchwright.streaming.runtime import CATCH_UP, Pace
 
+# Only these jobs take `--holds` and `--sheets`, so that no other seems to act on them.
+READ_HOLDS = {
+    "advancing_countries",
+    "apply_batch_plan",
+    "batch_number_collisions",
+    "batch_plan",
+    "case_export_rerun",
+    "case_export_with_holds",
+    "case_workbooks_from_sheets",
+    "held_countries",
+    "launch_run",
+    "next_batch",
+}
+READ_SHEETS = {
+    "approval_csv_ingest",
+    "approval_file_audit",
+    "approval_workbook_ingest",
+    "approvals_ingest",
+    "approvals_upsert",
+    "case_workbooks_from_sheets",
+    "contact_workbooks_from_sheets",
+    "stream_approval_files",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return the exit status."""
@@ -49,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in sorted([*all_jobs().values(), crm_database_extract], key=lambda job: job.__name__):
         command = commands.add_parser(job.__name__, help=purpose(job), description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, holds=None, sheets=None)
         command.add_argument("--result", help="save the job's result as this new Parquet folder")
         if job is crm_database_extract:
             _add_database_options(command)
@@ -72,11 +96,13 @@ def _add_table_options(command: argparse.ArgumentParser, job: Job) -> None:
     inputs = command.add_argument_group("inputs")
     inputs.add_argument("--data", help="folder of <table>.parquet, for tables not given otherwise")
     inputs.add_argument("--snapshot", help="take the CRM tables from the latest snapshot here")
-    inputs.add_argument("--sheets", help="folder of sheets to use as the approval_files table")
     inputs.add_argument("--countries", help="CSV file with a header, to use as the countries table")
-    inputs.add_argument(
-        "--holds", nargs="*", type=int, help="country numbers to use as the holds table"
-    )
+    if job.__name__ in READ_SHEETS:
+        inputs.add_argument("--sheets", help="folder of sheets to use as the approval_files table")
+    if job.__name__ in READ_HOLDS:
+        inputs.add_argument(
+            "--holds", nargs="*", type=int, help="country numbers to use as the holds table"
+        )
     if job is contact_export_for_cases:
         request = command.add_argument_group("one request instead of the export_requests table")
         request.add_argument("--country")
@@ -138,8 +164,10 @@ def _database(args: argparse.Namespace) -> Database:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     frames = snapshot_frames(spark, args.snapshot) if args.snapshot else {}
-    if args.sheets:
-        frames["approval_files"] = sheet_folder(spark, args.sheets, stream="every" in args)
+    if args.sheets and "every" in args:
+        frames["approval_files"] = sheet_stream(spark, args.sheets, args.files_per_delivery)
+    elif args.sheets:
+        frames["approval_files"] = sheet_folder(spark, args.sheets)
     if args.countries:
         reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
         frames["countries"] = reader.csv(args.countries, SCHEMAS["countries"])

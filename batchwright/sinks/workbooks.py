@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
+from string import ascii_uppercase
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -33,6 +34,7 @@ MAX_DATA_ROWS = 1_048_575
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_COLUMN_LETTERS = [first + last for first in ("", *ascii_uppercase) for last in ascii_uppercase]
 _ROWS_PER_BATCH = 10_000
 
 
@@ -120,23 +122,27 @@ def _task_count(files: DataFrame) -> int:
 
 
 def _row_elements(rows: DataFrame, cells: list[Column]) -> DataFrame:
-    element = F.concat(F.format_string('<row r="%d">', "line"), *cells, F.lit("</row>"))
+    """Each of `cells` is the part of a `<c>` element after its address; a null cell is left out."""
+    line = F.col("line").cast("string")
+    addressed = [
+        F.concat(F.lit(f'<c r="{letters}'), line, F.lit('"'), cell)
+        for letters, cell in zip(_COLUMN_LETTERS, cells)
+    ]
+    element = F.concat_ws("", F.lit('<row r="'), line, F.lit('">'), *addressed, F.lit("</row>"))
     return rows.select("file_name", "line", element.cast("binary").alias("element"))
 
 
 def _cell(value: Column, is_text: bool) -> Column:
     if is_text:
-        filled = _inline_text(_escape(value))
-    else:
-        digits = value.cast("string")
-        is_exact = value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER)
-        number = F.concat(F.lit("<c><v>"), digits, F.lit("</v></c>"))
-        filled = F.when(is_exact, number).otherwise(_inline_text(digits))
-    return F.coalesce(filled, F.lit("<c/>"))
+        return _inline_text(_escape(value))
+    digits = value.cast("string")
+    is_exact = value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER)
+    number = F.concat(F.lit("><v>"), digits, F.lit("</v></c>"))
+    return F.when(is_exact, number).otherwise(_inline_text(digits))
 
 
 def _inline_text(escaped: Column) -> Column:
-    opening = F.lit('<c t="inlineStr"><is><t xml:space="preserve">')
+    opening = F.lit(' t="inlineStr"><is><t xml:space="preserve">')
     return F.concat(opening, escaped, F.lit("</t></is></c>"))
 
 

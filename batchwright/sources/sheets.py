@@ -7,6 +7,7 @@ is not accepted gives no rows and never stops a job.
 
 import csv
 import io
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,19 +35,20 @@ _COUNT_COLUMNS = ("approved_machines_quantity", "all_time_machines")
 _DECODED = columns(
     status=TEXT, reason=TEXT, n_rows=LONG, row_no=LONG, **dict.fromkeys(SHEET_HEADERS, TEXT)
 )
+_DECODED_ARROW = to_arrow_schema(_DECODED)
 _FOLDER_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_BATCH = 10_000
 
 
-def sheet_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
+def sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a folder as an `approval_files` table, received when last modified."""
-    reader = spark.readStream if stream else spark.read
-    files = reader.format("binaryFile").schema(_FOLDER_LISTING).load(str(folder))
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
+    return _as_approval_files(spark.read.format("binaryFile").load(str(folder)))
+
+
+def sheet_stream(spark: SparkSession, folder: str, files_per_delivery: int) -> DataFrame:
+    """`sheet_folder` as a stream of the files that arrive."""
+    reader = spark.readStream.format("binaryFile").schema(_FOLDER_LISTING)
+    return _as_approval_files(reader.load(str(folder), maxFilesPerTrigger=files_per_delivery))
 
 
 def sheet_format(file_name: Column) -> Column:
@@ -104,46 +106,63 @@ def load_approvals(files: DataFrame, output: str) -> DataFrame:
     return load_sheets(files, output).select(SCHEMAS["approvals"].names)
 
 
+def _as_approval_files(listing: DataFrame) -> DataFrame:
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        "content",
+    )
+
+
 def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_DECODED)
+    """Emit batches of about `_ROWS_PER_BATCH` rows, however small or large the files are."""
     for files in batches:
-        carried = files.drop_columns(["content", "format"])
+        carried = pa.table(files).drop_columns(["content", "format"])
         sources: list[int] = []
-        records: list[dict] = []
+        pieces: list[pa.RecordBatch] = []
         for index, (file_format, content) in enumerate(zip(files["format"], files["content"])):
-            decoded = _decode_file(file_format.as_py(), content.as_py())
-            sources += [index] * len(decoded)
-            records += decoded
-            if len(records) >= _ROWS_PER_BATCH or index == files.num_rows - 1:
-                left, right = carried.take(sources), pa.RecordBatch.from_pylist(records, schema)
-                names = left.schema.names + schema.names
-                yield pa.record_batch(left.columns + right.columns, names)
-                sources, records = [], []
+            for piece in _decode_file(file_format.as_py(), content.as_py()):
+                sources += [index] * piece.num_rows
+                pieces.append(piece)
+            if len(sources) >= _ROWS_PER_BATCH or index == files.num_rows - 1:
+                left, right = carried.take(sources), pa.Table.from_batches(pieces).combine_chunks()
+                names = left.column_names + right.column_names
+                yield from pa.table(left.columns + right.columns, names).to_batches(_ROWS_PER_BATCH)
+                sources, pieces = [], []
 
 
-def _decode_file(file_format: str, content: bytes) -> list[dict]:
-    """A file's verdict, followed by its non-empty rows if it is accepted."""
+def _decode_file(file_format: str, content: bytes) -> list[pa.RecordBatch]:
+    """A file's verdict, followed by its rows if it is accepted, which is known only at its end."""
 
-    def refusal(status: str, reason: str) -> list[dict]:
-        return [{"status": status, "reason": reason, "n_rows": 0}]
+    def verdict(status: str, reason: str | None = None, n_rows: int = 0) -> pa.RecordBatch:
+        fields = {"status": status, "reason": reason, "n_rows": n_rows}
+        return pa.RecordBatch.from_pylist([fields], _DECODED_ARROW)
 
     if not file_format:
-        return refusal("unsupported", "the name ends in neither .xlsx nor .csv")
+        return [verdict("unsupported", "the name ends in neither .xlsx nor .csv")]
     try:
         grid = _read_csv(content) if file_format == "csv" else read_workbook(io.BytesIO(content))
         header = next(grid, [])
-        places = {name: header.index(h) for name, h in SHEET_HEADERS.items() if h in header}
-        rows = []
-        for cells in grid:
-            filled = {name: cells[i] for name, i in places.items() if i < len(cells) and cells[i]}
-            if filled:
-                rows.append({"row_no": len(rows) + 1, **filled})
+        rows = _filled_rows(header, grid)
+        pieces = []
+        while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+            pieces.append(pa.RecordBatch.from_pylist(chunk, _DECODED_ARROW))
     except (*DECODING_ERRORS, csv.Error) as error:
-        return refusal("unreadable", f"{type(error).__name__}: {error}")
-    missing = [text for name, text in SHEET_HEADERS.items() if name not in places]
+        return [verdict("unreadable", f"{type(error).__name__}: {error}")]
+    missing = [text for text in SHEET_HEADERS.values() if text not in header]
     if missing:
-        return refusal("bad_header", f"the first row lacks {', '.join(missing)}")
-    return [{"status": "ok" if rows else "empty", "n_rows": len(rows)}, *rows]
+        return [verdict("bad_header", f"the first row lacks {', '.join(missing)}")]
+    return [verdict("ok" if pieces else "empty", n_rows=sum(map(len, pieces))), *pieces]
+
+
+def _filled_rows(header: list[str], grid: Iterator[list[str]]) -> Iterator[dict]:
+    """The rows with a cell under one of the `SHEET_HEADERS`, numbered from 1."""
+    places = {name: header.index(text) for name, text in SHEET_HEADERS.items() if text in header}
+    row_numbers = itertools.count(1)
+    for cells in grid:
+        filled = {name: cells[at] for name, at in places.items() if at < len(cells) and cells[at]}
+        if filled:
+            yield {"row_no": next(row_numbers), **filled}
 
 
 def _read_csv(content: bytes) -> Iterator[list[str]]:

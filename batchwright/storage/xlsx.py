@@ -1,5 +1,6 @@
 """The container of a values-only workbook, for use inside tasks; Spark has no source for it."""
 
+import lzma
 import posixpath
 import re
 import zipfile
@@ -12,6 +13,7 @@ from xml.etree import ElementTree
 DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -25,11 +27,13 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _TAB_PART = "xl/worksheets/sheet1.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
         'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA_TYPE}.sheet.main+xml"/>'
         f'<Override PartName="/{_TAB_PART}" ContentType="{_MEDIA_TYPE}.worksheet+xml"/></Types>'
     ),
@@ -59,9 +63,9 @@ def write_workbook(file: BinaryIO, row_elements: Iterable[bytes], n_bytes: int)
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for name, content in _FIXED_PARTS.items():
             with book.open(name, "w") as part:
-                part.write(content.encode())
+                part.write(f"{_DECLARATION}{content}".encode())
         with book.open(_TAB_PART, "w", force_zip64=n_bytes > _MAX_PLAIN_ZIP_BYTES) as tab:
-            tab.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            tab.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             tab.writelines(row_elements)
             tab.write(b"</sheetData></worksheet>")
 

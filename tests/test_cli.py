@@ -21,6 +21,11 @@ def test_every_job_has_help_and_is_in_the_readme(capsys):
         assert f"`{name}`" in readme
 
 
+def test_a_job_that_ignores_holds_does_not_accept_them():
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["case_export", "--output", "exports", "--holds", "2"])
+
+
 def test_from_a_folder_of_sheets_to_workbooks(spark, crm, folder_of, tmp_path, output, capsys):
     sheets = tmp_path / "sheets"
     sheets.mkdir()

@@ -160,6 +160,15 @@ def test_csv_quoting_column_order_and_counts(spark, folder_of, output):
     ]
 
 
+def test_a_large_file_between_small_ones_is_numbered_through(spark, folder_of, output):
+    sizes = {"a.csv": 2, "b.csv": 25_000, "c.csv": 1}
+    contents = {name: csv_file(*[f"{n + 1}#1" for n in range(sizes[name])]) for name in sizes}
+    loaded = approvals_ingest(spark, folder_of(files(contents)), output=output)
+    assert rows(loaded, "file_name", "row_no", "case_id") == [
+        (name, n, f"{n}#1") for name, size in sizes.items() for n in range(1, size + 1)
+    ]
+
+
 def test_bad_files_are_quarantined_and_give_no_rows(spark, folder_of, output):
     # Deliberately corrupted files, made up for the test.
     good = workbook(HEADER_ROW + text_row("1#1"))

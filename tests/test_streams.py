@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from batchwright import Tables
 from batchwright.plans.plain_sql import plain_sql
 from batchwright.sources.schemas import SCHEMAS
-from batchwright.sources.sheets import sheet_folder
+from batchwright.sources.sheets import sheet_stream
 from batchwright.streaming.exports import stream_case_export, stream_contact_export
 from batchwright.streaming.imports import stream_import_confirmation, stream_import_sessions
 from batchwright.streaming.runtime import Pace
@@ -95,7 +95,7 @@ def test_sheets_from_a_folder_are_loaded_once(spark, tmp_path, output, stopped_a
     folder.mkdir()
 
     def run():
-        tables = Tables(spark, approval_files=sheet_folder(spark, folder, stream=True))
+        tables = Tables(spark, approval_files=sheet_stream(spark, folder, files_per_delivery=1))
         return stream_approval_files(spark, tables, output=output)
 
     (folder / "revisión 1.csv").write_bytes(csv_file("1#1,2024,1,2", "1#1,2024,1,2"))

@@ -87,50 +87,56 @@ def mark_held(frame: DataFrame, countries: DataFrame, holds: DataFrame) -> DataF
     return marked.withColumn("held", is_true("held"))
 
 
-def checked_latest_batches(tables: Tables, rule: BatchRule = DEFAULT_RULE) -> DataFrame:
-    """The `latest_batches` of the planned countries, computed now.
+def checked_latest_batches(tables: Tables, countries: DataFrame, rule: BatchRule) -> DataFrame:
+    """Planned `countries` with the columns of their `latest_batches`, computed now and only once.
 
     Raises:
-        BatchPlanError: a planned country has no batch.
+        BatchPlanError: a country has no batch.
     """
-    planned = tables.countries.select("country")
-    latest = pin(latest_batches(tables, planned, rule))
-    missing = countries_without_batch(planned, latest)
+    latest = pin(countries.join(latest_batches(tables, tables.countries, rule), "country", "left"))
+    missing = latest.where(F.col("batch_name").isNull()).select("country")
     reject_any(missing, BatchPlanError, "no campaign has a batch label for the countries")
     return latest
 
 
-def current_batches(tables: Tables, rule: BatchRule = DEFAULT_RULE) -> DataFrame:
-    """The plan that keeps every country in its current batch, as the contact export does.
-
-    Raises:
-        BatchPlanError: a planned country has no batch, or its label ends in no number.
-    """
-    number = batch_number(F.col("batch_name"))
-    plan = checked_latest_batches(tables, rule).select(
-        "country", "batch_name", number.alias("current_batch"), number.alias("batch")
-    )
-    unnumbered = plan.where(F.col("batch").isNull()).select("country", "batch_name")
-    reject_any(unnumbered, BatchPlanError, "latest batch labels do not end in a number")
-    return plan
-
-
 def next_batches(
     tables: Tables, holds: DataFrame | None = None, rule: BatchRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The plan that moves every country on by one batch, except those in `holds`.
+    """The plan that moves every planned country on by one batch, except those in `holds`.
 
     Raises:
-        BatchPlanError: as for `current_batches`, or a hold number names no country.
+        BatchPlanError: a hold number names no country, a country has no batch, or its latest
+            label ends in no number.
     """
+    countries = tables.countries.select("country")
     if holds is None:
-        plan = current_batches(tables, rule).withColumn("held", F.lit(False))
+        countries = countries.withColumn("held", F.lit(False))
     else:
         unknown = unknown_holds(holds, tables.countries)
         reject_any(unknown, BatchPlanError, "hold numbers name no country")
-        plan = pin(mark_held(current_batches(tables, rule), tables.countries, holds))
-    batch = next_batch(F.col("current_batch"), F.col("held"))
-    return plan.select("country", "batch_name", "current_batch", "held", batch.alias("batch"))
+        countries = mark_held(countries, tables.countries, holds)
+
+    current = batch_number(F.col("batch_name"))
+    plan = checked_latest_batches(tables, countries, rule).select(
+        "country",
+        "batch_name",
+        current.alias("current_batch"),
+        "held",
+        next_batch(current, F.col("held")).alias("batch"),
+    )
+    unnumbered = plan.where(F.col("batch").isNull()).select("country", "batch_name")
+    reject_any(unnumbered, BatchPlanError, "latest batch labels do not end in a number")
+    return plan
+
+
+def at_current_batch(plan: DataFrame) -> DataFrame:
+    """A plan from `next_batches` with every country set back to the batch that it is in now."""
+    return plan.withColumn("batch", F.col("current_batch"))
+
+
+def current_batches(tables: Tables, rule: BatchRule = DEFAULT_RULE) -> DataFrame:
+    """The plan that moves no country on, as the contact export uses. Fails like `next_batches`."""
+    return at_current_batch(next_batches(tables, rule=rule))
 
 
 def apply_batch_plan(frame: DataFrame, plan: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def latest_batch_by_country(
 
     Fails, naming the country, if a planned country has none.
     """
-    return checked_latest_batches(open_tables(spark, source), settings.batch_rule)
+    tables = open_tables(spark, source)
+    return checked_latest_batches(tables, tables.countries.select("country"), settings.batch_rule)
 
 
 def batch_plan(

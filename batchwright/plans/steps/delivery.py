@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.operators.batches import current_batches, next_batches
+from batchwright.operators.batches import at_current_batch, current_batches, next_batches
 from batchwright.operators.cases import case_records
 from batchwright.operators.contacts import contact_records
 from batchwright.operators.ordered import number_rows
@@ -64,7 +64,7 @@ def export_manifest(
     tables = open_tables(spark, source)
     prefix = settings.file_prefix
     case_plan = next_batches(tables, rule=settings.batch_rule)
-    contact_plan = case_plan.withColumn("batch", F.col("current_batch"))
+    contact_plan = at_current_batch(case_plan)
     cases = case_records(tables, case_plan)
     contacts = contact_records(tables, contact_plan)
     case_outputs = count_outputs(cases, case_plan, CASE_LAYOUT, prefix)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.nulls import is_live
-from batchwright.operators.batches import next_batches
+from batchwright.operators.batches import at_current_batch, next_batches
 from batchwright.operators.cases import exported_cases, tag_for_batch
 from batchwright.operators.contacts import contact_records
 from batchwright.operators.joins import broadcast_if_small
@@ -67,7 +67,7 @@ def import_tag_merge(
 def _imported_tag_names(tables: Tables, settings: ExportSettings) -> DataFrame:
     """The CRM splits a tag string at every comma, also one inside the name of a region."""
     case_plan = next_batches(tables, rule=settings.batch_rule)
-    contact_plan = case_plan.withColumn("batch", F.col("current_batch"))
+    contact_plan = at_current_batch(case_plan)
 
     def addressed(model_type: str, tag_string: str) -> Column:
         return F.struct(

@@ -127,7 +127,7 @@ def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Paramet
         command.add_argument("--every", help="keep running and poll at this interval: '5 minutes'")
         add("--files-per-delivery", CATCH_UP.files_per_delivery, type=int)
     else:
-        parse = _instant if isinstance(parameter.default, datetime) else type(parameter.default)
+        parse = {datetime: _instant, int: int, float: float}.get(type(parameter.default), str)
         add(f"--{parameter.name.replace('_', '-')}", parameter.default, type=parse)
 
 
@@ -173,11 +173,12 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
         frames["countries"] = reader.csv(args.countries, SCHEMAS["countries"])
     if args.holds is not None:
         frames["holds"] = spark.createDataFrame([(no,) for no in args.holds], SCHEMAS["holds"])
-    request = [getattr(args, name, None) for name in ("country", "batch", "cases")]
-    if None not in request:
-        frames["export_requests"] = single_request(spark, *request)
-    elif any(value is not None for value in request):
-        raise InputError("--country, --batch and --cases must be given together")
+    if args.job is contact_export_for_cases:
+        request = (args.country, args.batch, args.cases)
+        if None not in request:
+            frames["export_requests"] = single_request(spark, *request)
+        elif request != (None, None, None):
+            raise InputError("--country, --batch and --cases must be given together")
     return Tables(spark, args.data, verify_on_use=True, **frames)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from batchwright.operators.joins import lookup_join
 from batchwright.storage.staging import stage
 
-_LEVELS_PER_STAGE = 16
+LEVELS_PER_STAGE = 16
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         components = lookup_join(merges, later, "target", "left").select(
             "node", F.coalesce("component", "target").alias("component")
         )
-        if depth % _LEVELS_PER_STAGE == 0:
+        if depth % LEVELS_PER_STAGE == 0:
             components = stage(components)
     return components
 
@@ -69,7 +69,7 @@ def nearest_labels(memberships: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return found.distinct()
         found = found.union(reached)
-        if hops % _LEVELS_PER_STAGE == 0:
+        if hops % LEVELS_PER_STAGE == 0:
             found = stage(found)
 
 

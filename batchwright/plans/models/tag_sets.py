@@ -26,7 +26,7 @@ def frequent_tag_sets(spark: SparkSession, source: Source, *, min_percent: int =
         .join(live_cases(tables), "id", "left_semi")
     )
     n_baskets = max(baskets.count(), 1)
-    min_cases = (n_baskets * min_percent + 99) // 100
+    min_cases = max((n_baskets * min_percent + 99) // 100, 1)
     # The support is turned back into a count by rounding up; half a case less keeps that exact.
     model = FPGrowth(minSupport=(min_cases - 0.5) / n_baskets).fit(baskets)
     return model.freqItemsets.where(F.size("items") > 1).select(

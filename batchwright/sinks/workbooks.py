@@ -24,7 +24,7 @@ from batchwright.settings import ExportSettings
 from batchwright.sinks.layouts import OUTPUT_KEY, Layout
 from batchwright.sinks.manifest import count_outputs, record_outputs
 from batchwright.sources.schemas import TEXT
-from batchwright.storage.folders import qualified_uri
+from batchwright.storage.folders import child_names, qualified_uri
 from batchwright.storage.staging import pin
 from batchwright.storage.xlsx import read_workbook, write_workbook
 
@@ -35,6 +35,7 @@ _LARGEST_EXACT_NUMBER = 10**15 - 1
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _COLUMN_LETTERS = [first + last for first in ("", *ascii_uppercase) for last in ascii_uppercase]
+_FILE_NAME = "file_name string"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -75,8 +76,9 @@ def deliver_workbooks(
 ) -> DataFrame:
     """Write the workbooks of every row of `plan`, update the manifest and list the files.
 
-    A country without records gets a workbook with only the header. A workbook takes its name,
-    and replaces an earlier one of that name, only once it is complete.
+    A workbook takes its name, and replaces an earlier one of that name, only once it is complete.
+    A country without records gets a workbook with only the header. So does a later part that an
+    earlier, larger run of the same output left, whose rows would otherwise be imported twice.
     """
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise InputError(f"a workbook holds from 1 to {MAX_DATA_ROWS} rows, not {rows_per_file}")
@@ -89,7 +91,8 @@ def deliver_workbooks(
     placed = assign_workbooks(records, layout, settings.file_prefix, rows_per_file)
     cells = [_cell(F.col(column.name), column.dataType == TEXT) for column in layout.schema]
     header = [_inline_text(F.lit(text)) for text in layout.headers]
-    header_lines = _row_elements(files.withColumn("line", F.lit(1)), header)
+    names = files.select("file_name").union(_earlier_parts(outputs, output)).distinct()
+    header_lines = _row_elements(names.withColumn("line", F.lit(1)), header)
     lines = header_lines.union(_row_elements(layout.fill(placed, settings), cells))
 
     _write_files(lines.repartition(_task_count(files), "file_name"), output)
@@ -112,6 +115,14 @@ def read_workbooks(files: DataFrame, layout: Layout, output: str) -> DataFrame:
     return rows.select("file_name", "row_no", *values)
 
 
+def _earlier_parts(outputs: DataFrame, output: str) -> DataFrame:
+    """The `file_name` of every second or later part of `outputs` that the folder holds."""
+    spark = outputs.sparkSession
+    present = spark.createDataFrame(pa.table({"file_name": child_names(spark, output)}), _FILE_NAME)
+    continues = F.regexp_extract("file_name", r"(?s)\A(.*) \([0-9]+\)\.xlsx\z", 1)
+    return present.join(outputs, continues == F.col("output_name"), "left_semi")
+
+
 def _part_of(row_no: Column, rows_per_file: int) -> Column:
     return F.call_function("div", row_no - 1, F.lit(rows_per_file)) + 1
 
@@ -167,7 +178,7 @@ def _write_files(lines: DataFrame, output: str) -> None:
     (
         lines.withColumn("n_bytes", F.sum(F.length("element")).over(whole_file))
         .sortWithinPartitions("file_name", "line")
-        .mapInArrow(write, "file_name string")
+        .mapInArrow(write, _FILE_NAME)
         .write.format("noop")
         .mode("append")
         .save()

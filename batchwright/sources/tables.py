@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.errors import InputError
 from batchwright.sources.schemas import SCHEMAS, require_columns
-from batchwright.storage.folders import subfolder
+from batchwright.storage.folders import exists, is_folder, subfolder
 
 
 class Tables:
@@ -68,6 +68,10 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_delivery is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+        if is_folder(self.spark, self._path(name)):
+            return reader.parquet(self._path(name))
+        if not exists(self.spark, self._path(name)):
+            raise InputError(f"there is no table at {self._path(name)}")
         # A file stream accepts a single file only through a pattern, hence the braces.
         return reader.parquet(self._path(f"{{{name}}}"))
 

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -8,7 +8,7 @@ import pytest
 from batchwright.cli import build_parser, main
 from batchwright.jobs import all_jobs
 from tests.sheet_files import csv_file, workbook_grid
-from tests.support import arrow_table, rows
+from tests.support import arrow_table, at, rows
 
 
 def test_every_job_has_help_and_is_in_the_readme(capsys):
@@ -49,6 +49,15 @@ def test_one_request_by_hand(spark, crm, folder_of, output):
     ]
 
 
+def test_keyword_arguments_become_options(spark, crm, folder_of, output):
+    arguments = ["in_country", "--data", folder_of(crm), "--result", output]
+    assert main([*arguments, "--country", "Philippines"], spark) == 0
+    found = rows(spark.read.parquet(output), "model_type", "model_id")
+    assert found == [("Case", 5), ("Entity", 5)]
+    parsed = build_parser().parse_args(["approval_propensity", "--cutoff", "2024-02-01"])
+    assert parsed.cutoff == at("2024-02-01")
+
+
 def test_from_a_snapshot_and_a_file_of_countries(spark, crm, folder_of, tmp_path, output):
     snapshot, countries = str(tmp_path / "snapshot"), tmp_path / "countries.csv"
     # The manager is made up for the test.

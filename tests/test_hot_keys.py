@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from batchwright.operators import graph
 from batchwright.operators.graph import connected_components, nearest_labels
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.ordered import SLICE, first_rows, number_rows, order_groups
@@ -34,6 +35,12 @@ def like_large_data(spark):
         yield
 
 
+@pytest.fixture
+def frequent_staging(monkeypatch):
+    """Make a short run of iterations cut its lineage the way that a long one does."""
+    monkeypatch.setattr(graph, "LEVELS_PER_STAGE", 2)
+
+
 def skewed(spark, size=60_000):
     """Rows of which every third has key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
@@ -128,7 +135,7 @@ def test_as_of_lookups_across_slices(spark, probes, events):
     ]
 
 
-def test_components_of_a_long_chain_and_a_large_group(spark):
+def test_components_of_a_long_chain_and_a_large_group(spark, frequent_staging):
     chain = [(node, f"link {node - step}") for node in range(300) for step in (0, 1)]
     crowd = [(node, "crowd") for node in range(1000, 3000)]
     memberships = [*chain, *crowd, (-5, "pair"), (5000, "pair"), (6000, "alone")]
@@ -140,7 +147,7 @@ def test_components_of_a_long_chain_and_a_large_group(spark):
     assert sorted(found.values()) == [[-5, 5000], list(range(300)), list(range(1000, 3000))]
 
 
-def test_the_nearest_label_wins_and_the_greatest_breaks_a_tie(spark):
+def test_the_nearest_label_wins_and_the_greatest_breaks_a_tie(spark, frequent_staging):
     labels = {0: "a", 6: "z"}
     chain = [(node, node - step, labels.get(node)) for node in range(8) for step in (0, 1)]
     island = [(20, 20, None), (21, 20, None)]

@@ -108,6 +108,19 @@ def test_a_workbook_is_replaced_only_by_a_complete_one(spark, output, monkeypatc
     assert delivered() == ["third"]
 
 
+def test_parts_that_a_smaller_rerun_does_not_need_are_emptied(spark, output):
+    for country, size in (("UAE", 3), ("Peru", 3), ("Peru", 1)):
+        records, plan = contact_rows(spark, ["tags"] * size, country), plan_of(spark, country)
+        deliver_workbooks(records, plan, CONTACT_LAYOUT, output, SETTINGS, rows_per_file=2)
+    delivered = Path(output).glob("*.xlsx")
+    assert {file.stem: len(workbook_grid(file.read_bytes())) - 1 for file in delivered} == {
+        "Export - Peru - Batch 3 - Contacts": 1,
+        "Export - Peru - Batch 3 - Contacts (2)": 0,
+        "Export - UAE - Batch 3 - Contacts": 2,
+        "Export - UAE - Batch 3 - Contacts (2)": 1,
+    }
+
+
 def test_a_name_cannot_lead_out_of_the_output_folder(spark, output):
     records, settings = contact_rows(spark, ["tags"]), ExportSettings(file_prefix="../Export")
     with pytest.raises(InputError, match="path separator"):

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from batchwright import Tables
 from batchwright.plans.plain_sql import plain_sql
+from batchwright.plans.upkeep.profiles import tag_profile
 from batchwright.sources.schemas import SCHEMAS
 from batchwright.sources.sheets import sheet_stream
 from batchwright.streaming.exports import stream_case_export, stream_contact_export
@@ -127,6 +128,15 @@ def test_a_late_link_joins_two_sessions(spark, crm, inbox, output):
     assert sessions_after(30) == [(3,)]
 
 
+def test_a_partitioned_table_can_be_streamed(spark, crm, inbox, output):
+    send(inbox, tags=crm["tags"])
+    links = arrow_table("model_tags", crm["model_tags"])
+    pq.write_to_dataset(links, inbox / "model_tags.parquet", partition_cols=["model_type"])
+    streamed = stream_tag_profile(spark, str(inbox), output=output)
+    assert_same(streamed, tag_profile(spark, str(inbox)))
+    assert streamed.count() == 15
+
+
 def test_undated_links_are_set_aside(spark, crm, inbox, output):
     undated = link("Case", 1, 1, created_at=None)
     send(inbox, tags=crm["tags"], model_tags=[undated, link("Case", 1, 1)])

@@ -5,10 +5,10 @@ into consecutive slices by Spark's range partitioning. Slices are processed in p
 summary row per slice tells each what came before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchwright.operators.joins import broadcast_if_small, null_safe_join
@@ -20,7 +20,6 @@ ROW_ID = "_row_id"
 SLICE = "_slice"
 POSITION = "_position"
 
-_WHOLE_GROUP = -1
 _PROBES_PER_LARGE_GROUP = 100
 
 
@@ -80,50 +79,51 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by the non-null columns `order`; see `order_groups`."""
+    """Rows grouped by `keys` and ordered by the non-null columns `order`; see `order_groups`.
 
-    sliced: DataFrame
+    Attributes:
+        ordinary: the rows of the groups that fit one task.
+        sliced: the rows of the large groups, if there are any, each with its `SLICE`.
+    """
+
+    ordinary: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
-    has_large_groups: bool
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with every column added so far."""
-        return self.sliced.drop(SLICE)
 
     def with_max_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the greatest `value` among the group's earlier rows, null on its first row."""
-        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        return self._with_running_max(name, value, F.max(value).over(earlier))
+        return self._with_running_max(name, value, _earlier_rows(*self.order))
 
     def with_max_so_far(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the greatest `value` among the group's rows up to and including this one."""
-        return self._with_running_max(name, value, F.max(value).over(self._window()))
-
-    def _window(self):
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
-    def _with_running_max(self, name: str, value: Column, in_slice: Column) -> "OrderedGroups":
-        rows = self.sliced.withColumn(name, in_slice)
-        if self.has_large_groups:
-            carried = broadcast_if_small(pin(self._max_of_earlier_slices(value)))
-            rows = (
-                null_safe_join(rows, carried, [*self.keys, SLICE], "left")
-                .withColumn(name, F.greatest(name, "_carried"))
-                .drop("_carried")
-            )
-        return replace(self, sliced=rows)
-
-    def _max_of_earlier_slices(self, value: Column) -> DataFrame:
-        by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carried = F.max("slice_max").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            self.sliced.where(F.col(SLICE) != _WHOLE_GROUP)
-            .groupBy(*self.keys, SLICE)
+        """Add the greatest `value` among the group's rows up to this one and its equals."""
+        return self._with_running_max(name, value, Window.orderBy(*self.order))
+
+    def rows(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """All rows, after a last step within groups, which reuses the window's shuffle."""
+        if self.sliced is None:
+            return finish(self.ordinary)
+        return finish(self.ordinary).unionByName(finish(self.sliced.drop(SLICE)))
+
+    def _with_running_max(self, name: str, value: Column, window: WindowSpec) -> "OrderedGroups":
+        ordinary = self.ordinary.withColumn(name, F.max(value).over(window.partitionBy(*self.keys)))
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+
+        slice_key = [*self.keys, SLICE]
+        of_earlier_slices = F.max("slice_max").over(_earlier_rows(SLICE).partitionBy(*self.keys))
+        carried = pin(
+            self.sliced.groupBy(slice_key)
             .agg(F.max(value).alias("slice_max"))
-            .select(*self.keys, SLICE, carried.alias("_carried"))
+            .select(*slice_key, of_earlier_slices.alias("_carried"))
         )
+        in_slice = self.sliced.withColumn(name, F.max(value).over(window.partitionBy(slice_key)))
+        sliced = (
+            null_safe_join(in_slice, broadcast_if_small(carried), slice_key, "left")
+            .withColumn(name, F.greatest(name, "_carried"))
+            .drop("_carried")
+        )
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
 
 def order_groups(
@@ -137,12 +137,14 @@ def order_groups(
     fraction = min(1.0, _PROBES_PER_LARGE_GROUP / max_rows)
     sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     large_keys = pin(sizes.where(F.col("count") > max_rows * fraction).drop("count"))
-    whole = F.lit(_WHOLE_GROUP)
     if large_keys.isEmpty():
-        return OrderedGroups(frame.withColumn(SLICE, whole), keys, order, has_large_groups=False)
+        return OrderedGroups(frame, None, keys, order)
 
     large_keys = broadcast_if_small(large_keys)
-    ordinary = null_safe_join(frame, large_keys, keys, "left_anti").withColumn(SLICE, whole)
+    ordinary = null_safe_join(frame, large_keys, keys, "left_anti")
     large = sorted_slices(null_safe_join(frame, large_keys, keys, "left_semi"), [*keys, *order])
-    rows = ordinary.unionByName(large.drop(POSITION))
-    return OrderedGroups(rows, keys, order, has_large_groups=True)
+    return OrderedGroups(ordinary, large.drop(POSITION), keys, order)
+
+
+def _earlier_rows(*order: str) -> WindowSpec:
+    return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,16 +16,20 @@ def merge_intervals(
     Input and result have the columns `keys`, `start`, `end` and `weight`. Start and end are
     non-null numbers with `start <= end`; a merged interval weighs the sum of its parts.
     """
+
+    def to_periods(swept: DataFrame) -> DataFrame:
+        return (
+            swept.groupBy(*keys, "period_start")
+            .agg(F.max("end").alias("end"), F.sum("weight").alias("weight"))
+            .withColumnRenamed("period_start", "start")
+        )
+
     opens_period = F.col("reach").isNull() | (F.col("start") - max_gap > F.col("reach"))
-    swept = (
+    return (
         order_groups(intervals, keys, ["start"], max_rows)
         .with_max_before("reach", F.col("end"))
         .with_max_so_far("period_start", F.when(opens_period, F.col("start")))
-    )
-    return (
-        swept.rows.groupBy(*keys, "period_start")
-        .agg(F.max("end").alias("end"), F.sum("weight").alias("weight"))
-        .withColumnRenamed("period_start", "start")
+        .rows(to_periods)
     )
 
 
@@ -41,4 +45,5 @@ def max_as_of(
         events.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
     groups = order_groups(timeline, keys, ["at", "_is_probe"], max_rows)
-    return groups.with_max_before("value", F.col("value")).rows.where("_is_probe").drop("_is_probe")
+    swept = groups.with_max_before("value", F.col("value")).rows()
+    return swept.where("_is_probe").drop("_is_probe")

@@ -59,7 +59,8 @@ def decision_transitions(spark: SparkSession, source: Source) -> DataFrame:
     moves = (
         order_groups(steps, ["model_id"], ["created_at", "tag_id"])
         .with_max_before("previous", F.struct("created_at", "tag_id", "tag_name"))
-        .rows.where(F.col("previous").isNotNull())
+        .rows()
+        .where(F.col("previous").isNotNull())
     )
     duration = micros_between(F.col("previous.created_at"), F.col("created_at"))
     return moves.groupBy(

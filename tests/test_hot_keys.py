@@ -78,8 +78,9 @@ def test_first_rows_are_narrowed_before_the_shuffle(spark):
 
 def test_a_large_group_of_equal_rows_is_sliced_evenly(spark):
     equal_rows = skewed(spark).withColumn("n", F.lit(1))
-    sliced = order_groups(equal_rows, ["key"], ["n"], max_rows=5000).sliced
-    sizes = [size for size, in rows(sliced.groupBy("key", SLICE).count(), "count")]
+    groups = order_groups(equal_rows, ["key"], ["n"], max_rows=5000)
+    windows = groups.ordinary.unionByName(groups.sliced, allowMissingColumns=True)
+    sizes = [size for size, in rows(windows.groupBy("key", SLICE).count(), "count")]
     assert sum(sizes) == 60_000
     assert max(sizes) < 5000
 

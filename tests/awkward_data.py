@@ -93,7 +93,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for name in ("model_tags", "campaign_targets", "approvals"):
         tables[name] += rng.sample(tables[name], len(tables[name]) // 10)
 
-    # The case that the mistyped keys were meant for.
+    # An approval whose mistyped key no case has, and the case that it was meant for.
+    tables["approvals"].append(("\N{NO-BREAK SPACE}７＃1\t", "2024", 2, 3, _CUTOFF))
     tables["cases"].append((size + 1, "7#1", 2))
     # Each planned country gets a last campaign with a numbered label, so that a launch can run.
     tables["tags"].append((100, "Batch No. 09", 2))

@@ -1,6 +1,5 @@
 """The session and the input folders that the tests share."""
 
-import inspect
 import os
 from pathlib import Path
 
@@ -56,9 +55,3 @@ def folder_of(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "launch output")
-
-
-@pytest.fixture
-def output_for(output):
-    """The keyword that keeps a job's output inside the test's folder, if the job writes any."""
-    return lambda job: {"output": output} if "output" in inspect.signature(job).parameters else {}

@@ -1,6 +1,10 @@
 """Every job that plain SQL can state returns what that statement returns."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from batchwright.jobs import all_jobs
 from batchwright.plans.plain_sql import has_plain_sql, plain_sql
@@ -15,19 +19,30 @@ BATCH_JOBS = [
     for name, job in JOBS.items()
     if ".streaming." not in job.__module__ and name != "frequent_tag_sets"
 ]
+CASES = [("sample", name) for name in WHOLE_JOBS] + [("awkward", name) for name in BATCH_JOBS]
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_tables(spark, data_root, output_for, name):
-    check(spark, JOBS[name], str(data_root / "sf0.01"), output_for)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
+    """The selected cases, running four at a time, since a small job leaves most cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir}
+    outputs = tmp_path_factory.mktemp("outputs")
 
+    def compare(tables: str, name: str) -> None:
+        job, folder = JOBS[name], folders[tables]
+        writes = "output" in inspect.signature(job).parameters
+        options = {"output": str(outputs / tables / name)} if writes else {}
+        expected = run_sql(folder, plain_sql(job))
+        assert expected.num_rows > 0
+        assert_same(job(spark, folder, **options), expected)
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, output_for, name):
-    check(spark, JOBS[name], awkward_dir, output_for)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def check(spark, job, folder, output_for):
-    expected = run_sql(folder, plain_sql(job))
-    assert expected.num_rows > 0
-    assert_same(job(spark, folder, **output_for(job)), expected)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -37,7 +37,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def run_sql(folder: str | Path, statement: str, **replaced: pa.Table) -> pa.Table:
-    with duckdb.connect() as connection:
+    # Without a temporary directory, a runaway statement fails rather than filling the checkout.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS.keys() - replaced.keys():
             schema = to_arrow_schema(SCHEMAS[name])
             connection.register(name, pq.read_table(f"{folder}/{name}.parquet", schema=schema))

@@ -63,7 +63,8 @@ def approval_propensity(
     if n_approved in (0, n_cases):
         base_rate = (n_approved + 1) / (n_cases + 2)
         return newer.select("id", "approved", F.lit(base_rate).alias("score"))
-    model = _classifier(n_cases).fit(earlier.withColumn("label", F.col("approved").cast("double")))
+    examples = earlier.withColumn("label", F.col("approved").cast("double"))
+    model = _classifier(examples, n_cases).fit(examples)
     score = vector_to_array("probability")[1]
     return model.transform(newer).select("id", "approved", score.alias("score"))
 
@@ -98,7 +99,7 @@ def entity_country_inference(
         confidence = F.lit(None).cast("double")
     else:
         numbering = StringIndexer(inputCol="tagged_country", outputCol="label").fit(known)
-        model = _classifier(n_known).fit(numbering.transform(known))
+        model = _classifier(known, n_known).fit(numbering.transform(known))
         naming = IndexToString(
             inputCol="prediction", outputCol="predicted_country", labels=numbering.labels
         )
@@ -120,12 +121,14 @@ def _with_clues(objects: DataFrame, clues: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _classifier(n_examples: int) -> Pipeline:
-    """Logistic regression from the column `clues` to the column `label`."""
+def _classifier(examples: DataFrame, n_examples: int) -> Pipeline:
+    """Logistic regression from the column `clues`, however many there are, to `label`."""
     regression = LogisticRegression(
         regParam=_PRIOR_PRECISION / n_examples,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    return Pipeline(stages=[CountVectorizer(inputCol="clues", outputCol="features"), regression])
+    n_clues = examples.select(F.explode("clues")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=max(n_clues, 1))
+    return Pipeline(stages=[vectorizer, regression])

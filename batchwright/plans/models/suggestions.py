@@ -1,32 +1,23 @@
 """Tags that a company or case probably lacks, judging by objects with similar tags.
 
-The model is a ridge regression of each tag on an object's other tags, which has a closed form
-(Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). Training is one pass that
-sums co-occurrence matrices, and scoring is one matrix product per batch of objects.
-
-No matrix is wider than `width`. Tags are numbered from 0; in a larger catalog, those equal modulo
-the width share an input slot, and each block of `width` tags is scored in a pass of its own.
+The model is a table of rules from one tag to another, each with the share of the first tag's
+objects that also carry the second. A suggestion's score is that of the strongest rule that leads
+to it. Only pairs that occur together have a rule, so unused tags cost nothing and change nothing.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright import vocabulary
 from batchwright.functions.labels import is_batch_label
-from batchwright.operators.joins import broadcast_if_small
-from batchwright.operators.ordered import first_rows, number_rows
-from batchwright.operators.tags import OBJECT_KEY, feeds, links_of_type, live_rows
-from batchwright.sources.tables import Source, open_tables
+from batchwright.operators.joins import broadcast_if_small, lookup_join
+from batchwright.operators.ordered import first_rows
+from batchwright.operators.tags import OBJECT_KEY, feeds, links_of_type, live_rows, tag_catalog
+from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.storage.staging import stage
 
-_RIDGE = 50.0
-_OBJECTS_PER_PRODUCT = 4096
+# Objects without the second tag that are added to every rule, so that a rare tag proves little.
+_PRIOR_OBJECTS = 20
 # Tags that record a legal status or a step of a launch, and that nobody should add on a guess.
 _NEVER_SUGGESTED = (
     *vocabulary.UNQUALIFIED_TAGS,
@@ -37,12 +28,7 @@ _NEVER_SUGGESTED = (
 
 
 def tag_suggestions(
-    spark: SparkSession,
-    source: Source,
-    *,
-    size: int = 3,
-    min_score: float = 0.02,
-    width: int = 1024,
+    spark: SparkSession, source: Source, *, size: int = 3, min_score: float = 0.02
 ) -> DataFrame:
     """Suggest up to `size` descriptive tags per live company and case, and a missing region.
 
@@ -50,44 +36,28 @@ def tag_suggestions(
     `score`, up to 1, estimates the share of similarly tagged objects that carry the tag.
     """
     tables = open_tables(spark, source)
-    catalog = _numbered_catalog(tables.tags)
-    n_tags = max(catalog.count(), 1)
-    width = min(width, n_tags)
-    limits = {"region": 1, "descriptive": size}
-
-    scored = []
-    object_tables = {vocabulary.ENTITY: tables.entities, vocabulary.CASE: tables.cases}
-    for model_type, objects in object_tables.items():
-        baskets = _baskets(links_of_type(tables.model_tags, model_type), objects, catalog)
-        counts = _co_occurrences(baskets, width)
-        inverse = np.linalg.inv(_fold(counts, width) + _RIDGE * np.eye(width))
-        for first in range(0, n_tags, width):
-            in_block = F.col("tag_no").between(first, first + width - 1)
-            block_counts = _fold(counts.where(in_block), width)
-            weights = spark.sparkContext.broadcast(_solve(inverse, block_counts))
-            kinds = [row.kind for row in catalog.where(in_block).orderBy("tag_no").take(width)]
-            score = partial(_score_partition, weights, first, np.array(kinds), limits)
-            best = baskets.mapInArrow(score, "model_id long, tag_no long, score float")
-            scored.append(best.withColumn("model_type", F.lit(model_type)))
+    catalog = broadcast_if_small(_catalog(tables.tags))
+    baskets = stage(_baskets(tables, catalog))
+    clues = baskets.withColumn("clue", F.explode("tags")).drop("tags")
+    rules = stage(_rules(clues).where(F.col("score") >= min_score))
 
+    is_region = F.col("kind") == "region"
     candidates = (
-        reduce(DataFrame.union, scored)
-        .where(F.col("score") >= min_score)
-        .join(broadcast_if_small(catalog), "tag_no")
+        lookup_join(clues, broadcast_if_small(rules), ["model_type", "clue"])
+        .where(~F.array_contains("suggestible", F.col("tag_id")))
+        .groupBy(*OBJECT_KEY, "has_region", "tag_id")
+        .agg(F.max("score").alias("score"))
+        .join(catalog, "tag_id")
+        .where(~(is_region & F.col("has_region")))
     )
     ranked = first_rows(candidates, [*OBJECT_KEY, "kind"], [F.desc("score"), F.asc("tag_id")], size)
-    return ranked.where((F.col("kind") != "region") | (F.col("place") == 1)).select(
-        *OBJECT_KEY,
-        "kind",
-        "place",
-        "tag_id",
-        "tag_name",
-        F.least(F.col("score").cast("double"), F.lit(1.0)).alias("score"),
+    return ranked.where(~is_region | (F.col("place") == 1)).select(
+        *OBJECT_KEY, "kind", "place", "tag_id", "tag_name", "score"
     )
 
 
-def _numbered_catalog(tags: DataFrame) -> DataFrame:
-    """The live tags with their `tag_no`, and the `kind` of those that may be suggested."""
+def _catalog(tags: DataFrame) -> DataFrame:
+    """The live tags, with the `kind` of those that may be suggested."""
     name, category = F.col("tag_name"), F.col("tag_category_id")
     describes = (
         (category.isNull() | (category == vocabulary.OTHER_CATEGORY))
@@ -95,99 +65,34 @@ def _numbered_catalog(tags: DataFrame) -> DataFrame:
         & ~is_batch_label(name)
     )
     kind = F.when(name == "", None).when(feeds("region"), "region").when(describes, "descriptive")
-    live = live_rows(tags).withColumnsRenamed({"id": "tag_id", "name": "tag_name"})
-    numbered = number_rows(live.withColumn("catalog", F.lit(0)), ["catalog"], ["tag_id"])
-    tag_no = (F.col("row_no") - 1).alias("tag_no")
-    return stage(numbered.select("tag_id", name, category, tag_no, kind.alias("kind")))
-
-
-def _baskets(links: DataFrame, objects: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each live object's distinct `tag_nos`, which the catalog bounds."""
-    return stage(
-        live_rows(links)
-        .join(broadcast_if_small(catalog), "tag_id")
-        .groupBy("model_id")
-        .agg(
-            F.collect_set("tag_no").alias("tag_nos"),
-            (F.count_if(feeds("region")) > 0).alias("has_region"),
-        )
-        .join(live_rows(objects).select(F.col("id").alias("model_id")), "model_id")
-    )
+    return tag_catalog(live_rows(tags)).select("tag_id", name, category, kind.alias("kind"))
 
 
-def _co_occurrences(baskets: DataFrame, width: int) -> DataFrame:
-    """How often each input `slot` occurs together with each `tag_no`, as `n`."""
-    sums = baskets.select("tag_nos").mapInArrow(
-        partial(_count_partition, width), "slot long, tag_no long, n double"
-    )
-    return stage(sums.groupBy("slot", "tag_no").agg(F.sum("n").alias("n")))
-
-
-def _fold(counts: DataFrame, width: int) -> np.ndarray:
-    """Co-occurrences as a square matrix, so at most `width` squared numbers are fetched."""
-    column = (F.col("tag_no") % width).alias("column")
-    cells = counts.groupBy("slot", column).agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros((width, width))
-    matrix[cells["slot"].to_numpy(), cells["column"].to_numpy()] = cells["n"].to_numpy()
-    return matrix
-
-
-def _solve(inverse: np.ndarray, block_counts: np.ndarray) -> np.ndarray:
-    """Ridge weights under the constraint that no tag is predicted from its own slot."""
-    free = inverse @ block_counts
-    return (free - inverse * (np.diag(free) / np.diag(inverse))).astype(np.float32)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _OBJECTS_PER_PRODUCT):
-            yield batch.slice(start, _OBJECTS_PER_PRODUCT)
-
-
-def _indicators(baskets: pa.RecordBatch, width: int, first: int | None = None) -> np.ndarray:
-    """Objects by slots, counting all their tags or only the block that starts at `first`."""
-    tag_nos = baskets["tag_nos"].flatten().to_numpy()
-    rows = np.repeat(np.arange(baskets.num_rows), baskets["tag_nos"].value_lengths().to_numpy())
-    chosen = slice(None) if first is None else tag_nos - tag_nos % width == first
-    matrix = np.zeros((baskets.num_rows, width), np.float32)
-    np.add.at(matrix, (rows[chosen], tag_nos[chosen] % width), np.float32(1))
-    return matrix
-
-
-def _count_partition(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for baskets in _chunks(batches):
-        inputs = _indicators(baskets, width)
-        for first in np.unique(baskets["tag_nos"].flatten().to_numpy() // width) * width:
-            product = inputs.T @ _indicators(baskets, width, first)
-            sums[first] = sums.get(first, 0) + product.astype(np.float64)
-    for first, matrix in sums.items():
-        slots, columns = matrix.nonzero()
-        counts = matrix[slots, columns]
-        yield pa.record_batch({"slot": slots, "tag_no": first + columns, "n": counts})
-
-
-def _score_partition(
-    weights: Broadcast,
-    first: int,
-    kinds: np.ndarray,
-    limits: dict[str, int],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Each object's best tags of each kind, among those of one block that it does not carry."""
-    width = len(weights.value)
-    for baskets in _chunks(batches):
-        scores = _indicators(baskets, width) @ weights.value
-        scores[_indicators(baskets, width, first) > 0] = -np.inf
-        has_region = baskets["has_region"].to_numpy(zero_copy_only=False)
-        scores[np.ix_(has_region, kinds == "region")] = -np.inf
-        for kind, limit in limits.items():
-            columns = np.flatnonzero(kinds == kind)
-            best = columns[np.argsort(-scores[:, columns], axis=1)[:, :limit]]
-            yield pa.record_batch(
-                {
-                    "model_id": np.repeat(baskets["model_id"].to_numpy(), best.shape[1]),
-                    "tag_no": first + best.ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
+def _baskets(tables: Tables, catalog: DataFrame) -> DataFrame:
+    """Each live object's distinct `tags`, which the catalog bounds, and the `suggestible` ones."""
+
+    def of_type(model_type: str, objects: DataFrame) -> DataFrame:
+        return (
+            live_rows(links_of_type(tables.model_tags, model_type))
+            .join(catalog, "tag_id")
+            .groupBy("model_id")
+            .agg(
+                F.collect_set("tag_id").alias("tags"),
+                F.collect_set(F.when(F.isnotnull("kind"), F.col("tag_id"))).alias("suggestible"),
+                (F.count_if(feeds("region")) > 0).alias("has_region"),
             )
+            .join(live_rows(objects).select(F.col("id").alias("model_id")), "model_id")
+            .withColumn("model_type", F.lit(model_type))
+        )
+
+    return of_type(vocabulary.ENTITY, tables.entities).union(of_type(vocabulary.CASE, tables.cases))
+
+
+def _rules(clues: DataFrame) -> DataFrame:
+    """Per `model_type`, the `score` of each `tag_id` that occurs together with a `clue`."""
+    keys = ["model_type", "clue"]
+    carriers = clues.groupBy(keys).agg(F.count("*").alias("n_objects"))
+    pairs = clues.select(*keys, F.explode("suggestible").alias("tag_id")).where("tag_id != clue")
+    score = F.col("count") / (F.col("n_objects") + _PRIOR_OBJECTS)
+    counted = lookup_join(pairs.groupBy(*keys, "tag_id").count(), carriers, keys)
+    return counted.select(*keys, "tag_id", score.alias("score"))

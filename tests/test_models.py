@@ -141,8 +141,7 @@ def test_suggestions_recover_hidden_tags_better_than_popularity(spark, sample):
     assert len(guesses & hidden) >= 1.5 * len(popular_guesses & hidden) > 0
 
 
-@pytest.mark.parametrize("width", [1024, 4])
-def test_suggestions_follow_the_pattern_in_a_catalog_of_any_width(spark, folder_of, width):
+def test_suggestions_follow_the_pattern_however_many_tags_are_unused(spark, folder_of):
     tags = [(1, "Japan", 1), (2, "Kanto", 3), (3, "Kansai", 3), (4, "GOV", 5), (5, "Studio", 5)]
     carried = {n: [1, 2, 4, 5] for n in range(40)} | {40: [1, 4], 41: [1, 3, 4], 42: [1, 2, 5]}
     source = {
@@ -150,6 +149,21 @@ def test_suggestions_follow_the_pattern_in_a_catalog_of_any_width(spark, folder_
         "entities": [(n,) for n in carried],
         "model_tags": [link("Entity", n, tag) for n, ids in carried.items() for tag in ids],
     }
-    suggested = tag_suggestions(spark, folder_of(source), width=width)
+    suggested = tag_suggestions(spark, folder_of(source))
     expected = [(40, "Kanto"), (40, "Studio"), (41, "Studio")]
     assert rows(suggested, "model_id", "tag_name") == expected
+
+    source["tags"] = tags + [(-n, f"Unused {n}", 5) for n in range(2000)]
+    assert rows(tag_suggestions(spark, folder_of(source))) == rows(suggested)
+
+
+def test_each_of_thousands_of_used_tags_leads_to_its_own_partner(spark, folder_of):
+    pairs = range(0, 3000, 2)
+    carried = [entry for n in pairs for entry in [(n, n), (n, n + 1), (n + 1, n)]]
+    source = {
+        "tags": [(n, f"Tag {n}", 5) for n in range(3000)],
+        "entities": [(n,) for n in range(3000)],
+        "model_tags": [link("Entity", entity, tag) for entity, tag in carried],
+    }
+    suggested = tag_suggestions(spark, folder_of(source))
+    assert rows(suggested, "model_id", "tag_id") == [(n + 1, n + 1) for n in pairs]

@@ -8,6 +8,7 @@ from batchwright.errors import BatchPlanError, BatchwrightError, InputError
 from batchwright.session import build_session
 from batchwright.settings import BatchRule, ExportSettings
 from batchwright.sources.tables import Tables
+from batchwright.storage.folders import staging_scope
 
 __all__ = [
     "BatchPlanError",
@@ -17,6 +18,7 @@ __all__ = [
     "InputError",
     "Tables",
     "build_session",
+    "staging_scope",
 ]
 
 # The few functions that run inside Python tasks travel with the task, so that executors need no

@@ -15,7 +15,7 @@ _LINK_COLUMNS = (*tags.OBJECT_KEY, "tag_id", "tag_name", "tag_category_id")
 def table_scan(spark: SparkSession, source: Source, *, table: str = "model_tags") -> DataFrame:
     """Read an input table in its declared types, after checking that it has all its columns."""
     tables = open_tables(spark, source)
-    tables.verify([table])
+    tables.verify([table], optional=())
     return tables[table]
 
 

@@ -1,5 +1,7 @@
 """The declared columns of every input table. Nothing is inferred from the data."""
 
+from collections.abc import Container, Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -59,10 +61,20 @@ SCHEMAS = {
     "holds": columns(country_no=LONG),
 }
 
+# When rows were made or arrived. No export reads these, so a table may do without them.
+OPTIONAL_COLUMNS = ("created_at", "synced_at", "received_at")
+
+
+def present_columns(
+    table: str, found: Iterable[str], optional: Container[str] = OPTIONAL_COLUMNS
+) -> StructType:
+    """The declared columns of `table` that are among `found`.
 
-def require_columns(table: str, found: list[str]) -> None:
-    """Raise `InputError` unless `found` has every declared column of `table`."""
+    Raises:
+        InputError: a column that is not `optional` is missing.
+    """
     present = {name.lower() for name in found}
-    missing = [name for name in SCHEMAS[table].names if name not in present]
+    missing = [name for name in SCHEMAS[table].names if not (name in present or name in optional)]
     if missing:
         raise InputError(f"table {table} lacks the columns {', '.join(missing)}")
+    return StructType([column for column in SCHEMAS[table] if column.name in present])

@@ -1,37 +1,33 @@
 """The input tables of a job, looked up by name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.errors import InputError
-from batchwright.sources.schemas import SCHEMAS, require_columns
-from batchwright.storage.folders import exists, is_folder, subfolder
+from batchwright.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, present_columns
+from batchwright.storage.folders import exists, is_folder, stored_columns, subfolder
 
 
 class Tables:
     """The tables of `SCHEMAS` as attributes, such as `tables.cases`.
 
     A table is read on first use from `<folder>/<name>.parquet`, a file or a folder, unless a
-    DataFrame was passed under its name. Deleted rows are kept, since some jobs need them. With
-    `verify_on_use` every table is passed to `verify` first, at the cost of a small job each.
+    DataFrame was passed under its name. Deleted rows are kept, since some jobs need them.
+
+    A missing column never reads as null. A table is refused on first use unless only
+    `OPTIONAL_COLUMNS` are missing; those are left out, and fail just the jobs that name them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        verify_on_use: bool = False,
-        **frames: DataFrame,
-    ):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise InputError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
-        self.verify_on_use = verify_on_use
         self._given = frames
         self._scans: dict[str, DataFrame] = {}
+        self._derived: dict[Callable, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -42,22 +38,23 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._scans:
-            if self.verify_on_use:
-                self.verify([name])
-            self._scans[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._scans[name] = self._scan(name)
         return self._scans[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some swapped for other frames."""
-        return Tables(self.spark, self.folder, self.verify_on_use, **{**self._given, **frames})
+        return Tables(self.spark, self.folder, **{**self._given, **frames})
+
+    def derived(self, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """What `build` makes of these tables, computed only once."""
+        if build not in self._derived:
+            self._derived[build] = build(self)
+        return self._derived[build]
 
-    def verify(self, names: Iterable[str]) -> None:
-        """Fail if a table lacks a declared column, which a plain scan would read as all null."""
+    def verify(self, names: Iterable[str], optional: Container[str] = OPTIONAL_COLUMNS) -> None:
+        """Fail now, before anything is written, if a table lacks a column that is not optional."""
         for name in names:
-            if name in self._given:
-                require_columns(name, self._given[name].columns)
-            else:
-                require_columns(name, self.spark.read.parquet(self._path(name)).columns)
+            present_columns(name, self[name].columns, optional)
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, or the stream passed for it."""
@@ -65,16 +62,23 @@ class Tables:
             if not self._given[name].isStreaming:
                 raise InputError(f"the frame passed for {name} is not a stream")
             return self._given[name]
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if not exists(self.spark, self._path(name)):
+            raise InputError(f"there is no table at {self._path(name)}")
+        reader = self.spark.readStream.schema(self._scan(name).schema)
         if files_per_delivery is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         if is_folder(self.spark, self._path(name)):
             return reader.parquet(self._path(name))
-        if not exists(self.spark, self._path(name)):
-            raise InputError(f"there is no table at {self._path(name)}")
         # A file stream accepts a single file only through a pattern, hence the braces.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def _scan(self, name: str) -> DataFrame:
+        scan = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        found = stored_columns(scan)
+        if found is None or found.issuperset(SCHEMAS[name].names):
+            return scan
+        return scan.select(present_columns(name, found).names)
+
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise InputError(f"no frame and no folder was given for table {name}")

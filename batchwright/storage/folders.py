@@ -3,11 +3,12 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.errors import InputError
 
@@ -40,12 +41,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below `folder`."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, which means the same on every machine of the cluster."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def stored_columns(scan: DataFrame) -> set[str] | None:
+    """The columns in the footer and the path of a Parquet scan's first file, if it has any file.
+
+    Unlike Spark's own schema inference, this starts no job.
+    """
+    files, spark = scan._jdf.inputFiles(), scan.sparkSession
+    if not len(files):
+        return None
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    readers = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = readers.readFooter(spark._jsparkSession.sessionState().newHadoopConf(), location)
+    fields = footer.getFileMetaData().getSchema().getFields().toArray()
+    return {field.getName() for field in fields} | set(re.findall(r"/(\w+)=", files[0]))
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The folder that a job delivers to: `requested`, or else a new one on shared storage."""
     if requested is not None:
@@ -75,6 +97,28 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """The folders that were created through this object, which are the only ones it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def create(self, path: str, write: Callable[[], None]) -> None:
+        """Have `write` make the folder at `path`, where nothing may be yet."""
+        if exists(self._spark, path):
+            raise InputError(f"{path} exists already")
+        write()
+        self._created.add(path)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove the created folders that are not `needed`."""
+        for path in self._created.difference(needed):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._created.remove(path)
+
+
 def _application_staging(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
@@ -94,8 +138,12 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="batchwright-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="batchwright-")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,24 +2,29 @@
 
 Every write goes to a new numbered folder, which counts once Spark has marked it `_SUCCESS`. A
 stopped write is therefore invisible, and a job may read the table that it is about to change.
-Nothing is ever deleted; folders before the latest `-full` one can be expired from outside. A
-table has one writer at a time.
+A table has one writer at a time.
+
+A version is `full`, a set of `changes`, or all changes since the last full one `folded` together.
 """
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchwright.errors import InputError
 from batchwright.operators.joins import null_safe_join
-from batchwright.storage.folders import child_names, exists, subfolder
+from batchwright.storage.folders import OwnFolders, child_names, exists, stored_bytes, subfolder
 
 MAX_PENDING_CHANGES = 16
+MAX_CHANGED_SHARE = 0.25
 
-_VERSION_NAME = re.compile(r"v(\d{8})-(full|changes)")
+_MAX_LISTED_IDS = 10_000
+_MAX_ID_RANGES = 128
+_MIN_SKIPPED_IDS = 1000
+_VERSION_NAME = re.compile(r"v(\d{8})-(full|changes|folded)")
 _VERSION = "_version"
 _REMOVED = "_removed"
 
@@ -47,12 +52,28 @@ class StoredTable:
 
     A table written with `keys` holds one row per key, nulls being equal. The keys are stored with
     the rows, so a reader need not know them.
+
+    A table that is merged into again and again can be kept in the order of an id column,
+    `ordered_by`, which lets `read_around` skip most of it. With `expire`, this object removes the
+    versions that it wrote itself once they have been superseded for a whole round of folding.
+    Nothing else is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        keys: Sequence[str] = (),
+        ordered_by: str | None = None,
+        expire: bool = False,
+    ):
         self.spark = spark
         self.path = subfolder(folder, name)
         self.keys = list(keys)
+        self.ordered_by = ordered_by
+        self.expire = expire
+        self._written = OwnFolders(spark)
         self._file_schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -61,14 +82,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect the returned frame."""
-        versions = self._current_versions()
-        if not versions:
-            raise InputError(f"no table has been stored at {self.path}")
-        *changes, base = versions
-        rows = self._scan([base])
-        if changes:
-            rows = _apply_changes(rows, self._scan(changes))
-        return rows.drop(_VERSION, _REMOVED)
+        return self._read_where(F.lit(True))
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """All rows that share their `ordered_by` id with a row of `wanted`, and perhaps others.
+
+        The ids are pushed into the scan as ranges, so Parquet skips the pages between them.
+        """
+        ids = wanted.select(self.ordered_by).dropna().distinct().take(_MAX_LISTED_IDS + 1)
+        if len(ids) > _MAX_LISTED_IDS:
+            return self.read()
+        ranges = _covering_ranges(sorted(row[0] for row in ids))
+        return self._read_where(_in_any(F.col(self.ordered_by), ranges))
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make `rows` the whole content."""
@@ -84,7 +109,8 @@ class StoredTable:
     def merge(self, rows: DataFrame, remove: DataFrame | None = None) -> "StoredTable":
         """Add `rows`, which replace stored rows of the same key, and drop the keys in `remove`.
 
-        Only the changes are written, until enough have piled up to fold them into a full version.
+        Only the changes are written. When enough have piled up they are folded together, and the
+        whole table is rewritten only once they amount to `MAX_CHANGED_SHARE` of it.
         """
         versions = self._current_versions()
         if not versions:
@@ -95,23 +121,48 @@ class StoredTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, "changes")
         if self.keys and len(versions) >= MAX_PENDING_CHANGES:
-            self.replace(self.read())
+            self._fold()
         return self
 
+    def _fold(self) -> None:
+        *changes, base = self._current_versions()
+        changed = sum(stored_bytes(self.spark, version) for version in changes)
+        if changed >= MAX_CHANGED_SHARE * stored_bytes(self.spark, base):
+            self.replace(self.read())
+        else:
+            self._write(_newest(self._scan(changes), self.keys).drop(_VERSION), "folded")
+
+    def _read_where(self, on_keys: Column) -> DataFrame:
+        versions = self._current_versions()
+        if not versions:
+            raise InputError(f"no table has been stored at {self.path}")
+        *changes, base = versions
+        rows = self._scan([base]).where(on_keys)
+        if changes:
+            rows = _apply_changes(rows, self._scan(changes).where(on_keys))
+        return rows.drop(_VERSION, _REMOVED)
+
     def _current_versions(self) -> list[str]:
-        """The completed versions from the newest back to the last full one."""
-        current = []
+        """The completed versions that no later one supersedes, newest first."""
+        current, is_folded = [], False
         for version in version_folders(self.spark, self.path):
-            if exists(self.spark, subfolder(version, "_SUCCESS")):
+            is_full = version.endswith("-full")
+            if (is_full or not is_folded) and exists(self.spark, subfolder(version, "_SUCCESS")):
                 current.append(version)
-                if version.endswith("-full"):
+                is_folded = version.endswith("-folded")
+                if is_full:
                     break
         return current
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number, path = next_version(self.spark, self.path, kind)
+        if self.expire and kind != "changes":
+            self._written.remove_all_but(self._current_versions())
+        if self.ordered_by:
+            # The other keys let the sort spread a much-used id over many tasks.
+            rows = rows.orderBy(self.ordered_by, *self.keys)
         versioned = rows.select("*", F.lit(number).alias(_VERSION, metadata={"keys": self.keys}))
-        write_marked(versioned, path)
+        self._written.create(path, lambda: write_marked(versioned, path))
         self._file_schema = versioned.schema
 
     def _scan(self, versions: list[str]) -> DataFrame:
@@ -126,6 +177,25 @@ def _apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     keys = base.schema[_VERSION].metadata["keys"]
     if not keys:
         return base.unionByName(changes)
-    newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
-    current = changes.groupBy(keys).agg(newest).select("newest.*").where(~F.col(_REMOVED))
+    current = _newest(changes, keys).where(~F.col(_REMOVED))
     return null_safe_join(base, changes.select(keys), keys, "left_anti").unionByName(current)
+
+
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("newest")
+    return changes.groupBy(keys).agg(newest).select("newest.*")
+
+
+def _covering_ranges(ids: list[int]) -> list[tuple[int, int]]:
+    """Few ranges that hold all sorted `ids` and leave out the widest gaps between them."""
+    gaps = [at for at in range(1, len(ids)) if ids[at] - ids[at - 1] > _MIN_SKIPPED_IDS]
+    by_gap = sorted(gaps, key=lambda at: ids[at - 1] - ids[at])
+    starts = [0, *sorted(by_gap[: _MAX_ID_RANGES - 1])] if ids else []
+    return [(ids[start], ids[end - 1]) for start, end in zip(starts, [*starts[1:], len(ids)])]
+
+
+def _in_any(value: Column, ranges: list[tuple[int, int]]) -> Column:
+    if len(ranges) < 2:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    middle = len(ranges) // 2
+    return _in_any(value, ranges[:middle]) | _in_any(value, ranges[middle:])

@@ -15,7 +15,13 @@ from batchwright.functions.labels import batch_number, label_rank, next_batch
 from batchwright.functions.nulls import is_true
 from batchwright.operators.campaigns import campaign_members, live_campaigns, match_campaign_country
 from batchwright.operators.joins import broadcast_if_small
-from batchwright.operators.tags import batch_tags, links_of_type, resolve_tags
+from batchwright.operators.tags import (
+    batch_tags,
+    links_of_type,
+    name_of_rank,
+    ranked_tags,
+    resolve_tags,
+)
 from batchwright.settings import DEFAULT_RULE, BatchRule
 from batchwright.sources.tables import Tables
 from batchwright.storage.staging import pin
@@ -28,20 +34,14 @@ def label_links(tables: Tables) -> DataFrame:
     return links.select(F.col("model_id").alias("entity_id"), F.col("tag_name").alias("batch_name"))
 
 
-def greatest_labels(links: DataFrame, orders: Sequence[str]) -> DataFrame:
-    """Reduce `label_links` to each company's greatest label in each of the batch `orders`."""
-    label = F.col("batch_name")
-    greatest = F.array(*[F.max_by(label, label_rank(label, order)) for order in orders])
-    return (
-        links.groupBy("entity_id")
-        .agg(greatest.alias("labels"))
-        .select("entity_id", F.explode("labels").alias("batch_name"))
-    )
-
-
 def entity_labels(tables: Tables, orders: Sequence[str] = ("text",)) -> DataFrame:
-    """The `greatest_labels` of all companies."""
-    return greatest_labels(label_links(tables), orders)
+    """Of the `label_links`, each company's greatest label in each of the batch `orders`."""
+    links = resolve_tags(links_of_type(tables.model_tags, ENTITY), batch_tags(ranked_tags(tables)))
+    ranks = [F.max(f"{order}_rank").alias(order) for order in orders]
+    greatest = links.groupBy(F.col("model_id").alias("entity_id")).agg(*ranks)
+    for order in orders:
+        greatest = name_of_rank(greatest, order, tables, order)
+    return greatest.select("entity_id", F.explode(F.array(*orders)).alias("batch_name"))
 
 
 def batch_candidates(tables: Tables, countries: DataFrame, orders: Sequence[str]) -> DataFrame:

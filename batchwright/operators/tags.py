@@ -9,14 +9,16 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwright import vocabulary
-from batchwright.functions.labels import is_batch_label
+from batchwright.functions.labels import is_batch_label, label_rank
 from batchwright.functions.nulls import is_live
 from batchwright.operators.joins import broadcast_if_small
+from batchwright.settings import BATCH_ORDERS
 from batchwright.sources.tables import Tables
+from batchwright.storage.staging import pin
 
 OBJECT_KEY = ("model_type", "model_id")
 SINGLE_NAME_FIELDS = ("country", "region", "batch", "unq_reason", "investigation_on_hold")
@@ -111,11 +113,33 @@ def pivot_tags(links: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
     return links.where(feeds_any(fields)).groupBy(*keys).agg(*map(greatest_name, fields))
 
 
+def ranked_tags(tables: Tables) -> DataFrame:
+    """The live tags with a name, and their place in each batch order as `<order>_rank`.
+
+    Spark sorts rows to find their greatest string, but finds their greatest integer in a hash
+    table. So links are aggregated by rank, and `name_of_rank` brings the name back.
+    """
+    return tables.derived(_rank_tags)
+
+
+def name_of_rank(frame: DataFrame, column: str, tables: Tables, order: str = "text") -> DataFrame:
+    """Replace the ranks from `ranked_tags` in `column` by their names."""
+    names = ranked_tags(tables).select(f"{order}_rank", "name").toDF("_rank", "_name")
+    named = frame.join(broadcast_if_small(names), F.col(column) == F.col("_rank"), "left")
+    return named.withColumn(column, F.col("_name")).drop("_rank", "_name")
+
+
 def profiles_of(tables: Tables, model_type: str, *fields: str) -> DataFrame:
-    """`pivot_tags` for one object type, keyed by its column in `ID_COLUMNS`."""
-    key = ID_COLUMNS[model_type]
-    links = active_links(tables, model_type).withColumnRenamed("model_id", key)
-    return pivot_tags(links, [key], fields)
+    """The result of `pivot_tags` for one object type, keyed by its column in `ID_COLUMNS`."""
+    links = resolve_tags(links_of_type(tables.model_tags, model_type), ranked_tags(tables))
+    profiles = (
+        links.where(feeds_any(fields))
+        .groupBy(F.col("model_id").alias(ID_COLUMNS[model_type]))
+        .agg(*[F.max(F.when(feeds(field), F.col("text_rank"))).alias(field) for field in fields])
+    )
+    for field in fields:
+        profiles = name_of_rank(profiles, field, tables)
+    return profiles
 
 
 def batch_sets(tables: Tables, model_type: str) -> DataFrame:
@@ -134,3 +158,14 @@ def count_objects() -> list[Column]:
         F.count_if(F.col("model_type") == model_type).alias(name)
         for name, model_type in OBJECT_COUNTS.items()
     ]
+
+
+def _rank_tags(tables: Tables) -> DataFrame:
+    """The catalog does not grow with the CRM, so it is ranked as one group."""
+    name = F.col("name")
+    catalog = Window.partitionBy(name.isNotNull())
+    ranks = {
+        f"{order}_rank": F.row_number().over(catalog.orderBy(label_rank(name, order), "id"))
+        for order in BATCH_ORDERS
+    }
+    return pin(live_rows(tables.tags).where(name.isNotNull()).withColumns(ranks))

@@ -26,6 +26,7 @@ from batchwright.streaming.runtime import (
     first_arrivals,
     for_each_delivery,
     run_streams,
+    stream_table,
 )
 
 
@@ -85,8 +86,8 @@ def stream_contact_export(
 ) -> DataFrame:
     """Tag a company's unbatched contacts when its first case is approved, and never again.
 
-    Records are appended to `contact_records` by country and batch. That table is also the memory
-    of which companies have been served.
+    Records are appended to `contact_records` by country and batch. The table `served_entities`
+    remembers the companies, and a delivery looks up only its own.
     """
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
@@ -96,12 +97,15 @@ def stream_contact_export(
     with_cases = tables.cases.select("entity_id").distinct()
     waiting = stage(contact_records(tables, plan, entities=with_cases))
     log = DeliveryLog(spark, subfolder(output, "contact_records"), waiting.schema, OUTPUT_KEY)
+    served = stream_table(spark, output, "served_entities", ["entity_id"], "entity_id")
 
     def export(approvals: DataFrame, number: int) -> None:
-        approved = stage(approved_entities(tables.replacing(approvals=approvals)))
-        served = lookup_join(log.read(before=number).select("entity_id"), approved, "entity_id")
-        new = approved.join(served.distinct(), "entity_id", "left_anti")
+        new = stage(approved_entities(tables.replacing(approvals=approvals)))
+        if served.exists():
+            earlier = served.read_around(new).where(F.col("delivery") < number)
+            new = stage(new.join(earlier, "entity_id", "left_anti"))
         log.append(lookup_join(waiting, new, "entity_id"), number)
+        served.merge(new.withColumn("delivery", F.lit(number).cast("bigint")))
 
     keys = tables.stream("approvals", pace.files_per_delivery).select("case_id")
     run_streams(output, pace, contact_export=for_each_delivery(keys, export))

@@ -20,6 +20,7 @@ from batchwright.streaming.runtime import (
     for_each_delivery,
     read_or_empty,
     run_streams,
+    stream_table,
 )
 from batchwright.vocabulary import BATCH_CATEGORY, CASE, CONTACT
 
@@ -44,16 +45,18 @@ def stream_import_confirmation(
     """
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
-    marks = StoredTable(spark, output, "import_marks", keys=["id", "created_at"])
-    confirmations = StoredTable(spark, output, "confirmations", keys=["id", "received_at"])
+    marks = stream_table(spark, output, "import_marks", ["id", "created_at"], "id")
+    confirmations = stream_table(spark, output, "confirmations", ["id", "received_at"], "id")
 
     def settle(arrived: DataFrame, _: int) -> None:
         new_marks = arrived.select("id", "created_at").dropna().distinct()
         marks.merge(new_marks)
-        earlier = read_or_empty(confirmations, _CONFIRMATION_SCHEMA).drop("confirmed_at")
-        reopened = _of_same_cases(earlier, new_marks)
-        moments = stage(approval_moments(tables, arrived).unionByName(reopened).distinct())
-        confirmations.merge(_confirm(moments, _of_same_cases(marks.read(), moments)))
+        moments = approval_moments(tables, arrived)
+        if confirmations.exists():
+            reopened = _of_same_cases(confirmations, new_marks).drop("confirmed_at")
+            moments = moments.unionByName(reopened).distinct()
+        moments = stage(moments)
+        confirmations.merge(_confirm(moments, _of_same_cases(marks, moments)))
 
     approvals = tables.stream("approvals", pace.files_per_delivery).select("case_id", "received_at")
     links = import_marks(tables.stream("model_tags", pace.files_per_delivery), tables.tags)
@@ -86,7 +89,7 @@ def stream_import_sessions(
         )
         .drop("slot")
     )
-    table = StoredTable(spark, output, "import_sessions")
+    table = stream_table(spark, output, "import_sessions")
 
     def rebuild(all_slots: DataFrame, _: int) -> None:
         table.replace(
@@ -104,8 +107,8 @@ def stream_import_sessions(
     return read_or_empty(table, _SESSION_SCHEMA)
 
 
-def _of_same_cases(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup_join(rows, others.select("id").distinct(), "id")
+def _of_same_cases(table: StoredTable, others: DataFrame) -> DataFrame:
+    return lookup_join(table.read_around(others), others.select("id").distinct(), "id")
 
 
 def _confirm(moments: DataFrame, marks: DataFrame) -> DataFrame:

@@ -81,6 +81,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def stream_table(
+    spark: SparkSession,
+    output: str,
+    name: str,
+    keys: Sequence[str] = (),
+    ordered_by: str | None = None,
+) -> StoredTable:
+    """A table that every delivery writes to, and whose superseded versions therefore expire."""
+    return StoredTable(spark, output, name, keys, ordered_by, expire=True)
+
+
 def read_or_empty(table: StoredTable, schema: StructType | str) -> DataFrame:
     """A stream's stored table, which is empty if nothing has arrived yet."""
     return table.read() if table.exists() else table.spark.createDataFrame([], schema)

@@ -9,22 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.times import micros, micros_between, utc_date
-from batchwright.operators.batches import greatest_labels, label_links, winning_candidate
+from batchwright.operators.batches import entity_labels, winning_candidate
 from batchwright.operators.campaigns import campaign_members, live_campaigns, match_campaign_country
+from batchwright.operators.joins import broadcast_if_small
 from batchwright.operators.profiles import assemble_profiles, profile_parts
-from batchwright.operators.tags import OBJECT_KEY, active_links, describe_links
+from batchwright.operators.tags import (
+    OBJECT_KEY,
+    active_links,
+    batch_tags,
+    describe_links,
+    links_of_type,
+)
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
 from batchwright.sources.tables import Source, open_tables
 from batchwright.storage.folders import output_folder, subfolder
 from batchwright.storage.staging import stage
-from batchwright.storage.stored_table import StoredTable
 from batchwright.streaming.runtime import (
     CATCH_UP,
     Pace,
     for_each_delivery,
     read_or_empty,
     run_streams,
+    stream_table,
 )
+from batchwright.vocabulary import ENTITY
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -42,12 +50,12 @@ def stream_tag_profile(
     output = output_folder(spark, output)
     links = tables.stream("model_tags", pace.files_per_delivery)
     running_parts = profile_parts(active_links(tables.replacing(model_tags=links)))
-    parts = StoredTable(spark, output, "profile_parts", keys=[*OBJECT_KEY, "decision_id"])
-    profiles = StoredTable(spark, output, "profiles", keys=OBJECT_KEY)
+    parts = stream_table(spark, output, "profile_parts", [*OBJECT_KEY, "decision_id"], "model_id")
+    profiles = stream_table(spark, output, "profiles", keys=OBJECT_KEY)
 
     def upsert(changed: DataFrame, _: int) -> None:
-        touched = parts.merge(changed).read().join(changed, list(OBJECT_KEY), "left_semi")
-        profiles.merge(assemble_profiles(touched))
+        nearby = parts.merge(changed).read_around(changed)
+        profiles.merge(assemble_profiles(nearby.join(changed, list(OBJECT_KEY), "left_semi")))
 
     run_streams(output, pace, tag_profile=for_each_delivery(running_parts, upsert, "update"))
     return read_or_empty(profiles, assemble_profiles(running_parts).schema)
@@ -71,11 +79,12 @@ def stream_latest_batch(
     rule = settings.batch_rule
     campaigns = match_campaign_country(live_campaigns(tables), tables.countries)
     members = stage(campaign_members(tables, campaigns))
-    table = StoredTable(spark, output, "latest_batches", keys=["country"])
+    table = stream_table(spark, output, "latest_batches", keys=["country"])
 
     def update(arrived: DataFrame, _: int) -> None:
         winners = read_or_empty(table, _LATEST_BATCH_SCHEMA)
-        challengers = members.join(greatest_labels(arrived, [rule.order]), "entity_id")
+        greatest = entity_labels(tables.replacing(model_tags=arrived), [rule.order])
+        challengers = members.join(greatest, "entity_id")
         table.replace(
             winners.union(challengers.select(winners.columns))
             .groupBy("country")
@@ -84,7 +93,8 @@ def stream_latest_batch(
         )
 
     links = tables.stream("model_tags", pace.files_per_delivery)
-    labels = label_links(tables.replacing(model_tags=links))
+    label_ids = batch_tags(tables.tags).select(F.col("id").alias("tag_id"))
+    labels = links_of_type(links, ENTITY).join(broadcast_if_small(label_ids), "tag_id")
     run_streams(output, pace, latest_batch=for_each_delivery(labels, update))
     return read_or_empty(table, _LATEST_BATCH_SCHEMA)
 
@@ -113,7 +123,7 @@ def stream_tag_activity(
             F.count_if(is_late).alias("n_late"),
         )
     )
-    table = StoredTable(spark, output, "tag_activity", keys)
+    table = stream_table(spark, output, "tag_activity", keys)
     undated = links.where(created_at.isNull()).writeStream.format("parquet")
     run_streams(
         output,

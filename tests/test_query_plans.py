@@ -5,9 +5,10 @@ import re
 import pytest
 
 from batchwright import Tables
-from batchwright.operators.batches import latest_batches
+from batchwright.operators.batches import entity_labels, latest_batches
 from batchwright.operators.cases import case_records
 from batchwright.operators.contacts import contact_records
+from batchwright.settings import BATCH_ORDERS
 
 
 @pytest.fixture
@@ -39,3 +40,10 @@ def test_links_are_scanned_once_per_object_type_with_filters_pushed(plans):
             assert "EqualTo(model_type," in scan
             assert "IsNull(deleted_at)" in scan
             assert "created_at" not in scan
+
+
+def test_links_are_pivoted_without_sorting_them(spark, crm, folder_of, plans, capsys):
+    entity_labels(Tables(spark, folder_of(crm)), BATCH_ORDERS).explain("formatted")
+    for plan in (plans["cases"], plans["contacts"], capsys.readouterr().out):
+        assert "HashAggregate" in plan
+        assert "SortAggregate" not in plan

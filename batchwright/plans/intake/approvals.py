@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchwright.functions.nulls import is_live
 from batchwright.functions.text import is_case_key
-from batchwright.operators.joins import lookup_join
+from batchwright.operators.joins import flag_matches, lookup_join
 from batchwright.sources.sheets import load_sheets
 from batchwright.sources.tables import Source, open_tables
 from batchwright.storage.folders import output_folder
@@ -65,9 +65,10 @@ def approvals_upsert(
 ) -> DataFrame:
     """Keep one current approval per case key, merging received sheets into those loaded so far.
 
-    The table `current_approvals` starts from `approvals`. A sheet row replaces a stored row only
-    if it is the later version, so files may be merged again and in any order. `action` tells
-    whether a key was `inserted` or `updated` by a sheet, or `kept`.
+    Every run merges `approvals` and the sheet rows into the table `current_approvals`. A row
+    replaces a stored one only if it is the later version, so input may be merged again and in any
+    order. `action` compares with today's `approvals`: a sheet `inserted` or `updated` the key, or
+    it was `kept`.
     """
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
@@ -75,19 +76,26 @@ def approvals_upsert(
     loaded = tables.approvals.withColumns(
         {"source_file": F.lit(None).cast("string"), "row_no": F.lit(None).cast("bigint")}
     )
-    stored = table.read_or_create(lambda: _newest(loaded).withColumn("action", F.lit("kept")))
-
+    _merge_later(table, _newest(loaded))
     sheets = load_sheets(tables.approval_files, output)
-    version = F.struct(*_VERSION_ORDER)
-    was_loaded = F.col("action").isin("kept", "updated")
-    table.merge(
-        _newest(sheets.withColumnRenamed("file_name", "source_file"))
-        .join(stored.select("case_id", version.alias("stored"), "action"), "case_id", "left")
-        .where(F.col("stored").isNull() | (version > F.col("stored")))
-        .withColumn("action", F.when(was_loaded, "updated").otherwise("inserted"))
-        .drop("stored")
+    _merge_later(table, _newest(sheets.withColumnRenamed("file_name", "source_file")))
+
+    action = (
+        F.when(~F.col("is_loaded"), "inserted")
+        .when(F.col("source_file").isNotNull(), "updated")
+        .otherwise("kept")
     )
-    return table.read().select(*_APPROVAL_COLUMNS, "source_file", "action")
+    current = flag_matches(table.read(), tables.approvals, "case_id", "is_loaded")
+    return current.select(*_APPROVAL_COLUMNS, "source_file", action.alias("action"))
+
+
+def _merge_later(table: StoredTable, newest: DataFrame) -> None:
+    if table.exists():
+        version = F.struct(*_VERSION_ORDER)
+        stored = table.read().select("case_id", version.alias("stored"))
+        is_later = F.col("stored").isNull() | (version > F.col("stored"))
+        newest = newest.join(stored, "case_id", "left").where(is_later).drop("stored")
+    table.merge(newest)
 
 
 def _newest(versions: DataFrame) -> DataFrame:

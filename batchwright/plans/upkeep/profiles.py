@@ -2,10 +2,10 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.operators.joins import broadcast_if_small
+from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.profiles import full_profiles
 from batchwright.operators.tags import OBJECT_KEY, PROFILE_FIELDS, describe_links, links_of_type
 from batchwright.sources.tables import Source, Tables, open_tables
@@ -14,7 +14,7 @@ from batchwright.storage.staging import stage
 from batchwright.storage.stored_table import StoredTable
 from batchwright.vocabulary import OBJECT_TYPES
 
-LAST_REFRESH = datetime(2024, 10, 1, tzinfo=UTC)
+FIRST_BUILD = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def tag_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,23 +31,27 @@ def tag_profile_refresh(
     source: Source,
     *,
     output: str | None = None,
-    cutoff: datetime = LAST_REFRESH,
+    cutoff: datetime = FIRST_BUILD,
 ) -> DataFrame:
-    """Bring the table `profiles`, last built at `cutoff`, up to date and return what changed.
+    """Bring the table `profiles` up to date and return what changed.
 
-    A missing table is first built as of the cutoff. Only objects with a link or tag that has
-    arrived or been deleted since then are compared, and only real differences are merged.
+    A missing table is first built as of `cutoff`. After that, the table `profiles_cutoff` beside it
+    records how far the links had arrived at the last refresh. Only objects with a link or tag that
+    has arrived or been deleted since then are rebuilt, and only real differences are merged.
     """
     tables = open_tables(spark, source)
-    keys = list(OBJECT_KEY)
-    table = StoredTable(spark, output_folder(spark, output), "profiles", keys)
-    stored = table.read_or_create(lambda: _profiles(_as_of(tables, cutoff)))
-
-    # When few objects were touched, Spark moves the semi-join below the aggregate of the links.
-    touched = broadcast_if_small(stage(_touched_objects(tables, cutoff)))
+    output, keys = output_folder(spark, output), list(OBJECT_KEY)
+    table = StoredTable(spark, output, "profiles", keys)
+    progress = StoredTable(spark, output, "profiles_cutoff")
+    if not (progress.exists() and table.exists()):
+        progress.replace(spark.range(1).select(F.lit(cutoff).alias("cutoff")))
+    since = F.timestamp_micros(F.lit(progress.read().select(F.unix_micros("cutoff")).first()[0]))
+    stored = table.read_or_create(lambda: _profiles(_as_of(tables, since)))
+
+    touched = broadcast_if_small(stage(_touched_objects(tables, since)))
     profile = F.struct(*PROFILE_FIELDS)
     old = stored.join(touched, keys, "left_semi").select(*keys, profile.alias("old"))
-    current = _profiles(tables).join(touched, keys, "left_semi")
+    current = _profiles(tables.replacing(model_tags=lookup_join(tables.model_tags, touched, keys)))
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
@@ -60,6 +64,7 @@ def tag_profile_refresh(
     )
     is_delete = F.col("change_type") == "delete"
     table.merge(changes.where(~is_delete).drop("change_type"), remove=changes.where(is_delete))
+    progress.replace(tables.model_tags.agg(F.greatest(F.max("synced_at"), since).alias("cutoff")))
     return changes
 
 
@@ -67,7 +72,7 @@ def _profiles(tables: Tables) -> DataFrame:
     return full_profiles(links_of_type(tables.model_tags, *OBJECT_TYPES), tables.tags)
 
 
-def _as_of(tables: Tables, cutoff: datetime) -> Tables:
+def _as_of(tables: Tables, cutoff: Column) -> Tables:
     """The links and tags as they were known at `cutoff`."""
     deleted_by_then = F.when(F.col("deleted_at") < cutoff, F.col("deleted_at"))
     known_links = tables.model_tags.where(F.col("synced_at") < cutoff)
@@ -77,7 +82,7 @@ def _as_of(tables: Tables, cutoff: datetime) -> Tables:
     )
 
 
-def _touched_objects(tables: Tables, cutoff: datetime) -> DataFrame:
+def _touched_objects(tables: Tables, cutoff: Column) -> DataFrame:
     links = describe_links(links_of_type(tables.model_tags, *OBJECT_TYPES), tables.tags)
     last_change = F.greatest("synced_at", "deleted_at", "tag_deleted_at")
     return links.where(last_change >= cutoff).select(*OBJECT_KEY).distinct()

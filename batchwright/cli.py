@@ -8,11 +8,12 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwright.errors import BatchwrightError, InputError
 from batchwright.jobs import Job, all_jobs, purpose
 from batchwright.plans.intake.crm import crm_database_extract
-from batchwright.plans.launch.contacts import contact_export_for_cases, single_request
+from batchwright.plans.launch.contacts import single_request
 from batchwright.session import build_session
 from batchwright.settings import (
     BATCH_ORDERS,
@@ -40,6 +41,7 @@ READ_HOLDS = {
     "case_workbooks_from_sheets",
     "held_countries",
     "launch_run",
+    "launch_workbooks",
     "next_batch",
 }
 READ_SHEETS = {
@@ -49,9 +51,11 @@ READ_SHEETS = {
     "approvals_ingest",
     "approvals_upsert",
     "case_workbooks_from_sheets",
+    "contact_export_from_key_sheets",
     "contact_workbooks_from_sheets",
     "stream_approval_files",
 }
+READ_REQUESTS = {"contact_export_for_cases", "contact_request_files"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -103,7 +107,7 @@ def _add_table_options(command: argparse.ArgumentParser, job: Job) -> None:
         inputs.add_argument(
             "--holds", nargs="*", type=int, help="country numbers to use as the holds table"
         )
-    if job is contact_export_for_cases:
+    if job.__name__ in READ_REQUESTS:
         request = command.add_argument_group("one request instead of the export_requests table")
         request.add_argument("--country")
         request.add_argument("--batch", type=int)
@@ -173,21 +177,21 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
         frames["countries"] = reader.csv(args.countries, SCHEMAS["countries"])
     if args.holds is not None:
         frames["holds"] = spark.createDataFrame([(no,) for no in args.holds], SCHEMAS["holds"])
-    if args.job is contact_export_for_cases:
+    if args.job.__name__ in READ_REQUESTS:
         request = (args.country, args.batch, args.cases)
         if None not in request:
             frames["export_requests"] = single_request(spark, *request)
         elif request != (None, None, None):
             raise InputError("--country, --batch and --cases must be given together")
-    return Tables(spark, args.data, verify_on_use=True, **frames)
+    return Tables(spark, args.data, **frames)
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
-    """Save or preview the result. An export shows its manifest rather than its records."""
+    """Save or preview the result. An export shows its manifest, latest run first."""
     if args.result:
         result.write.parquet(args.result)
     manifest = manifest_table(result.sparkSession, args.output) if "output" in args else None
     if manifest is not None and manifest.exists():
-        manifest.read().orderBy("run", "kind", "country").show(1000, truncate=False)
+        manifest.read().orderBy(F.desc("run"), "kind", "country").show(1000, truncate=False)
     elif not args.result:
         result.show(truncate=60)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from batchwright.functions.labels import outreach_tags
 from batchwright.operators.batches import apply_batch_plan
 from batchwright.operators.cases import approved_cases
-from batchwright.operators.joins import lookup_join
+from batchwright.operators.joins import lookup_join, salted_join
 from batchwright.operators.tags import active_links, feeds, live_rows, profiles_of
 from batchwright.sources.tables import Tables
 from batchwright.vocabulary import CONTACT, ENTITY
@@ -63,8 +63,22 @@ def approved_entities(tables: Tables) -> DataFrame:
 
 def tag_contacts(contacts: DataFrame, parents: DataFrame) -> DataFrame:
     """Join contacts to `parents` with `country`, `region` and `batch`, and add `contact_tags`."""
-    tags = outreach_tags(F.col("country"), F.col("region"), F.col("batch"))
-    return lookup_join(contacts, parents, "entity_id").withColumn("contact_tags", tags)
+    return _with_tags(lookup_join(contacts, parents, "entity_id"))
+
+
+def requested_contacts(tables: Tables) -> DataFrame:
+    """`request_id` and the import record of each unbatched contact that a request covers."""
+    wanted = tables.export_requests.dropna(subset=["country", "batch"]).select(
+        "request_id", "country", "batch", F.explode(F.array_distinct("case_ids")).alias("case_id")
+    )
+    owners = tables.cases.select("case_id", "entity_id").dropna().distinct()
+    companies = lookup_join(wanted, owners, "case_id").drop("case_id").distinct()
+    profiles = profiles_of(tables, ENTITY, "country", "region")
+    parents = lookup_join(companies, profiles, ["entity_id", "country"])
+    pairs = salted_join(
+        unbatched_contacts(tables), parents, "entity_id", "contact_id", live_contacts(tables)
+    )
+    return _with_tags(pairs).select("request_id", *CONTACT_RECORD_COLUMNS)
 
 
 def contact_records(
@@ -87,6 +101,11 @@ def contact_records(
     return tag_contacts(contacts, parents).select(*CONTACT_RECORD_COLUMNS)
 
 
+def _with_tags(contacts: DataFrame) -> DataFrame:
+    tags = outreach_tags(F.col("country"), F.col("region"), F.col("batch"))
+    return contacts.withColumn("contact_tags", tags)
+
+
 def _batched_contact_ids(tables: Tables) -> DataFrame:
     links = active_links(tables, CONTACT).where(feeds("batch"))
     return links.select(F.col("model_id").alias("contact_id")).distinct()

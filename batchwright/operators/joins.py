@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _KEY_HASH = "_key_hash"
+_ROWS_PER_SALT = 16
+_MAX_SALTS = 8192
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -36,6 +38,27 @@ def lookup_join(
     )
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, key: str, row_id: str, all_rows: DataFrame
+) -> DataFrame:
+    """Join two frames that may both have many rows of one `key`.
+
+    Adaptive execution splits by input size, which says little about such a join's output. So a
+    large key's `rows` are dealt out by their `row_id`, and only its `others` are copied to every
+    share. Keys are sized on `all_rows`, a superset of `rows` that is cheaper to read.
+    """
+    n_salts = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int")
+    large = all_rows.groupBy(key).agg(n_salts.alias("_n_salts")).where("_n_salts > 1")
+    shares = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return lookup_join(frame, large, key, "left").withColumn("_salt", salt).drop("_n_salts")
+
+    dealt = salted(rows, F.pmod(F.hash(row_id), shares))
+    copied = salted(others, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether the row's `key` occurs in `others`."""
     present = others.select(key).dropna().distinct().withColumn(flag, F.lit(True))

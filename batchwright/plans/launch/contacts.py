@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.operators.batches import current_batches
-from batchwright.operators.contacts import (
-    CONTACT_RECORD_COLUMNS,
-    contact_records,
-    tag_contacts,
-    unbatched_contacts,
-)
-from batchwright.operators.joins import lookup_join
-from batchwright.operators.tags import profiles_of
+from batchwright.operators.contacts import contact_records, requested_contacts
+from batchwright.operators.joins import broadcast_if_small
+from batchwright.operators.ordered import number_rows, with_row_ids
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
-from batchwright.sinks.csv_outputs import deliver
-from batchwright.sinks.layouts import CONTACT_LAYOUT
-from batchwright.sinks.workbooks import deliver_workbooks, read_workbooks
+from batchwright.sinks.csv_outputs import deliver, read_outputs
+from batchwright.sinks.layouts import CONTACT_LAYOUT, OUTPUT_KEY
+from batchwright.sinks.workbooks import (
+    deliver_workbooks,
+    place_in_workbooks,
+    read_workbooks,
+    write_workbooks,
+)
 from batchwright.sources.schemas import SCHEMAS
-from batchwright.sources.sheets import load_approvals
+from batchwright.sources.sheets import load_approvals, load_sheets
 from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.storage.folders import output_folder
-from batchwright.vocabulary import ENTITY
+from batchwright.storage.staging import pin
+from batchwright.storage.stored_table import StoredTable
 
 
 def export_contacts(
@@ -75,16 +76,41 @@ def contact_export_for_cases(spark: SparkSession, source: Source) -> DataFrame:
     A request names its own country and batch, and needs no approval and no planned country. It
     covers the companies of its cases, live or deleted, that have exactly that country.
     """
+    return requested_contacts(open_tables(spark, source))
+
+
+def contact_request_files(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    settings: ExportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Deliver each of the `export_requests` as an ordered contact workbook of its own.
+
+    A workbook is named after the request's id, so answering a request again replaces it. One that
+    covers nobody has only the header. Requests without a country, a batch or a list of cases get no
+    file and are listed in the table `incomplete_requests`. Returns what the workbooks hold.
+    """
     tables = open_tables(spark, source)
-    wanted = tables.export_requests.dropna(subset=["country", "batch"]).select(
-        "request_id", "country", "batch", F.explode(F.array_distinct("case_ids")).alias("case_id")
+    output = output_folder(spark, output)
+    requests, records = tables.export_requests, with_row_ids(requested_contacts(tables))
+    is_complete = F.isnotnull("country") & F.isnotnull("batch") & F.isnotnull("case_ids")
+    name = F.format_string("%s - Request %d - Contacts", F.lit(settings.file_prefix), "request_id")
+    outputs = pin(
+        requests.where(is_complete)
+        .select("request_id", *OUTPUT_KEY, name.alias("output_name"))
+        .join(records.groupBy("request_id").agg(F.count("*").alias("n_rows")), "request_id", "left")
+        .fillna({"n_rows": 0})
+    )
+    placed = place_in_workbooks(number_rows(records, ["request_id"], CONTACT_LAYOUT.order), name)
+    files = write_workbooks(placed, outputs, CONTACT_LAYOUT, output)
+    StoredTable(spark, output, "incomplete_requests").replace(requests.where(~is_complete))
+
+    request_id = F.regexp_extract("file_name", r"(?s).* - Request (-?[0-9]+) - ", 1).cast("bigint")
+    return read_workbooks(files, CONTACT_LAYOUT, output).select(
+        request_id.alias("request_id"), "row_no", "file_name", *CONTACT_LAYOUT.columns
     )
-    owners = tables.cases.select("case_id", "entity_id").dropna().distinct()
-    companies = lookup_join(wanted, owners, "case_id").drop("case_id").distinct()
-    profiles = profiles_of(tables, ENTITY, "country", "region")
-    parents = lookup_join(companies, profiles, ["entity_id", "country"])
-    records = tag_contacts(unbatched_contacts(tables), parents)
-    return records.select("request_id", *CONTACT_RECORD_COLUMNS)
 
 
 def single_request(
@@ -113,3 +139,25 @@ def contact_workbooks_from_sheets(
     records = contact_records(tables, plan)
     files = deliver_workbooks(records, plan, CONTACT_LAYOUT, output, settings)
     return read_workbooks(files, CONTACT_LAYOUT, output)
+
+
+def contact_export_from_key_sheets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    settings: ExportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run the contact export from plain lists: sheets whose first column holds case keys.
+
+    The first row is skipped whatever it says. Files of other types, and those that cannot be
+    decoded, go to the folder's quarantine table. Returns what the written outputs hold.
+    """
+    tables = open_tables(spark, source)
+    output = output_folder(spark, output)
+    tables.verify(["cases", "contacts"])
+    plan = current_batches(tables, settings.batch_rule)
+    keys = load_sheets(tables.approval_files, output, keys_only=True).select("case_id")
+    export_contacts(tables.replacing(approvals=keys), plan, output, settings)
+    written = broadcast_if_small(plan.select(*OUTPUT_KEY))
+    return read_outputs(spark, CONTACT_LAYOUT, output).join(written, list(OUTPUT_KEY), "left_semi")

@@ -1,8 +1,12 @@
 """Both exports in one job."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.errors import InputError, reject_any
 from batchwright.functions.labels import batch_label
 from batchwright.operators.batches import apply_batch_plan, current_batches, next_batches
 from batchwright.operators.cases import case_records, exported_cases
@@ -13,14 +17,23 @@ from batchwright.plans.launch.cases import export_cases
 from batchwright.plans.launch.contacts import export_contacts
 from batchwright.settings import DEFAULT_SETTINGS, ExportSettings
 from batchwright.sinks.csv_outputs import write_outputs
-from batchwright.sinks.layouts import CASE_LAYOUT, CONTACT_LAYOUT, OUTPUT_KEY, Layout
+from batchwright.sinks.layouts import (
+    ALL_CONTACTS_LAYOUT,
+    CASE_LAYOUT,
+    CONTACT_LAYOUT,
+    OUTPUT_KEY,
+    Layout,
+)
 from batchwright.sinks.manifest import manifest_table
+from batchwright.sinks.workbooks import deliver_workbooks, read_workbooks
 from batchwright.sources.schemas import CRM_SCHEMAS
 from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.storage.folders import output_folder, subfolder
 from batchwright.storage.stored_table import StoredTable
 from batchwright.vocabulary import BATCH_CATEGORY, COUNTRY_CATEGORY, ENTITY, REGION_CATEGORY
 
+_LAUNCH_TABLES = (*CRM_SCHEMAS, "approvals", "countries", "holds")
+
 
 def launch_run(
     spark: SparkSession,
@@ -34,14 +47,20 @@ def launch_run(
     One folder holds one launch. Its batch plan and each finished kind of output are recorded
     there, so running again finishes what is missing under the same numbers, even if the CRM has
     moved on meanwhile. The manifest appears only once every output is complete, and is returned.
+
+    Raises:
+        InputError: the launch in the folder was started with other settings.
     """
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
     progress = subfolder(output, "progress")
-    tables.verify([*CRM_SCHEMAS, "approvals", "countries", "holds"])
+    tables.verify(_LAUNCH_TABLES)
+    chosen = {"settings": F.lit(json.dumps(asdict(settings), default=str, sort_keys=True))}
     plan = StoredTable(spark, progress, "plan").read_or_create(
-        lambda: next_batches(tables, tables.holds, settings.batch_rule)
+        lambda: next_batches(tables, tables.holds, settings.batch_rule).withColumns(chosen)
     )
+    others = plan.select("settings").where(F.col("settings") != chosen["settings"]).limit(1)
+    reject_any(others, InputError, "the launch in this folder was started with other settings")
 
     def write_once(records: DataFrame, layout: Layout) -> DataFrame:
         return StoredTable(spark, progress, layout.folder).read_or_create(
@@ -60,6 +79,46 @@ def launch_run(
     )
 
 
+def launch_workbooks(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    settings: ExportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Deliver a whole launch as workbooks: cases, unbatched contacts and all contacts per country.
+
+    All three kinds use the batch plan with its holds. Returns the rows as read back, each with
+    the company's or contact's id as `record_id`, its `tags` and, for cases, the `case_id`.
+    """
+    tables = open_tables(spark, source)
+    output = output_folder(spark, output)
+    tables.verify(_LAUNCH_TABLES)
+    plan = next_batches(tables, tables.holds, settings.batch_rule)
+
+    def deliver(records: DataFrame, layout: Layout, subject: str) -> DataFrame:
+        files = deliver_workbooks(records, plan, layout, output, settings)
+        outputs = broadcast_if_small(files.select("file_name", *OUTPUT_KEY))
+        case_id = F.col("case_id") if layout is CASE_LAYOUT else F.lit(None).cast("string")
+        return read_workbooks(files, layout, output).join(outputs, "file_name").select(
+            "country",
+            F.lit(layout.kind).alias("kind"),
+            "row_no",
+            "batch",
+            "file_name",
+            F.col(f"{subject}_id").alias("record_id"),
+            case_id.alias("case_id"),
+            F.col(f"{subject}_tags").alias("tags"),
+        )
+
+    everybody = contact_records(tables, plan, include_batched=True)
+    return (
+        deliver(case_records(tables, plan), CASE_LAYOUT, "entity")
+        .union(deliver(contact_records(tables, plan), CONTACT_LAYOUT, "contact"))
+        .union(deliver(everybody, ALL_CONTACTS_LAYOUT, "contact"))
+    )
+
+
 def launch_cycle_contacts(
     spark: SparkSession,
     source: Source,

@@ -1,7 +1,7 @@
 """The two kinds of import file: their columns, headers and row order."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +85,7 @@ CONTACT_LAYOUT = Layout(
     order=("entity_id", "contact_id"),
     fill=lambda records, _: records,
 )
+ALL_CONTACTS_LAYOUT = replace(CONTACT_LAYOUT, kind="All Contacts", folder="all_contacts")
 
 # The columns that route a record to its output.
 OUTPUT_KEY = ("country", "batch")

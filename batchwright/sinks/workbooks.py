@@ -37,6 +37,8 @@ _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _COLUMN_LETTERS = [first + last for first in ("", *ascii_uppercase) for last in ascii_uppercase]
 _FILE_NAME = "file_name string"
 _ROWS_PER_BATCH = 10_000
+_ROWS_PER_TASK = 5_000
+_ROWS_PER_OPENING = 100
 
 
 def list_workbooks(outputs: DataFrame, rows_per_file: int = MAX_DATA_ROWS) -> DataFrame:
@@ -55,15 +57,18 @@ def list_workbooks(outputs: DataFrame, rows_per_file: int = MAX_DATA_ROWS) -> Da
 def assign_workbooks(
     records: DataFrame, layout: Layout, prefix: str, rows_per_file: int = MAX_DATA_ROWS
 ) -> DataFrame:
-    """Add the `file_name` of each record's workbook and its `line` there; the header is line 1."""
+    """`place_in_workbooks`, for the outputs per country and batch."""
+    name = output_name(prefix, F.col("country"), F.col("batch"), layout.kind)
+    return place_in_workbooks(number_rows(records, OUTPUT_KEY, layout.order), name, rows_per_file)
+
+
+def place_in_workbooks(
+    numbered: DataFrame, name: Column, rows_per_file: int = MAX_DATA_ROWS
+) -> DataFrame:
+    """Give records with a `row_no` in the output `name` their `file_name` and `line`, from 2."""
     part = _part_of(F.col("row_no"), rows_per_file)
-    output = output_name(prefix, F.col("country"), F.col("batch"), layout.kind)
-    return number_rows(records, OUTPUT_KEY, layout.order).withColumns(
-        {
-            "file_name": export_file_name(output, part),
-            "line": F.col("row_no") - (part - 1) * rows_per_file + 1,
-        }
-    )
+    line = F.col("row_no") - (part - 1) * rows_per_file + 1
+    return numbered.withColumns({"file_name": export_file_name(name, part), "line": line})
 
 
 def deliver_workbooks(
@@ -74,29 +79,41 @@ def deliver_workbooks(
     settings: ExportSettings,
     rows_per_file: int = MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Write the workbooks of every row of `plan`, update the manifest and list the files.
-
-    A workbook takes its name, and replaces an earlier one of that name, only once it is complete.
-    A country without records gets a workbook with only the header. So does a later part that an
-    earlier, larger run of the same output left, whose rows would otherwise be imported twice.
-    """
+    """`write_workbooks` for every row of `plan`, and enter them in the manifest."""
     if not 1 <= rows_per_file <= MAX_DATA_ROWS:
         raise InputError(f"a workbook holds from 1 to {MAX_DATA_ROWS} rows, not {rows_per_file}")
     records = with_row_ids(records)
     outputs = pin(count_outputs(records, plan, layout, settings.file_prefix))
+    placed = assign_workbooks(records, layout, settings.file_prefix, rows_per_file)
+    files = write_workbooks(layout.fill(placed, settings), outputs, layout, output, rows_per_file)
+    record_outputs(outputs, output)
+    return files
+
+
+def write_workbooks(
+    placed: DataFrame,
+    outputs: DataFrame,
+    layout: Layout,
+    output: str,
+    rows_per_file: int = MAX_DATA_ROWS,
+) -> DataFrame:
+    """Write the `placed` records into the workbooks of `outputs`, and list those files.
+
+    A workbook takes its name, and replaces an earlier one of that name, only once it is complete.
+    An output without records gets a workbook with only the header. So does a later part that an
+    earlier, larger run of the same output left, whose rows would otherwise be imported twice.
+    """
     files = pin(list_workbooks(outputs, rows_per_file))
     nested = files.where(F.col("file_name").rlike(r"[/\\]")).select("file_name")
     reject_any(nested, InputError, "workbook names must not contain a path separator")
 
-    placed = assign_workbooks(records, layout, settings.file_prefix, rows_per_file)
     cells = [_cell(F.col(column.name), column.dataType == TEXT) for column in layout.schema]
     header = [_inline_text(F.lit(text)) for text in layout.headers]
     names = files.select("file_name").union(_earlier_parts(outputs, output)).distinct()
     header_lines = _row_elements(names.withColumn("line", F.lit(1)), header)
-    lines = header_lines.union(_row_elements(layout.fill(placed, settings), cells))
+    lines = header_lines.union(_row_elements(placed, cells))
 
     _write_files(lines.repartition(_task_count(files), "file_name"), output)
-    record_outputs(outputs, output)
     return files
 
 
@@ -128,8 +145,9 @@ def _part_of(row_no: Column, rows_per_file: int) -> Column:
 
 
 def _task_count(files: DataFrame) -> int:
-    """More tasks than workbooks, so that few of them hash to the same task."""
-    return 2 * files.count() + 1
+    """More tasks than large workbooks, so that few hash to the same task. Small ones share."""
+    load = F.least((F.col("n_rows") + _ROWS_PER_OPENING) / _ROWS_PER_TASK, F.lit(2.0))
+    return int(files.agg(F.sum(load)).first()[0] or 0) + 1
 
 
 def _row_elements(rows: DataFrame, cells: list[Column]) -> DataFrame:

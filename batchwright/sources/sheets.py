@@ -8,7 +8,9 @@ is not accepted gives no rows and never stops a job.
 import csv
 import io
 import itertools
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,10 @@ _DECODED = columns(
 _DECODED_ARROW = to_arrow_schema(_DECODED)
 _FOLDER_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_BATCH = 10_000
+# Only LF and CRLF end a record. Any other CR passes the CSV reader as a character that decoded
+# UTF-8 never holds.
+_LONE_CR = re.compile(r"\r(?!\n)")
+_CR_STAND_IN = "\ud800"
 
 
 def sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +62,15 @@ def sheet_format(file_name: Column) -> Column:
     return F.lower(F.regexp_extract(file_name, r"(?i)\.(xlsx|csv)\z", 1))
 
 
-def decode_sheets(files: DataFrame) -> DataFrame:
+def decode_sheets(files: DataFrame, keys_only: bool = False) -> DataFrame:
     """Decode every file once; `file_verdicts` and `sheet_rows` take the result apart.
 
-    All columns of `files` except `content` are carried along.
+    All columns of `files` except `content` are carried along. With `keys_only` a sheet needs no
+    particular headers: its first column is taken as `case_id` and all others are ignored.
     """
     schema = StructType([*files.drop("content").schema, *_DECODED])
     labelled = files.withColumn("format", sheet_format(F.col("file_name")))
-    return labelled.mapInArrow(_decode_partition, schema)
+    return labelled.mapInArrow(partial(_decode_partition, keys_only), schema)
 
 
 def file_verdicts(decoded: DataFrame) -> DataFrame:
@@ -94,9 +101,9 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def load_sheets(files: DataFrame, output: str) -> DataFrame:
+def load_sheets(files: DataFrame, output: str, keys_only: bool = False) -> DataFrame:
     """The `sheet_rows` of `files`; the `refused_files` are stored as `<output>/quarantine`."""
-    decoded = stage(decode_sheets(files))
+    decoded = stage(decode_sheets(files, keys_only))
     StoredTable(files.sparkSession, output, "quarantine").replace(refused_files(decoded))
     return sheet_rows(decoded)
 
@@ -114,14 +121,16 @@ def _as_approval_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_partition(
+    keys_only: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Emit batches of about `_ROWS_PER_BATCH` rows, however small or large the files are."""
     for files in batches:
         carried = pa.table(files).drop_columns(["content", "format"])
         sources: list[int] = []
         pieces: list[pa.RecordBatch] = []
         for index, (file_format, content) in enumerate(zip(files["format"], files["content"])):
-            for piece in _decode_file(file_format.as_py(), content.as_py()):
+            for piece in _decode_file(file_format.as_py(), content.as_py(), keys_only):
                 sources += [index] * piece.num_rows
                 pieces.append(piece)
             if len(sources) >= _ROWS_PER_BATCH or index == files.num_rows - 1:
@@ -131,7 +140,7 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 sources, pieces = [], []
 
 
-def _decode_file(file_format: str, content: bytes) -> list[pa.RecordBatch]:
+def _decode_file(file_format: str, content: bytes, keys_only: bool) -> list[pa.RecordBatch]:
     """A file's verdict, followed by its rows if it is accepted, which is known only at its end."""
 
     def verdict(status: str, reason: str | None = None, n_rows: int = 0) -> pa.RecordBatch:
@@ -143,14 +152,14 @@ def _decode_file(file_format: str, content: bytes) -> list[pa.RecordBatch]:
     try:
         grid = _read_csv(content) if file_format == "csv" else read_workbook(io.BytesIO(content))
         header = next(grid, [])
-        rows = _filled_rows(header, grid)
+        rows = _filled_rows([SHEET_HEADERS["case_id"]] if keys_only else header, grid)
         pieces = []
         while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             pieces.append(pa.RecordBatch.from_pylist(chunk, _DECODED_ARROW))
     except (*DECODING_ERRORS, csv.Error) as error:
         return [verdict("unreadable", f"{type(error).__name__}: {error}")]
     missing = [text for text in SHEET_HEADERS.values() if text not in header]
-    if missing:
+    if missing and not keys_only:
         return [verdict("bad_header", f"the first row lacks {', '.join(missing)}")]
     return [verdict("ok" if pieces else "empty", n_rows=sum(map(len, pieces))), *pieces]
 
@@ -167,4 +176,6 @@ def _filled_rows(header: list[str], grid: Iterator[list[str]]) -> Iterator[dict]
 
 def _read_csv(content: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    return csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    records = csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines)
+    return ([cell.replace(_CR_STAND_IN, "\r") for cell in record] for record in records)

@@ -13,6 +13,7 @@ from batchwright.llm.corpus import map_texts
 
 _PROFILE = "n_shingles long, halves array<long>, sketch array<long>"
 _SHINGLES_PER_STEP = 2048
+_MIN_SKETCH_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,7 @@ class MinHash:
 
 
 def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One to two bits per shingle, and a power of two in all."""
-    n_bits = max(64, 1 << len(shingles).bit_length())
+    """Two to four bits per shingle, and a power of two in all."""
+    n_bits = max(_MIN_SKETCH_BITS, 2 << len(shingles).bit_length())
     flips = np.bincount((shingles % n_bits).view(np.int64), minlength=n_bits)
     return np.packbits((flips & 1).astype(bool)).view(np.int64)

@@ -3,8 +3,9 @@
 The pairs of a bucket are never listed. Identical texts are one node. Each member of a bucket is
 first checked against the bucket's pivot, which settles a mass of near copies in linear work. Only
 members that this leaves outside the bucket's largest component are then held against the others,
-block by block, and a pair becomes a row only if their sketches cannot rule a link out. The
-components are exactly those that checking every pair of every bucket would give.
+block by block. A pair becomes a row only in the first table that it shares, and only if the two
+sketches cannot rule a link out. The components are exactly those that checking every pair of
+every bucket would give.
 """
 
 from pyspark.sql import DataFrame
@@ -71,15 +72,14 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_size:
     """`node` and `component` of the nodes that share a bucket with another."""
     members = settle(_bucket_members(nodes, minhash.n_halves))
     summary = F.struct("node", "n_shingles", "sketch").alias("summary")
-    involved = settle(
-        nodes.join(members.select("node").distinct(), "node").select("node", "digest", summary)
-    )
+    in_buckets = nodes.join(members.select("node").distinct(), "node")
+    involved = settle(in_buckets.select("node", "digest", "halves", summary))
     texts = settle(_texts_of(docs, involved))
 
     around_pivots = _linked(_pivot_pairs(members, involved, minhash), texts, minhash)
     labelled = settle(
         involved.join(connected_components(_as_memberships(around_pivots)), "node", "left").select(
-            "node", "summary", F.coalesce("component", "node").alias("component")
+            "node", "halves", "summary", F.coalesce("component", "node").alias("component")
         )
     )
 
@@ -96,33 +96,38 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_size:
 
 
 def _bucket_members(nodes: DataFrame, n_halves: int) -> DataFrame:
-    """`bucket`, `node` and the bucket's `pivot`, for buckets with at least two nodes.
+    """`bucket`, `node` and the bucket's `pivot` and first `table`, for buckets of two or more.
 
     A key can only be shared if both its halves are, so just the shared halves are paired up. A
     bucket is named after its members, which makes one of all the tables' buckets that agree.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("index", "half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    is_left = F.col("index") < n_halves
+    is_left, half = F.col("index") < n_halves, F.struct("index", "half")
     keys = (
         lookup_join(halves, shared, "half")
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
-            F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
+            F.collect_list(F.when(is_left, half)).alias("lefts"),
+            F.collect_list(F.when(~is_left, half)).alias("rights"),
         )
         .transform(settle)
         .select("node", "rights", F.explode("lefts").alias("left"))
         .select("node", "left", F.explode("rights").alias("right"))
-        .select("node", F.xxhash64("left", "right").alias("key"))
+        .select(
+            "node",
+            F.xxhash64("left.half", "right.half").alias("key"),
+            (F.col("left.index") * n_halves + F.col("right.index") - n_halves).alias("table"),
+        )
     )
     buckets = keys.groupBy("key").agg(
         F.count("*").alias("size"),
         F.min("node").alias("pivot"),
+        F.min("table").alias("table"),
         F.bit_xor(F.xxhash64("node")).alias("bucket"),
     )
-    members = lookup_join(keys, buckets.where("size > 1"), "key")
-    return members.select("bucket", "node", "pivot").distinct()
+    members = lookup_join(keys.drop("table"), buckets.where("size > 1"), "key")
+    return members.select("bucket", "node", "pivot", "table").distinct()
 
 
 def _texts_of(docs: DataFrame, involved: DataFrame) -> DataFrame:
@@ -146,9 +151,9 @@ def _stray_pairs(
     members: DataFrame, labelled: DataFrame, minhash: MinHash, block_size: int
 ) -> DataFrame:
     """The pairs that share a bucket, lie in different components and may yet be linked."""
-    placed = members.join(labelled, "node")
     mixed = settle(
-        placed.groupBy("bucket", "component")
+        members.join(labelled, "node")
+        .groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
@@ -158,10 +163,19 @@ def _stray_pairs(
         )
         .where("n_components > 1")
     )
-    is_stray = F.col("component") != F.col("largest")
-    member = F.col("summary").withField("component", F.col("component"))
-    open_members = lookup_join(placed, broadcast_if_small(mixed), "bucket").select(
-        "bucket", "n_blocks", member.withField("is_stray", is_stray).alias("member")
+    n_halves = minhash.n_halves
+    left, right = F.floor(F.col("table") / n_halves), F.col("table") % n_halves
+    earlier = F.concat(F.slice("halves", 1, left), F.slice("halves", n_halves + 1, right))
+    member = F.struct(
+        "summary.*",
+        "component",
+        (F.col("component") != F.col("largest")).alias("is_stray"),
+        earlier.alias("earlier_halves"),
+    )
+    open_members = (
+        lookup_join(members, broadcast_if_small(mixed), "bucket")
+        .join(labelled, "node")
+        .select("bucket", "n_blocks", member.alias("member"))
     )
     block = F.pmod(F.xxhash64("member.node"), F.col("n_blocks")).alias("block")
     blocks = open_members.groupBy("bucket", block).agg(F.collect_list("member").alias("others"))
@@ -173,6 +187,7 @@ def _stray_pairs(
         "others",
         lambda other: (other["component"] != stray["component"])
         & (~other["is_stray"] | (other["node"] < stray["node"]))
+        & ~F.arrays_overlap(other["earlier_halves"], stray["earlier_halves"])
         & minhash.may_link(stray, other),
     )
     return (
@@ -184,7 +199,6 @@ def _stray_pairs(
             F.col("partner.node").alias("other"),
             F.col("partner.component").alias("other_component"),
         )
-        .distinct()
     )
 
 

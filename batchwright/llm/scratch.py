@@ -23,7 +23,8 @@ def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        # Most columns are hashes or texts, on which dictionaries are wasted work.
+        frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)

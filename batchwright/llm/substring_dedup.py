@@ -11,6 +11,7 @@ One suffix array of a large corpus fits no machine, and most of its text repeats
    are then held against each other by a 128-bit digest, so the result is that of the whole bucket.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -154,8 +155,8 @@ def _cut_stretches(texts: DataFrame, wanted: DataFrame, window: int) -> DataFram
             keys = {name: batch[name].take(doc[run]) for name in _KEY}
             yield pa.record_batch({"bucket": bucket[run], **keys, "start": starts, "data": pieces})
 
-    found = lookup_join(texts.drop("digest"), broadcast_if_small(wanted), _KEY)
-    return first_rows(found, _KEY, [F.col("rank")], 1).mapInArrow(cut, _STRETCHES)
+    distinct = first_rows(texts.drop("digest"), _KEY, [F.col("rank")], 1)
+    return distinct.join(wanted, _KEY).mapInArrow(cut, _STRETCHES)
 
 
 def _parts(stretches: DataFrame, large: DataFrame) -> DataFrame:
@@ -239,27 +240,32 @@ def _across_parts(finalists: DataFrame, window: int) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = np.empty((len(_FINALISTS.widths), 0), np.int64)
         for load in in_loads(batches, _LOAD_BYTES):
-            rivals = np.concatenate([leaders, _FINALISTS.open(load)], axis=1)
-            rivals = rivals[:, np.lexsort(rivals[::-1])]
-            firsts = run_bounds(*rivals[:2])[:-1]
-            leaders = rivals[:, firsts]
-            rank, tie, start = np.delete(rivals[2:], firsts, axis=1)
+            entered = np.concatenate([leaders, _FINALISTS.open(load)], axis=1)
+            ordered = np.sort(entered[0])
+            contested = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+            rivals = pc.indices_nonzero(pc.is_in(entered[0], contested)).to_numpy()
+            rivals = rivals[np.lexsort(entered[::-1, rivals])]
+            losers = np.delete(rivals, run_bounds(*entered[:2, rivals])[:-1])
+            leaders = np.delete(entered, losers, axis=1)
+            rank, tie, start = entered[2:, losers]
             yield pa.record_batch({"rank": rank, "tie": tie, "start": start, "end": start + window})
 
     return finalists.groupBy("shard").applyInArrow(judge, _CUTS)
 
 
 def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    """Merge each text's cuts and drop their bytes. Texts without cuts come and go as null."""
+    pairs = iter(zip(*(column.to_numpy().tolist() for column in cuts.flatten().flatten())))
     cleaned = []
-    for text, own in zip(texts.to_pylist(), cuts.to_pylist()):
-        removed: list[dict[str, int]] = []
-        for cut in sorted(own or [], key=lambda cut: cut["start"]):
-            if removed and cut["start"] <= removed[-1]["end"]:
-                removed[-1]["end"] = max(removed[-1]["end"], cut["end"])
-            else:
-                removed.append(cut)
-        edges = [0, *(edge for cut in removed for edge in (cut["start"], cut["end"])), None]
-        kept = text and b"".join(text[a:b] for a, b in zip(edges[0::2], edges[1::2]))
-        cleaned.append({"kept_bytes": kept, "removed": removed})
+    for text, n_cuts in zip(texts.to_pylist(), cuts.value_lengths().fill_null(0).to_pylist()):
+        edges: list[int] = []
+        for start, end in sorted(itertools.islice(pairs, n_cuts)):
+            if not edges or start > edges[-1]:
+                edges += [start, end]
+            elif end > edges[-1]:
+                edges[-1] = end
+        starts, ends = edges[0::2], edges[1::2]
+        kept = text and b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, None]))
+        cleaned.append((kept, list(zip(starts, ends))))
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return pa.array(cleaned, pa.struct({"kept_bytes": pa.binary(), "removed": pa.list_(span)}))

@@ -30,23 +30,36 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     contractions = []
     while not edges.isEmpty():
-        merges = stage(_merge_targets(edges, iteration=len(contractions)))
+        merges, edges = contract(edges, iteration=len(contractions))
         contractions.append(merges)
-        for end in ("node", "other"):
-            edges = lookup_join(edges, merges.withColumnRenamed("node", end), end)
-            edges = edges.withColumn(end, F.col("target")).drop("target")
-        edges = stage(_simple_edges(edges))
 
     for depth, merges in enumerate(reversed(contractions), start=1):
-        later = components.withColumnRenamed("node", "target")
-        components = lookup_join(merges, later, "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        components = expand(merges, components)
         if depth % LEVELS_PER_STAGE == 0:
             components = stage(components)
     return components
 
 
+def contract(edges: DataFrame, iteration: int) -> tuple[DataFrame, DataFrame]:
+    """The `target` that each `node` merges into, and the edges that remain between targets.
+
+    Edges are rows of `node` and `other`.
+    """
+    merges = stage(_merge_targets(edges, iteration))
+    for end in ("node", "other"):
+        edges = lookup_join(edges, merges.withColumnRenamed("node", end), end)
+        edges = edges.withColumn(end, F.col("target")).drop("target")
+    return merges, stage(_simple_edges(edges))
+
+
+def expand(merges: DataFrame, components: DataFrame) -> DataFrame:
+    """Undo a contraction: give each merged `node` the `component` of its target."""
+    of_targets = components.withColumnRenamed("node", "target")
+    return lookup_join(merges, of_targets, "target", "left").select(
+        "node", F.coalesce("component", "target").alias("component")
+    )
+
+
 def nearest_labels(memberships: DataFrame) -> DataFrame:
     """`node`, `label` and `hops` for every unlabelled node that can reach a labelled one.
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
 from batchwright.llm.arrays import list_array, mix, run_bounds
+from batchwright.llm.components import link_components
 from batchwright.llm.scratch import scratch, settle
-from batchwright.operators.graph import connected_components
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 
 VECTORS_PER_BLOCK = 768
@@ -102,7 +102,7 @@ def find_similar_vectors(
         found = settle(_compare_tiles(_tiles(nodes, hashes, block_size), hashes, min_cosine))
 
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        components = connected_components(found.select("node", "group"))
+        components = link_components(found.select("node", F.col("group").alias("other")))
         grouped = settle(
             nodes.join(degrees, "node", "left")
             .join(components, "node", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
 from batchwright.llm.arrays import text_chunks
-from batchwright.operators.joins import broadcast_if_small, null_safe_join
+from batchwright.operators.joins import broadcast_if_small
 from batchwright.operators.ordered import first_rows
 from batchwright.storage.folders import subfolder
 
@@ -83,12 +83,12 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Of rows that agree in both, the one whose other columns print first stays.
     """
-    key = ["doc_id", "digest"]
-    rows = docs.select(doc_id(), text_digest().alias("digest"), F.struct("*").alias("row"))
+    # As one struct, null ids match each other and the join reuses the window's partitions.
+    key = F.struct(doc_id(), text_digest().alias("digest")).alias("key")
     rest = F.col("row").dropFields("text").cast("string")
-    single = first_rows(rows, key, [rest], 1)
-    chosen = null_safe_join(single, broadcast_if_small(kept.select(key)), key, "left_semi")
-    return chosen.select("row.*")
+    single = first_rows(docs.select(key, F.struct("*").alias("row")), ["key"], [rest], 1)
+    wanted = broadcast_if_small(kept.select(F.struct("doc_id", "digest").alias("key")))
+    return single.join(wanted, "key", "left_semi").select("row.*")
 
 
 def label_counts(labelled: DataFrame) -> dict:

@@ -1,6 +1,10 @@
 """Exact deduplication, within one corpus and against a stored history."""
 
+from unittest import mock
+
+from batchwright.llm.corpus import keep_rows, text_digest
 from batchwright.llm.exact_dedup import DigestIndex, drop_copies, find_copies
+from batchwright.llm.scratch import settle
 from tests.llm.corpora import awkward_docs, frame
 from tests.support import nulls_last, rows
 
@@ -48,5 +52,15 @@ def test_one_unchanged_row_of_each_text_stays(spark):
     assert kept.count() == 4
 
 
+def test_texts_are_shuffled_once_even_if_the_kept_ids_cannot_be_broadcast(spark):
+    docs = settle(frame(spark, [(1, "a"), (None, "b"), (None, "b"), (2, "c")]))
+    kept = docs.where("text < 'c'").select("doc_id", text_digest().alias("digest"))
+    with mock.patch("batchwright.llm.corpus.broadcast_if_small", lambda ids: ids.hint("merge")):
+        chosen = keep_rows(docs, kept)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+    assert rows(chosen, "doc_id", "text") == [(1, "a"), (None, "b")]
+
+
 def test_an_empty_table_has_no_copies(spark):
     assert drop_copies(frame(spark, [])).count() == 0

@@ -1,7 +1,8 @@
 """From raw documents to shuffled token ids, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names. Texts
+are read whole, any column may be null, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,43 @@ from batchwright.llm.scratch import scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or are in none of the corpus's languages."""
+    """Drop the documents that have no letters or are in none of the corpus's languages.
+
+    The languages are learned from the rows with a `lang`. Null and empty texts go. Only the text
+    decides, so repeated rows all stay or all go.
+    """
     return fit_languages(docs).keep_identified(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
+    """Keep the document with the largest id of each text, and of repeated rows just one.
+
+    A null text equals an empty one, and a null id loses to any other.
+    """
     return drop_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link at 80% or more."""
+    """Keep one document of each group that five-word shingles link at 80% or more.
+
+    The smallest id stays, once, and a null id loses. Texts without words link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that sources count by the square root of their size."""
+    """Repeat and shuffle documents so that sources count by the square root of their size.
+
+    Null is a source like any other, and repeated rows are copied equally often.
+    """
     return mix_sources(docs, numbered=False)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with the digest of what they decode to."""
+    """Replace each text by its token ids, with the digest of what they decode to.
+
+    Every row stays. A null text has no tokens, and added columns replace those of their name.
+    """
     return tokenise_and_check(docs, Tokenizer.load()).drop("text")
 
 

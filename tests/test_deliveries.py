@@ -49,8 +49,10 @@ def test_a_launch_becomes_three_workbooks_per_country(spark, crm, folder_of, out
         ("All Contacts", 2, 10, 2, None),
         ("Contacts", 1, 10, 1, None),
         ("Entities, Cases and RO", 1, 10, 1, "100#1"),
-        ("Entities, Cases and RO", 2, 10, 1, "100#2"),
     ]
+    # The case 100#2 is tagged with both Japan and Peru, and the greatest name wins.
+    in_peru = rows(delivered.where("country = 'Peru' AND case_id IS NOT NULL"), "row_no", "case_id")
+    assert in_peru == [(1, "100#2"), (2, "300#1"), (3, "300#1")]
     assert len(list(Path(output).glob("*.xlsx"))) == 12
     held = "Peru,Batch 2,Send Scheduled Emails"
     assert lines_of(output, "Peru - Batch 2 - Contacts") == [HEADER, ["4", held], ["5", held]]

@@ -1,6 +1,7 @@
-"""Small corpora for the tests. All their texts are made up."""
+"""Small corpora, all of whose texts are made up, and brute-force answers for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +84,18 @@ def least_ids(ids: list, groups: list[int]) -> list:
         if own is not None:
             least[group] = min(own, least.get(group, own))
     return [least.get(group) for group in groups]
+
+
+def cleaned(ordered: list[tuple], window: int) -> list[tuple]:
+    """The removed ranges and the kept bytes of each `(doc_id, text)`, in corpus order."""
+    seen, results = set(), {}
+    for doc in dict.fromkeys(ordered):
+        data = (doc[1] or "").encode()
+        marks = bytearray(len(data))
+        for at in range(len(data) - window + 1):
+            if data[at : at + window] in seen:
+                marks[at : at + window] = b"x" * window
+            seen.add(data[at : at + window])
+        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
+        results[doc] = spans, bytes(byte for byte, mark in zip(data, marks) if not mark)
+    return [results[doc] for doc in ordered]

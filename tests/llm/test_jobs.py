@@ -2,8 +2,11 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +15,7 @@ from batchwright.llm import jobs, plain_sql
 from batchwright.llm.bpe import Tokenizer
 from batchwright.llm.corpus import in_fold, read_table
 from batchwright.llm.toxicity import fit_toxicity
-from tests.llm.corpora import awkward_docs, edited, frame, prose
+from tests.llm.corpora import awkward_docs, cleaned, edited, frame, prose
 from tests.support import assert_same, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -64,20 +67,56 @@ def test_token_digests_are_those_of_the_ids_and_of_the_text(spark, folder, docum
     ]
 
 
-def test_later_copies_are_removed_whole_and_untouched_texts_stay(spark, folder, documents):
-    seen = set()
-    for own, n_bytes, n_removed, n_spans, digest in rows(jobs.repeated_passages(spark, folder)):
-        text = documents[own]["text"]
-        assert (n_removed == 0) == (n_spans == 0) == (digest == sha256(text))
-        if text in seen and n_bytes >= 100:
-            assert (n_removed, n_spans, digest) == (n_bytes, 1, sha256(""))
-        seen.add(text)
+def test_repeated_passages_equal_a_set_of_all_windows(spark, folder, documents):
+    texts = [(own, doc["text"]) for own, doc in sorted(documents.items())]
+    sizes = [len(text.encode()) for _, text in texts]
+    assert rows(jobs.repeated_passages(spark, folder)) == [
+        (own, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for (own, _), size, (spans, kept) in zip(texts, sizes, cleaned(texts, 100))
+    ]
 
 
-def test_the_language_model_beats_single_words_on_held_out_documents(spark, folder):
-    held_out = jobs.language_model_scores(spark, folder).where("held_out").collect()
-    assert all(zlib.crc32(b"%d" % row.doc_id) % 10 == 0 for row in held_out)
-    assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+def test_the_language_model_beats_plainly_counted_words_when_held_out(spark, folder, documents):
+    tokens = {own: [*doc["text"].encode().lower().split(), None] for own, doc in documents.items()}
+    held_out = {own for own in documents if zlib.crc32(b"%d" % own) % 10 == 0}
+    counts = Counter(token for own in documents.keys() - held_out for token in tokens[own])
+    smoothed_total = counts.total() + 0.1 * (len(counts) + 1)
+
+    scored = jobs.language_model_scores(spark, folder).collect()
+    assert sorted(row.doc_id for row in scored) == sorted(documents)
+    assert {row.train_tokens for row in scored} == {counts.total()}
+    for row in scored:
+        seen = np.array([counts[token] for token in tokens[row.doc_id]])
+        assert row.held_out == (row.doc_id in held_out)
+        assert (row.n_tokens, row.n_known) == (len(seen), np.count_nonzero(seen))
+        assert row.base_score == pytest.approx(np.log10((seen + 0.1) / smoothed_total).sum())
+    unseen = [row for row in scored if row.held_out]
+    assert sum(row.base_score for row in unseen) < sum(row.score for row in unseen) < 0
+
+
+def test_similar_vectors_against_all_cosines(spark, data_root, tmp_path):
+    # The sample's vectors are all far apart, so noisy copies near the threshold are made up.
+    sample = pq.read_table(data_root / "sf0.1" / "embeddings.parquet")["embedding"].to_pylist()
+    noise = np.random.default_rng(0).normal(0, 0.45 * np.std(sample), np.shape(sample))
+    vectors = np.concatenate([sample, sample + noise])
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    groups = jobs.similar_vector_groups(spark, str(tmp_path))
+    ids, found = np.array(rows(groups, "vec_id", "n_links")).T
+    assert ids.tolist() == list(range(len(vectors)))
+    assert (found <= n_links).all() and found.sum() >= 0.98 * n_links.sum() > 1000
+
+
+def test_the_mixture_holds_unchanged_copies_of_about_one_epoch(spark, folder, documents):
+    mixed = jobs.source_mixture(spark, folder).toArrow()
+    assert mixed["shuffle_key"].to_pylist() == sorted(mixed["shuffle_key"].to_pylist())
+    copies = mixed.drop_columns(["copy", "shuffle_key"]).to_pylist()
+    assert all(copy == documents[copy["doc_id"]] for copy in copies)
+    size = sum(doc["n_chars"] for doc in documents.values())
+    assert sum(copy["n_chars"] for copy in copies) == pytest.approx(size, rel=0.2)
 
 
 def test_held_out_languages(spark, folder, documents):

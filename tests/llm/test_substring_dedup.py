@@ -1,32 +1,16 @@
 """Suffix-array deduplication against a set of all windows."""
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchwright.llm.corpus import text_bytes
 from batchwright.llm.substring_dedup import PART_BYTES, remove_repeats
-from tests.llm.corpora import awkward_docs, edited, frame, prose
+from tests.llm.corpora import awkward_docs, cleaned, edited, frame, prose
 from tests.support import rows
 
 
-def cleaned(ordered: list[tuple], window: int) -> list[tuple]:
-    """The removed ranges and the kept bytes of each `(doc_id, text)`, in corpus order."""
-    seen, results = set(), {}
-    for doc in dict.fromkeys(ordered):
-        data = (doc[1] or "").encode()
-        marks = bytearray(len(data))
-        for at in range(len(data) - window + 1):
-            if data[at : at + window] in seen:
-                marks[at : at + window] = b"x" * window
-            seen.add(data[at : at + window])
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
-        results[doc] = spans, bytes(byte for byte, mark in zip(data, marks) if not mark)
-    return [results[doc] for doc in ordered]
-
-
 def corpus() -> list[tuple]:
     passage, chooser = prose(1, 60, "abcé語"), random.Random(2)
     texts = [f"{prose(seed, seed % 30)} {passage} {prose(-seed, 9)}" for seed in range(100, 150)]
@@ -44,7 +28,8 @@ def test_cuts_equal_brute_force(spark, window, part_bytes):
     given = frame(spark, corpus())
     result = remove_repeats(given, window, part_bytes)
     assert result.columns == [*given.columns, "removed"]
-    found = result.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(text_bytes())).toArrow().to_pylist()
+    in_order = result.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(text_bytes()))
+    found = in_order.toArrow().to_pylist()
     assert len(found) == len(corpus())
     expected = cleaned([(row["doc_id"], row["text"]) for row in found], window)
     assert [(row["removed"], row["kept_bytes"]) for row in found] == expected

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from batchwright.llm.corpus import map_texts
 _PROFILE = "n_shingles long, halves array<long>, sketch array<long>"
 _SHINGLES_PER_STEP = 2048
 _MIN_SKETCH_BITS = 1024
+_SKETCH_WORDS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -51,27 +53,19 @@ class MinHash:
         """A struct of `n_shingles`, `halves` (the left ones, then the right) and `sketch`."""
         return map_texts(self._profiles, _PROFILE, text)
 
-    def may_link(self, a: Column, b: Column) -> Column:
-        """False only if `n_shingles` and `sketch` of the two structs prove that there is no link.
+    def ceilings(self, profiles: pa.StructArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of rows `a` and `b`, a percentage that their similarity cannot exceed.
 
         Each shingle flips one bit of its text's sketch, so two sketches differ in no more bits
-        than the sets differ in shingles (Sandes et al., 2020). A sketch of twice the width is
-        folded onto the narrower one. This never loses a link.
+        than the sets differ in shingles (Sandes et al., 2020). A pair whose ceiling is below
+        `min_percent` is therefore certainly no link. The sets must not be empty.
         """
-        sizes, sketches = (a["n_shingles"], b["n_shingles"]), (a["sketch"], b["sketch"])
-        width = F.least(*map(F.size, sketches))
-
-        def add_word(total: Column, index: Column) -> Column:
-            word = F.lit(0)
-            for sketch in sketches:
-                upper = F.coalesce(F.get(sketch, index + width), F.lit(0))
-                word = word.bitwiseXOR(sketch[index]).bitwiseXOR(upper)
-            return total + F.bit_count(word)
-
-        differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_word)
-        allowed = (100 - self.min_percent) * (sizes[0] + sizes[1])
-        similar_size = 100 * F.least(*sizes) >= self.min_percent * F.greatest(*sizes)
-        return similar_size & (differing * (100 + self.min_percent) <= allowed)
+        sizes = profiles.field("n_shingles").to_numpy()
+        total, differing = sizes[a] + sizes[b], np.abs(sizes[a] - sizes[b])
+        alike = 100 * (total - differing) >= self.min_percent * (total + differing)
+        flipped = _differing_bits(profiles.field("sketch"), a[alike], b[alike])
+        differing[alike] = np.maximum(differing[alike], flipped)
+        return 100 * (total - differing) / (total + differing)
 
     def links(self, text: Column, other: Column) -> Column:
         """Whether two binary texts with words are linked, judged on all their actual shingles."""
@@ -133,3 +127,21 @@ def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
     n_bits = max(_MIN_SKETCH_BITS, 2 << len(shingles).bit_length())
     flips = np.bincount((shingles % n_bits).view(np.int64), minlength=n_bits)
     return np.packbits((flips & 1).astype(bool)).view(np.int64)
+
+
+def _differing_bits(sketches: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of each pair of sketches. One that is twice as wide as its partner is folded in half."""
+    words, offsets = sketches.values.to_numpy().view(np.uint64), sketches.offsets.to_numpy()
+    lengths = np.diff(offsets)
+    widths = np.minimum(lengths[a], lengths[b])
+    differing = np.empty(len(widths), np.int64)
+    for width in np.unique(widths).tolist():
+        starting_at, pairs = sliding_window_view(words, width), (widths == width).nonzero()[0]
+        for some in np.array_split(pairs, len(pairs) * width // _SKETCH_WORDS_PER_STEP + 1):
+            flips = np.zeros((len(some), width), np.uint64)
+            for side in (a[some], b[some]):
+                flips ^= starting_at[offsets[side]]
+                is_wider = lengths[side] > width
+                flips[is_wider] ^= starting_at[offsets[side[is_wider]] + width]
+            differing[some] = np.bitwise_count(flips).sum(axis=1)
+    return differing

@@ -1,25 +1,23 @@
 """Group near-duplicate documents: candidates by tensored MinHash banding, links by exact check.
 
-The pairs of a bucket are never listed. Identical texts are one node. Each member of a bucket is
-first checked against the bucket's pivot, which settles a mass of near copies in linear work. Only
-members that this leaves outside the bucket's largest component are then held against the others,
-block by block. A pair becomes a row only in the first table that it shares, and only if the two
-sketches cannot rule a link out. The components are exactly those that checking every pair of
-every bucket would give.
+Identical texts are one node, and two nodes are candidates if they share the key of any table. The
+pairs of a bucket are never listed. A first pass confirms only a few of each node's most promising
+pairs, which settles a mass of near copies in linear work. A second pass confirms every candidate
+pair that still lies in two components and that the sketches cannot rule out. The components are
+exactly those that checking every pair of every bucket would give.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwright.llm.candidates import MEMBERS_PER_BLOCK, open_pairs, promising_pairs
+from batchwright.llm.components import link_components
 from batchwright.llm.corpus import doc_id, keep_rows, text_bytes, text_digest
 from batchwright.llm.minhash import MinHash
 from batchwright.llm.scratch import scratch, settle
-from batchwright.operators.graph import connected_components
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.ordered import first_rows
 
-MEMBERS_PER_BLOCK = 256
-
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = MEMBERS_PER_BLOCK
@@ -70,64 +68,48 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """`node` and `component` of the nodes that share a bucket with another."""
-    members = settle(_bucket_members(nodes, minhash.n_halves))
-    summary = F.struct("node", "n_shingles", "sketch").alias("summary")
-    in_buckets = nodes.join(members.select("node").distinct(), "node")
-    involved = settle(in_buckets.select("node", "digest", "halves", summary))
+    involved = settle(nodes.join(_occupied_bands(nodes, minhash.n_halves), "node"))
     texts = settle(_texts_of(docs, involved))
 
-    around_pivots = _linked(_pivot_pairs(members, involved, minhash), texts, minhash)
-    labelled = settle(
-        involved.join(connected_components(_as_memberships(around_pivots)), "node", "left").select(
-            "node", "halves", "summary", F.coalesce("component", "node").alias("component")
+    labelled = involved.withColumn("component", F.col("node"))
+    for propose in (promising_pairs, open_pairs):
+        pairs = settle(propose(labelled, minhash, block_size))
+        merged = link_components(_links(pairs, texts, minhash)).toDF("component", "merged")
+        labelled = settle(
+            lookup_join(labelled, broadcast_if_small(merged), "component", "left")
+            .withColumn("component", F.coalesce("merged", "component"))
+            .drop("merged")
         )
-    )
-
-    remaining = settle(_stray_pairs(members, labelled, minhash, block_size))
-    if remaining.isEmpty():
-        return labelled.select("node", "component")
-    bridges = _linked(remaining, texts, minhash).select(
-        F.col("component").alias("node"), F.col("other_component").alias("other")
-    )
-    merged = connected_components(_as_memberships(bridges)).toDF("component", "merged")
-    return lookup_join(labelled, merged, "component", "left").select(
-        "node", F.coalesce("merged", "component").alias("component")
-    )
+    return labelled.select("node", "component")
 
 
-def _bucket_members(nodes: DataFrame, n_halves: int) -> DataFrame:
-    """`bucket`, `node` and the bucket's `pivot` and first `table`, for buckets of two or more.
+def _occupied_bands(nodes: DataFrame, n_halves: int) -> DataFrame:
+    """Each `node` that shares a table key, with the numbers of those keys' left halves in `bands`.
 
-    A key can only be shared if both its halves are, so just the shared halves are paired up. A
-    bucket is named after its members, which makes one of all the tables' buckets that agree.
+    A key can only be shared if both its halves are, so just the shared halves are paired up.
     """
-    halves = nodes.select("node", F.posexplode("halves").alias("index", "half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    is_left, half = F.col("index") < n_halves, F.struct("index", "half")
+    halves = nodes.select("node", F.posexplode("halves").alias("band", "half"))
+    is_left = F.col("band") < n_halves
     keys = (
-        lookup_join(halves, shared, "half")
+        _shared(halves, "half")
         .groupBy("node")
         .agg(
-            F.collect_list(F.when(is_left, half)).alias("lefts"),
-            F.collect_list(F.when(~is_left, half)).alias("rights"),
+            F.collect_list(F.when(is_left, F.struct("band", "half"))).alias("lefts"),
+            F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
         )
         .transform(settle)
-        .select("node", "rights", F.explode("lefts").alias("left"))
-        .select("node", "left", F.explode("rights").alias("right"))
-        .select(
-            "node",
-            F.xxhash64("left.half", "right.half").alias("key"),
-            (F.col("left.index") * n_halves + F.col("right.index") - n_halves).alias("table"),
-        )
+        .select("node", "rights", F.inline("lefts"))
+        .select("node", "band", "half", F.explode("rights").alias("right"))
+        .select("node", "band", F.xxhash64("half", "right").alias("key"))
     )
-    buckets = keys.groupBy("key").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("pivot"),
-        F.min("table").alias("table"),
-        F.bit_xor(F.xxhash64("node")).alias("bucket"),
-    )
-    members = lookup_join(keys.drop("table"), buckets.where("size > 1"), "key")
-    return members.select("bucket", "node", "pivot", "table").distinct()
+    bands = F.sort_array(F.collect_set("band")).alias("bands")
+    return _shared(keys, "key").groupBy("node").agg(bands)
+
+
+def _shared(entries: DataFrame, column: str) -> DataFrame:
+    """The `entries` whose value in `column` occurs more than once."""
+    repeated = entries.groupBy(column).count().where("count > 1").select(column)
+    return lookup_join(entries, repeated, column)
 
 
 def _texts_of(docs: DataFrame, involved: DataFrame) -> DataFrame:
@@ -137,79 +119,9 @@ def _texts_of(docs: DataFrame, involved: DataFrame) -> DataFrame:
     return first_rows(found, ["node"], [F.col("digest")], 1).select("node", "text")
 
 
-def _pivot_pairs(members: DataFrame, involved: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `node` with the `other` nodes that are pivots of its buckets and may link to it."""
-    summaries = involved.select("node", "summary")
-    pairs = members.where("node != pivot").select("node", F.col("pivot").alias("other")).distinct()
-    pivots = summaries.toDF("other", "pivot")
-    described = lookup_join(pairs.join(summaries, "node"), pivots, "other")
-    plausible = minhash.may_link(F.col("summary"), F.col("pivot"))
-    return described.where(plausible).select("node", "other")
-
-
-def _stray_pairs(
-    members: DataFrame, labelled: DataFrame, minhash: MinHash, block_size: int
-) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and may yet be linked."""
-    mixed = settle(
-        members.join(labelled, "node")
-        .groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_components"),
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / block_size).alias("n_blocks"),
-        )
-        .where("n_components > 1")
-    )
-    n_halves = minhash.n_halves
-    left, right = F.floor(F.col("table") / n_halves), F.col("table") % n_halves
-    earlier = F.concat(F.slice("halves", 1, left), F.slice("halves", n_halves + 1, right))
-    member = F.struct(
-        "summary.*",
-        "component",
-        (F.col("component") != F.col("largest")).alias("is_stray"),
-        earlier.alias("earlier_halves"),
-    )
-    open_members = (
-        lookup_join(members, broadcast_if_small(mixed), "bucket")
-        .join(labelled, "node")
-        .select("bucket", "n_blocks", member.alias("member"))
-    )
-    block = F.pmod(F.xxhash64("member.node"), F.col("n_blocks")).alias("block")
-    blocks = open_members.groupBy("bucket", block).agg(F.collect_list("member").alias("others"))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
-    strays = open_members.where("member.is_stray").withColumn("block", every_block)
-
-    stray = F.col("member")
-    partners = F.filter(
-        "others",
-        lambda other: (other["component"] != stray["component"])
-        & (~other["is_stray"] | (other["node"] < stray["node"]))
-        & ~F.arrays_overlap(other["earlier_halves"], stray["earlier_halves"])
-        & minhash.may_link(stray, other),
-    )
-    return (
-        lookup_join(strays, blocks, ["bucket", "block"])
-        .select("member", F.explode(partners).alias("partner"))
-        .select(
-            "member.node",
-            "member.component",
-            F.col("partner.node").alias("other"),
-            F.col("partner.component").alias("other_component"),
-        )
-    )
-
-
-def _linked(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `pairs` of `node` and `other` whose full shingle sets confirm the link."""
+def _links(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The two components, as `node` and `other`, of each pair that its full shingle sets link."""
     other_texts = texts.toDF("other", "other_text")
     both = lookup_join(lookup_join(pairs, texts, "node"), other_texts, "other")
     confirmed = both.where(minhash.links(F.col("text"), F.col("other_text")))
-    return settle(confirmed.select(pairs.columns))
-
-
-def _as_memberships(links: DataFrame) -> DataFrame:
-    ends = F.explode(F.array("node", "other"))
-    return links.select(ends.alias("node"), F.col("other").alias("group"))
+    return settle(confirmed.select("component", "other_component").toDF("node", "other"))

@@ -1,12 +1,17 @@
 """MinHash near-deduplication against the comparison of all pairs."""
 
 import itertools
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from batchwright.llm.candidates import open_pairs, promising_pairs
+from batchwright.llm.corpus import text_bytes
 from batchwright.llm.minhash import MinHash
 from batchwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from batchwright.llm.scratch import settle
 from tests.llm.corpora import awkward_docs, components, edited, frame, least_ids, prose
 from tests.support import nulls_last, rows
 
@@ -32,6 +37,14 @@ def assert_equals_brute_force(spark, docs: list[tuple], minhash: MinHash) -> Non
     assert rows(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def profiled_nodes(spark, texts: list[str]):
+    """Each text as a component of its own that is searched in all bands."""
+    profile = MinHash().profile(text_bytes()).alias("profile")
+    nodes = frame(spark, list(enumerate(texts))).select(F.col("doc_id").alias("node"), profile)
+    bands = F.sequence(F.lit(0), F.lit(MinHash().n_halves - 1)).alias("bands")
+    return settle(nodes.select("node", F.col("node").alias("component"), "profile.*", bands))
+
+
 def test_components_equal_brute_force(spark):
     crowd = [edited(prose(1, 120), seed, seed % 6) for seed in range(90)]
     chain = [prose(2, 120)]
@@ -43,8 +56,8 @@ def test_components_equal_brute_force(spark):
     assert_equals_brute_force(spark, docs, MinHash(shingle_words=4))
 
 
-def test_links_that_bypass_the_pivot_of_a_crowded_bucket_are_found(spark):
-    # The first text is part of all others, so it is the pivot of nearly all their common buckets.
+def test_links_are_found_in_buckets_crowded_by_a_common_passage(spark):
+    # The first text is part of all others, so it lies in nearly all their common buckets.
     passage = prose(5, 100)
     variants = [f"{passage} {prose(seed, 9)}" for seed in range(100, 140)]
     docs = [prose(5, 86), *variants]
@@ -55,13 +68,32 @@ def test_sketches_keep_every_link_and_rule_out_clear_misses(spark):
     sizes = itertools.product([20, 60, 66, 125, 131, 250, 500], [0, 5, 12, 25], [0, 1, 3, 8, 20])
     pairs = [(prose(n, n), edited(prose(n, n + more), more, edits)) for n, more, edits in sizes]
     minhash = MinHash()
-    profiles = {f"{c}_profile": minhash.profile(F.col(c).cast("binary")) for c in "ab"}
-    judged = spark.createDataFrame(pairs, "a string, b string").withColumns(profiles)
-    judged = judged.withColumn("may_link", minhash.may_link(*map(F.col, profiles)))
-    for a, b, may_link in rows(judged, "a", "b", "may_link"):
-        a, b = shingles(a, 5), shingles(b, 5)
-        assert may_link or not linked(a, b)
-        assert not may_link or len(a & b) / len(a | b) > 0.6
+    texts = frame(spark, list(enumerate(itertools.chain(*pairs))))
+    profiled = texts.select("doc_id", minhash.profile(text_bytes()).alias("profile")).toArrow()
+    profiles = profiled.sort_by("doc_id")["profile"].combine_chunks()
+    firsts = 2 * np.arange(len(pairs))
+    for pair, ceiling in zip(pairs, minhash.ceilings(profiles, firsts, firsts + 1), strict=True):
+        a, b = (shingles(text, 5) for text in pair)
+        assert ceiling >= 100 * len(a & b) / len(a | b)
+        assert ceiling < 80 or len(a & b) / len(a | b) > 0.6
+
+
+def test_a_mass_of_near_copies_needs_few_pairs_and_none_once_it_is_one_component(spark):
+    nodes = profiled_nodes(spark, [edited(prose(8, 300), seed, 1) for seed in range(400)])
+    pairs = rows(promising_pairs(nodes, MinHash(), block_size=64), "node", "other")
+    assert len(pairs) < 3 * 400
+    assert Counter(components(400, pairs)).most_common(1)[0][1] >= 398
+    assert open_pairs(nodes.withColumn("component", F.lit(0).cast("long")), MinHash(), 64).isEmpty()
+
+
+def test_every_link_between_components_is_proposed_once_whatever_the_blocks(spark):
+    texts = [edited(prose(9, 200), seed, 1 + seed % 4) for seed in range(60)]
+    nodes = profiled_nodes(spark, texts).withColumn("component", F.least("node", F.lit(25)))
+    sets = [shingles(text, 5) for text in texts]
+    links = {(a, b) for b in range(25) for a in range(b + 1, 60) if linked(sets[a], sets[b])}
+    small, large = (rows(open_pairs(nodes, MinHash(), size), "node", "other") for size in (2, 99))
+    assert small == large == sorted(set(large))
+    assert links <= set(small) and 0 < len(small) < 1.3 * len(links)
 
 
 def test_the_stated_miss_probabilities():

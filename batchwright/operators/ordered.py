@@ -58,15 +58,20 @@ def sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return stage(ordered.withColumns(places))
 
 
-def number_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn `SLICE` and `POSITION` into `row_no`, counted from 1 within each group of `keys`."""
+def number_slices(
+    sliced: DataFrame, keys: Sequence[str], hold: Callable[[DataFrame], DataFrame] = pin
+) -> DataFrame:
+    """Turn `SLICE` and `POSITION` into `row_no`, counted from 1 within each group of `keys`.
+
+    `hold` computes the summary of the slices, so that its size is known before it is joined.
+    """
     extents = sliced.groupBy(*keys, SLICE).agg(
         F.count("*").alias("n_rows"), F.max(POSITION).alias("last_position")
     )
     rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy(SLICE))
     shifts = extents.select(*keys, SLICE, (rows_so_far - F.col("last_position")).alias("_shift"))
     return (
-        null_safe_join(sliced, broadcast_if_small(pin(shifts)), [*keys, SLICE], "inner")
+        null_safe_join(sliced, broadcast_if_small(hold(shifts)), [*keys, SLICE], "inner")
         .withColumn("row_no", F.col(POSITION) + F.col("_shift"))
         .drop(SLICE, POSITION, "_shift")
     )

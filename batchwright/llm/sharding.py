@@ -93,7 +93,8 @@ def shard_documents(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
         F.monotonically_increasing_id().alias(POSITION),
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("row_no") - 1)
-    return number_slices(settle(sliced), ["shard"]).select(row.alias("row")).select("row.*")
+    numbered = number_slices(settle(sliced), ["shard"], hold=settle)
+    return numbered.select(row.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, tree: Sequence[Shard], folder: str) -> None:

@@ -6,8 +6,6 @@ the last value of the previous siblings' range, which makes the whole level one
 word is found by a successor search for it relative to that value of its context.
 """
 
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -90,21 +88,12 @@ class Trie:
 
 @contextmanager
 def mapped_trie(folder: str, name: str) -> Iterator[Trie]:
-    """Map a stored trie into memory. From a remote store, a copy that lasts for the block is."""
+    """Map a stored trie into memory. From a store that cannot be mapped, its bytes are fetched."""
     file_system, path = _locate(folder)
-    if isinstance(file_system, LocalFileSystem):
-        yield _map(f"{path}/{name}")
-        return
-    with tempfile.NamedTemporaryFile() as copy:
-        with file_system.open_input_stream(f"{path}/{name}") as stored:
-            shutil.copyfileobj(stored, copy)
-        copy.flush()
-        yield _map(copy.name)
-
-
-def _map(path: str) -> Trie:
-    row = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-    return Trie({name: row[name].values.to_numpy() for name in row.schema.names})
+    is_mounted = isinstance(file_system, LocalFileSystem)
+    with (pa.memory_map if is_mounted else file_system.open_input_file)(f"{path}/{name}") as file:
+        row = pa.ipc.open_file(file).get_batch(0)
+        yield Trie({key: row[key].values.to_numpy() for key in row.schema.names})
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

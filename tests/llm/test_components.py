@@ -17,7 +17,7 @@ EDGES = st.lists(st.tuples(*[st.integers(0, N_NODES - 1)] * 2), max_size=60)
 
 
 @given(EDGES)
-@settings(deadline=None)
+@settings(deadline=None, database=None)
 def test_a_forest_takes_exactly_the_edges_that_connect_something_new(edges):
     a, b = np.array(edges, np.int64).reshape(-1, 2).T
     assert least_reachable(N_NODES, a, b).tolist() == components(N_NODES, edges)

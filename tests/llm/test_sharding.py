@@ -1,5 +1,6 @@
 """Shares, movement and slots of the weighted hash tree."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -53,6 +54,12 @@ def test_slots_are_gapless_and_ordered_across_slices_and_repeated_rows(spark, tm
         assert list(ids) == sorted(ids, key=nulls_last)
 
 
+def test_placement_runs_no_python(spark, capsys):
+    shard_documents(frame(spark, awkward_docs()), regular_tree(5)).explain()
+    spark.range(9).select(shard_of(F.col("id"), regular_tree(5))).explain()
+    assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
+
+
 def test_an_empty_table_has_no_slots(spark):
     assert shard_documents(frame(spark, []), regular_tree(16)).count() == 0
 

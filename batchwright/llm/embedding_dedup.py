@@ -5,12 +5,16 @@ lines and cuts the lines into segments (Datar et al., 2004); vectors whose segme
 a bucket. Equal vectors are one node. A large bucket is cut into blocks, and each pair of blocks is
 a tile of its own, so no task holds a large bucket. A tile reports how many links each node has and
 a spanning forest of them, never the pairs.
+
+A vector travels once per table, and a large corpus needs hundreds of tables. They are searched a
+few at a time, so the disk space needed does not grow with their number.
 """
 
 import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from batchwright.llm.scratch import scratch, settle
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 
 VECTORS_PER_BLOCK = 768
+TABLES_PER_PASS = 8
 
 _UNRELATED_PER_BUCKET = 128
 _SEGMENT_IN_RADII = 4.0
@@ -53,17 +58,22 @@ class StableHashes:
         n_lines = max(1, math.ceil(math.log(_UNRELATED_PER_BUCKET / max(n_vectors, 1), unrelated)))
         return cls(math.ceil(math.log(1 - recall, 1 - near**n_lines)), n_lines, segment)
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table. Lengths and tables share no keys."""
+    def passes(self) -> list[range]:
+        """The numbers of all tables, in the groups that are searched together."""
+        tables = range(self.n_tables)
+        return [tables[first : first + TABLES_PER_PASS] for first in tables[::TABLES_PER_PASS]]
+
+    def keys(self, units: np.ndarray, tables: range) -> np.ndarray:
+        """The bucket of each unit vector in each of `tables`. Lengths and tables share no keys."""
         length = units.shape[1]
         if length not in self._lines:
-            random, n = np.random.default_rng(length), self.n_tables * self.n_lines
-            self._lines[length] = random.standard_normal((length, n)), random.random(n)
-        lines, shifts = self._lines[length]
-        segments = np.floor(units @ lines / self.segment + shifts).astype(np.int64)
-        keys = mix(np.arange(self.n_tables, dtype=np.uint64) + (length << 32))
-        for part in np.split(segments.view(np.uint64), self.n_lines, axis=1):
-            keys = mix(keys + part)
+            random, shape = np.random.default_rng(length), (self.n_lines, length, self.n_tables)
+            self._lines[length] = random.standard_normal(shape), random.random(shape[::2])
+        keys = mix(np.array(tables, np.uint64) + (length << 32))
+        own = slice(tables.start, tables.stop)
+        for lines, shifts in zip(*self._lines[length]):
+            segments = np.floor(units @ lines[:, own] / self.segment + shifts[own])
+            keys = mix(keys + segments.astype(np.int64).view(np.uint64))
         return keys.view(np.int64)
 
 
@@ -99,7 +109,8 @@ def find_similar_vectors(
             .withColumn("node", F.monotonically_increasing_id())
         )
         hashes = StableHashes.tuned(nodes.count(), min_cosine, recall)
-        found = settle(_compare_tiles(_tiles(nodes, hashes, block_size), hashes, min_cosine))
+        searches = [_search(nodes, hashes, own, min_cosine, block_size) for own in hashes.passes()]
+        found = reduce(DataFrame.union, searches)
 
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         components = link_components(found.select("node", F.col("group").alias("other")))
@@ -155,20 +166,37 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _tiles(nodes: DataFrame, hashes: StableHashes, block_size: int) -> DataFrame:
+def _search(
+    nodes: DataFrame, hashes: StableHashes, tables: range, min_cosine: float, block_size: int
+) -> DataFrame:
+    """What `_links_in_tile` finds in all tiles of `tables`."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _whole_tiles(batches):
+            if len(tile) > 1:
+                yield from _links_in_tile(tile, hashes, min_cosine)
+
+    with scratch(nodes.sparkSession) as keep:
+        tiles = _tiles(nodes, hashes, tables, block_size)
+        return keep(tiles.mapInArrow(compare, "node long, n_links long, group long"))
+
+
+def _tiles(nodes: DataFrame, hashes: StableHashes, tables: range, block_size: int) -> DataFrame:
     """The nodes of each tile, which is a bucket `key` and its blocks `low` and `high`, in a row."""
 
     def keys(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        result = np.empty((len(lengths), hashes.n_tables), np.int64)
+        result = np.empty((len(lengths), len(tables)), np.int64)
         for length in np.unique(lengths):
             alike = lengths == length
-            result[alike] = hashes.keys(_units(_scaled(embeddings.filter(alike))))
-        return list_array(result.ravel(), [hashes.n_tables] * len(lengths))
+            result[alike] = hashes.keys(_units(_scaled(embeddings.filter(alike))), tables)
+        return list_array(result.ravel(), [len(tables)] * len(lengths))
 
     keyed = settle(nodes.withColumn("keys", F.arrow_udf(keys, "array<long>")("embedding")))
     buckets = F.posexplode("keys").alias("table", "key")
-    entries = keyed.select("node", "copies", "embedding", buckets)
+    entries = keyed.select("node", "copies", "embedding", buckets).withColumn(
+        "table", F.col("table") + tables.start
+    )
     n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
     large = settle(entries.groupBy("key").agg(n_blocks).where("n_blocks > 1"))
     return (
@@ -183,15 +211,6 @@ def _tiles(nodes: DataFrame, hashes: StableHashes, block_size: int) -> DataFrame
     )
 
 
-def _compare_tiles(tiles: DataFrame, hashes: StableHashes, min_cosine: float) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _whole_tiles(batches):
-            if len(tile) > 1:
-                yield from _links_in_tile(tile, hashes, min_cosine)
-
-    return tiles.mapInArrow(compare, "node long, n_links long, group long")
-
-
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
@@ -221,7 +240,7 @@ def _links_in_tile(
         return
 
     linked = near[np.ix_(involved, involved)]
-    for keys in hashes.keys(units[involved]).T[: tile["table"][0].as_py()]:
+    for keys in hashes.keys(units[involved], range(tile["table"][0].as_py())).T:
         linked &= keys[:, None] != keys
     products = matrix[involved] @ matrix[involved].T
     squares = products.diagonal()

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from batchwright.errors import BatchPlanError, reject_any
 from batchwright.functions.labels import batch_number, label_rank, next_batch
 from batchwright.functions.nulls import is_true
-from batchwright.operators.campaigns import campaign_members, live_campaigns, match_campaign_country
-from batchwright.operators.joins import broadcast_if_small
+from batchwright.operators.campaigns import live_campaigns, live_entity_ids, match_campaign_country
+from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.tags import (
     batch_tags,
     links_of_type,
+    live_rows,
     name_of_rank,
     ranked_tags,
     resolve_tags,
@@ -45,9 +46,15 @@ def entity_labels(tables: Tables, orders: Sequence[str] = ("text",)) -> DataFram
 
 
 def batch_candidates(tables: Tables, countries: DataFrame, orders: Sequence[str]) -> DataFrame:
-    """The `entity_labels` of the members of each country's campaigns."""
+    """The `entity_labels` of the members of each country's campaigns, once per live target.
+
+    Repeated targets cannot change a greatest label, so no shuffle is spent on collapsing them.
+    """
     campaigns = match_campaign_country(live_campaigns(tables), countries)
-    return campaign_members(tables, campaigns).join(entity_labels(tables, orders), "entity_id")
+    targets = live_rows(tables.campaign_targets).select("campaign_id", "entity_id")
+    labelled = entity_labels(tables, orders).join(live_entity_ids(tables), "entity_id")
+    members = lookup_join(targets, labelled, "entity_id")
+    return members.join(broadcast_if_small(campaigns), "campaign_id")
 
 
 def winning_candidate(rule: BatchRule) -> Column:
@@ -93,7 +100,15 @@ def checked_latest_batches(tables: Tables, countries: DataFrame, rule: BatchRule
     Raises:
         BatchPlanError: a country has no batch.
     """
-    latest = pin(countries.join(latest_batches(tables, tables.countries, rule), "country", "left"))
+    # Each country takes part as a candidate without a label, which loses to any other.
+    candidates = batch_candidates(tables, tables.countries, [rule.order])
+    carried = [F.max(column).alias(column) for column in countries.columns if column != "country"]
+    latest = pin(
+        countries.unionByName(candidates, allowMissingColumns=True)
+        .groupBy("country")
+        .agg(winning_candidate(rule).alias("winner"), *carried)
+        .select(*countries.columns, "winner.*")
+    )
     missing = latest.where(F.col("batch_name").isNull()).select("country")
     reject_any(missing, BatchPlanError, "no campaign has a batch label for the countries")
     return latest

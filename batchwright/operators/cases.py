@@ -96,12 +96,7 @@ def import_marks(model_tags: DataFrame, tags: DataFrame) -> DataFrame:
 
 def tag_for_batch(cases: DataFrame, plan: DataFrame) -> DataFrame:
     """Give cases with a planned `country` their `batch`, `entity_tags` and `case_tags`."""
-    return apply_batch_plan(cases, plan).withColumns(
-        {
-            "entity_tags": outreach_tags(F.col("country"), F.col("region"), F.col("batch")),
-            "case_tags": case_tags(F.col("batch")),
-        }
-    )
+    return _with_tags(apply_batch_plan(cases, plan))
 
 
 def to_case_records(approved: DataFrame, plan: DataFrame, countries: DataFrame) -> DataFrame:
@@ -109,7 +104,29 @@ def to_case_records(approved: DataFrame, plan: DataFrame, countries: DataFrame)
 
     A record holds each value once. The sinks spread it over the import fields after sorting.
     """
-    return assign_manager(tag_for_batch(approved, plan), countries).select(
+    return _as_records(apply_batch_plan(approved, plan), countries)
+
+
+def case_records(tables: Tables, plan: DataFrame) -> DataFrame:
+    """One record per pair of live case of a planned country and approval of its key.
+
+    Flags, earlier batches and deleted companies exclude nothing.
+    """
+    batched = apply_batch_plan(cases_with_profile(tables, "country", "region"), plan)
+    return _as_records(enrich_with_approvals(batched, tables.approvals), tables.countries)
+
+
+def _with_tags(batched: DataFrame) -> DataFrame:
+    return batched.withColumns(
+        {
+            "entity_tags": outreach_tags(F.col("country"), F.col("region"), F.col("batch")),
+            "case_tags": case_tags(F.col("batch")),
+        }
+    )
+
+
+def _as_records(batched: DataFrame, countries: DataFrame) -> DataFrame:
+    return assign_manager(_with_tags(batched), countries).select(
         "id",
         "country",
         "batch",
@@ -124,13 +141,3 @@ def to_case_records(approved: DataFrame, plan: DataFrame, countries: DataFrame)
         F.col("approved_machines_quantity").alias("quantity"),
         F.col("all_time_machines").alias("total_machines"),
     )
-
-
-def case_records(tables: Tables, plan: DataFrame) -> DataFrame:
-    """One record per pair of live case of a planned country and approval of its key.
-
-    Flags, earlier batches and deleted companies exclude nothing.
-    """
-    cases = cases_with_profile(tables, "country", "region")
-    approved = enrich_with_approvals(in_planned_countries(cases, plan), tables.approvals)
-    return to_case_records(approved, plan, tables.countries)

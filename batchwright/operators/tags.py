@@ -161,11 +161,11 @@ def count_objects() -> list[Column]:
 
 
 def _rank_tags(tables: Tables) -> DataFrame:
-    """The catalog does not grow with the CRM, so it is ranked as one group."""
+    """The catalog does not grow with the CRM, so it is ranked as one group, without a shuffle."""
     name = F.col("name")
     catalog = Window.partitionBy(name.isNotNull())
     ranks = {
         f"{order}_rank": F.row_number().over(catalog.orderBy(label_rank(name, order), "id"))
         for order in BATCH_ORDERS
     }
-    return pin(live_rows(tables.tags).where(name.isNotNull()).withColumns(ranks))
+    return pin(live_rows(tables.tags).where(name.isNotNull()).coalesce(1).withColumns(ranks))

@@ -31,4 +31,4 @@ def record_outputs(outputs: DataFrame, output: str) -> None:
     """Enter finished `outputs` in the folder's manifest, under the next `run` number."""
     manifest = manifest_table(outputs.sparkSession, output)
     last_run = manifest.read().agg(F.max("run")).first()[0] if manifest.exists() else None
-    manifest.merge(outputs.withColumn("run", F.lit((last_run or 0) + 1)).hint("rebalance"))
+    manifest.merge(outputs.withColumn("run", F.lit((last_run or 0) + 1)).coalesce(1))

@@ -1,6 +1,7 @@
 """The shape of the export plans."""
 
 import re
+import uuid
 
 import pytest
 
@@ -8,6 +9,8 @@ from batchwright import Tables
 from batchwright.operators.batches import entity_labels, latest_batches
 from batchwright.operators.cases import case_records
 from batchwright.operators.contacts import contact_records
+from batchwright.plans.launch.cases import case_export
+from batchwright.plans.launch.contacts import contact_export
 from batchwright.settings import BATCH_ORDERS
 
 
@@ -47,3 +50,14 @@ def test_links_are_pivoted_without_sorting_them(spark, crm, folder_of, plans, ca
     for plan in (plans["cases"], plans["contacts"], capsys.readouterr().out):
         assert "HashAggregate" in plan
         assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("export, max_jobs", [(case_export, 25), (contact_export, 31)])
+def test_the_fixed_cost_of_an_export(spark, data_root, export, max_jobs):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        export(spark, str(data_root / "sf0.01"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= max_jobs

@@ -1,5 +1,6 @@
 """Column expressions and frame helpers that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ MAX_LABELS = 500
 
 _CHUNK_BYTES = 1 << 20
 _SMALL_TABLE_BYTES = 64 << 20
+_ROWS_PER_STRATUM = 25
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,8 +106,14 @@ def label_counts(labelled: DataFrame) -> dict:
 
 
 def sample_per_label(labelled: DataFrame, counts: dict, size: int, key: Column) -> DataFrame:
-    """About `size` rows, and never more, of each `label` in `counts`, drawn by a hash of `key`."""
+    """About `size` rows, and never more, of each `label` in `counts`, drawn by a hash of `key`.
+
+    A label's quota is shared among many small strata, so its rows do not meet in one task.
+    """
     shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, 2 * size / n)])
     drawn = labelled.withColumn("draw", uniform(key))
     likely = drawn.where(F.col("draw") <= shares[F.col("label")])
-    return first_rows(likely, ["label"], [F.col("draw")], size).drop("draw", "place")
+    n_strata = math.ceil(size / _ROWS_PER_STRATUM)
+    strata = likely.withColumn("stratum", F.pmod(F.xxhash64("draw"), F.lit(n_strata)))
+    sample = first_rows(strata, ["label", "stratum"], [F.col("draw")], size // n_strata)
+    return sample.select(labelled.columns)

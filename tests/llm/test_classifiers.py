@@ -1,11 +1,14 @@
 """Language identification and toxicity grading: gradients, held-out accuracy and odd rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchwright.llm.byte_cnn import ByteNetwork, cut_windows
+from batchwright.llm.corpus import label_counts, sample_per_label
 from batchwright.llm.language_id import fit_languages
 from batchwright.llm.ordinal import OrdinalModel, SparseRows
 from batchwright.llm.toxicity import fit_toxicity
@@ -117,3 +120,12 @@ def test_without_a_graded_offence_everything_is_clean(spark, labels):
     model = fit_toxicity(docs, frame(spark, labels, GRADES))
     assert rows(model.grade(docs), "severity", "toxic") == [(0.0, False)]
     assert rows(model.grade(docs.limit(0))) == []
+
+
+def test_a_sample_is_bounded_repeatable_and_keeps_a_rare_label_whole(spark):
+    labelled = spark.range(20_000).selectExpr("id", "CAST(id < 40 AS int) AS label")
+    counts = label_counts(labelled)
+    sample = rows(sample_per_label(labelled, counts, 510, F.col("id")))
+    sizes = Counter(label for _, label in sample)
+    assert 480 <= sizes[0] <= 510 and sizes[1] == 40
+    assert rows(sample_per_label(labelled.repartition(5), counts, 510, F.col("id"))) == sample

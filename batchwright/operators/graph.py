@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.operators.joins import lookup_join
+from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.storage.staging import stage
 
 LEVELS_PER_STAGE = 16
@@ -65,23 +65,24 @@ def nearest_labels(memberships: DataFrame) -> DataFrame:
 
     `memberships` has the columns `node`, `group` and the node's own `label` or null. A node gets
     the greatest label at its shortest distance. The search spreads from all labelled nodes at
-    once, and each level reads only the nodes that the level before had not yet settled.
+    once. A level writes only the nodes that it reaches, and a small one shuffles no memberships.
     """
     label = F.col("label")
-    found = memberships.select("node", label, F.lit(0).alias("hops")).limit(0)
-    unsettled = stage(memberships)
+    greatest = F.max(label).alias("label")
+    memberships = stage(memberships)
+    unlabelled = memberships.where(label.isNull()).drop("label")
+    frontier = memberships.where(label.isNotNull())
+    found = last = before_last = memberships.select("node", label, F.lit(0).alias("hops")).limit(0)
     for hops in itertools.count(1):
-        frontier = unsettled.where(label.isNotNull())
-        offers = frontier.groupBy("group").agg(F.max(label).alias("label"))
-        waiting = unsettled.where(label.isNull()).drop("label")
-        offered = lookup_join(waiting, offers, "group")
-        taken = offered.groupBy("node").agg(F.max(label).alias("label"))
-        unsettled = stage(lookup_join(waiting, taken, "node", "left"))
-
-        reached = unsettled.where(label.isNotNull()).select("node", label, F.lit(hops))
-        if reached.isEmpty():
-            return found.distinct()
-        found = found.union(reached)
+        offers = broadcast_if_small(stage(frontier.groupBy("group").agg(greatest)))
+        neighbours = lookup_join(unlabelled, offers, "group").groupBy("node").agg(greatest)
+        # A neighbour of the last level that is settled already lies in one of the last two.
+        new = neighbours.join(last.union(before_last), "node", "left_anti")
+        before_last, last = last, stage(new.withColumn("hops", F.lit(hops)))
+        if last.isEmpty():
+            return found
+        frontier = lookup_join(unlabelled, broadcast_if_small(last), "node")
+        found = found.union(last)
         if hops % LEVELS_PER_STAGE == 0:
             found = stage(found)
 

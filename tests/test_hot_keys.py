@@ -161,3 +161,26 @@ def test_the_nearest_label_wins_and_the_greatest_breaks_a_tie(spark, frequent_st
         (5, "z", 1),
         (7, "z", 1),
     ]
+
+
+def test_labels_spread_like_a_plain_breadth_first_search(spark):
+    chooser = random.Random(5)
+    members = {(node, chooser.randrange(220)) for node in range(200) for _ in range(2)}
+    own = {node: chooser.choice("abc") for node in range(0, 200, 25)}
+    settled, level, expected, hops = set(own), own, [], 0
+    while level:
+        hops += 1
+        offers = [(level[node], group) for node, group in members if node in level]
+        level = {
+            node: label
+            for label, offered_to in sorted(offers)
+            for node, group in members
+            if group == offered_to and node not in settled
+        }
+        settled |= level.keys()
+        expected += [(node, label, hops) for node, label in level.items()]
+
+    given = [(node, group, own.get(node)) for node, group in members]
+    frame = spark.createDataFrame(given, "node long, group long, label string")
+    assert hops > 4
+    assert rows(nearest_labels(frame)) == sorted(expected)

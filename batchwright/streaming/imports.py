@@ -28,6 +28,7 @@ CONFIRMATION_WINDOW = timedelta(days=30)
 SESSION_GAP = timedelta(minutes=30)
 
 _CONFIRMATION_SCHEMA = "id long, received_at timestamp, case_id string, confirmed_at timestamp"
+_SERIES = ["model_type", "tag_id"]
 _SESSION_SCHEMA = (
     "model_type string, tag_id long, started_at timestamp, ended_at timestamp, "
     "batch_name string, n_links long"
@@ -71,40 +72,51 @@ def stream_import_sessions(
     """Detect bulk imports: runs of links to one batch tag with no pause over 30 minutes.
 
     The state is one row per tag and half hour, however many links there are, since links within
-    a half hour are always in one session. The table `import_sessions` is derived from those rows,
-    which lets a late link join two sessions.
+    a half hour are always in one session. A delivery sweeps those rows anew for the tags that it
+    touches, which lets a late link join two sessions. Only the sessions that differ are written
+    to the table `import_sessions`.
     """
     tables = open_tables(spark, source)
     output = output_folder(spark, output)
     links = links_of_type(tables.stream("model_tags", pace.files_per_delivery), CASE, CONTACT)
     batch_tags = tables.tags.where(F.col("tag_category_id") == BATCH_CATEGORY)
-    keys = ["model_type", "tag_id", "tag_name"]
-    slots = (
+    running_slots = (
         describe_links(links.where(F.col("created_at").isNotNull()), batch_tags)
-        .groupBy(*keys, time_slot(F.col("created_at"), SESSION_GAP).alias("slot"))
+        .withColumn("slot", time_slot(F.col("created_at"), SESSION_GAP))
+        .groupBy(*_SERIES, "tag_name", "slot")
         .agg(
             F.min(F.unix_micros("created_at")).alias("start"),
             F.max(F.unix_micros("created_at")).alias("end"),
             F.count("*").alias("weight"),
         )
-        .drop("slot")
     )
-    table = stream_table(spark, output, "import_sessions")
-
-    def rebuild(all_slots: DataFrame, _: int) -> None:
-        table.replace(
-            merge_intervals(all_slots, keys, max_gap=micros(SESSION_GAP)).select(
-                "model_type",
-                "tag_id",
-                F.timestamp_micros("start").alias("started_at"),
-                F.timestamp_micros("end").alias("ended_at"),
-                F.col("tag_name").alias("batch_name"),
-                F.col("weight").alias("n_links"),
-            )
-        )
+    slots = stream_table(spark, output, "import_slots", [*_SERIES, "slot"], "tag_id")
+    sessions = stream_table(spark, output, "import_sessions", [*_SERIES, "started_at"], "tag_id")
+
+    def update(changed: DataFrame, _: int) -> None:
+        current = stage(_sessions(_of_same_series(slots.merge(changed), changed)))
+        before = _of_same_series(sessions, changed) if sessions.exists() else current.limit(0)
+        absorbed = before.join(current, sessions.keys, "left_anti")
+        sessions.merge(current.subtract(before), remove=absorbed)
+
+    run_streams(output, pace, import_sessions=for_each_delivery(running_slots, update, "update"))
+    return read_or_empty(sessions, _SESSION_SCHEMA)
+
+
+def _sessions(slots: DataFrame) -> DataFrame:
+    return merge_intervals(
+        slots.drop("slot"), [*_SERIES, "tag_name"], max_gap=micros(SESSION_GAP)
+    ).select(
+        *_SERIES,
+        F.timestamp_micros("start").alias("started_at"),
+        F.timestamp_micros("end").alias("ended_at"),
+        F.col("tag_name").alias("batch_name"),
+        F.col("weight").alias("n_links"),
+    )
+
 
-    run_streams(output, pace, import_sessions=for_each_delivery(slots, rebuild, "complete"))
-    return read_or_empty(table, _SESSION_SCHEMA)
+def _of_same_series(table: StoredTable, others: DataFrame) -> DataFrame:
+    return table.read_around(others).join(others.select(_SERIES).distinct(), _SERIES, "left_semi")
 
 
 def _of_same_cases(table: StoredTable, others: DataFrame) -> DataFrame:

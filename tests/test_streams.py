@@ -128,6 +128,21 @@ def test_a_late_link_joins_two_sessions(spark, crm, inbox, output):
     assert sessions_after(30) == [(3,)]
 
 
+def test_a_delivery_writes_only_the_sessions_that_it_changes(spark, crm, inbox, output):
+    def sessions_after(*hours):
+        times = [MADE + timedelta(hours=hour) for hour in hours]
+        send(inbox, model_tags=[link("Case", 1, 101, created_at=time) for time in times])
+        return stream_import_sessions(spark, str(inbox), output=output)
+
+    send(inbox, tags=crm["tags"], model_tags=[link("Contact", 1, 101)])
+    assert sessions_after(*range(200)).count() == 201
+    sessions = sessions_after(-0.25)
+    assert sessions.count() == 201
+    assert rows(sessions.where("n_links = 2"), "started_at") == [(MADE - timedelta(minutes=15),)]
+    written = pq.read_table(max(Path(output, "import_sessions").iterdir()))
+    assert rows(written, "n_links") == [(2,), (None,)]
+
+
 def test_a_partitioned_table_can_be_streamed(spark, crm, inbox, output):
     send(inbox, tags=crm["tags"])
     links = arrow_table("model_tags", crm["model_tags"])

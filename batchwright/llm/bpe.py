@@ -12,6 +12,7 @@ Halves and seams recur far more often than whole words, so they are remembered w
 import base64
 import itertools
 import os
+from array import array
 from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
-from batchwright.llm.arrays import list_array
+from batchwright.llm.arrays import list_array, offsets_of
 from batchwright.llm.corpus import map_texts, text_bytes
 
 # The pieces that byte-level vocabularies are built on: English clitics, then runs of letters, of
@@ -35,6 +36,9 @@ LEAF_TOKENS = 512
 
 _MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 32
+# The bytes with which white space may begin in UTF-8: controls, the space and four lead bytes.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 
 Tokens = tuple[int, ...]
 
@@ -64,6 +68,8 @@ class Tokenizer:
         self.pattern = pattern
         self._bytes_of = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
+        self._splits_words = pattern == SPLIT_PATTERN
+        self._words = _Memo(self._packed_tokens)
         self._pieces = _Memo(self._encode_piece)
         self._halves = _Memo(self.encode_bytes)
         self._windows = _Memo(lambda window: self._merge(self.decode(window)))
@@ -85,6 +91,19 @@ class Tokenizer:
         """The tokens of `text`, each match of the pattern by itself, without special tokens."""
         return list(itertools.chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
 
+    def encode_all(self, texts: list[bytes]) -> pa.ListArray:
+        """What `encode` gives for each UTF-8 text. A word that recurs is looked at only once."""
+        data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+        cuts = _word_bounds(data, bounds) if self._splits_words else bounds
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        packed = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
+        encoded = list_array(ids, lengths).take(words.indices)
+        offsets = encoded.offsets.take(cuts.searchsorted(bounds))
+        return pa.ListArray.from_arrays(offsets, encoded.values)
+
     def encode_bytes(self, data: bytes) -> Tokens:
         """The encoding of `data` as one piece: the join of the encodings of its halves."""
         if len(data) <= LEAF_BYTES:
@@ -116,6 +135,11 @@ class Tokenizer:
         """Whether all `tokens` are in the vocabulary."""
         return all(map(self._bytes_of.__contains__, tokens))
 
+    def _packed_tokens(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        is_one_piece = self._splits_words and text.removeprefix(" ").isalpha()
+        return array("i", self._encode_piece(text) if is_one_piece else self.encode(text)).tobytes()
+
     def _encode_piece(self, piece: str) -> Tokens:
         """A piece that is a token stays whole, even if no order of merges would reach it."""
         data = piece.encode()
@@ -152,11 +176,9 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = F
     fields = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
 
     def encode(texts: list[bytes]) -> pa.Array:
-        encodings = [tokenizer.encode(text.decode(errors="replace")) for text in texts]
-        lengths = [len(tokens) for tokens in encodings]
-        ids = np.fromiter(itertools.chain.from_iterable(encodings), np.int32, sum(lengths))
-        columns = [list_array(ids, lengths)]
+        columns = [tokenizer.encode_all(texts)]
         if round_trip:
+            encodings = (row.values.to_numpy().tolist() for row in columns[0])
             columns.append(pa.array(map(tokenizer.decode, encodings), pa.binary()))
         return pa.StructArray.from_arrays(columns, list(fields))
 
@@ -176,3 +198,18 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return pa.array(decoded, pa.binary())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+
+def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """`text_bounds` and further places where texts can be cut without changing their pieces.
+
+    Under `SPLIT_PATTERN`, a piece always opens at a space before anything but white space, and
+    ends with the last letter of a run. What lies before is split as if the text ended there.
+    """
+    symbols, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    spaces = (symbols[:-1] == ord(" ")).nonzero()[0]
+    is_cut[text_bounds] = True
+    is_cut[spaces[~_MAY_OPEN_SPACE[symbols[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_letter = np.frombuffer(data.translate(_ASCII_LETTERS), bool)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (symbols[1:] < 0x80)
+    return is_cut.nonzero()[0]

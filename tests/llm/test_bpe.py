@@ -11,6 +11,13 @@ from tests.support import rows
 
 thoroughly = settings(deadline=None, database=None, max_examples=300)
 
+# What pieces begin and end with, and two deliberately broken UTF-8 sequences.
+FRAGMENTS = [
+    *(part.encode() for part in [" ", " ", "  ", "the", "ll", *"s'.7é語🙂\n\x1c\x85\xa0\u2003\u3000"]),
+    b"\xc3",
+    b"\xa9",
+]
+
 
 def peer_of(tokenizer: Tokenizer) -> tiktoken.Encoding:
     options = {"pat_str": tokenizer.pattern, "mergeable_ranks": tokenizer.ranks}
@@ -34,6 +41,20 @@ def test_any_text_encodes_as_tiktoken_does_and_decodes_again(tokenizer, peer, te
     assert tokenizer.decode(tokenizer.encode(text)) == text.encode()
 
 
+@thoroughly
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join), max_size=6))
+def test_a_batch_encodes_like_its_texts_one_by_one(tokenizer, peer, texts):
+    expected = [peer.encode_ordinary(text.decode(errors="replace")) for text in texts]
+    assert tokenizer.encode_all(texts).to_pylist() == expected
+
+
+def test_a_batch_is_not_cut_into_words_under_another_pattern(tokenizer):
+    by_threes = Tokenizer(tokenizer.ranks, r"[\s\S]{1,3}")
+    texts = ["another one", "", "another"]
+    found = by_threes.encode_all([text.encode() for text in texts]).to_pylist()
+    assert found == peer_of(by_threes).encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "7", "語", prose(1, 9).replace(" ", "")])
 def test_long_pieces_whose_seams_shift_everything(tokenizer, peer, unit):
     text = "<|endoftext|>" + unit * 1001

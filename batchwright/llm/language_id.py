@@ -5,14 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.llm.arrays import offsets_of
 from batchwright.llm.byte_cnn import WINDOW_BYTES, ByteNetwork, bytes_in, cut_windows
 from batchwright.llm.corpus import doc_id, label_counts, map_texts, sample_per_label, text_bytes
+from batchwright.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.4
 DOCS_PER_LANGUAGE = 1000
 WINDOWS_PER_DOC = 8
 STEPS_PER_LANGUAGE = 150
@@ -27,6 +29,18 @@ class LanguageIdentifier:
     languages: list[str]
     network: ByteNetwork | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that `save` wrote to `path`."""
+        weights = load_arrays(spark, path, "language")
+        languages = weights.pop("languages").tolist()
+        return cls(languages, ByteNetwork(**weights) if weights else None)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the identifier to the new folder `path`."""
+        weights = vars(self.network) if self.network else {}
+        save_arrays(spark, path, "language", languages=np.array(self.languages, str), **weights)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its probability `score`, both from the text alone.
 
@@ -37,7 +51,7 @@ class LanguageIdentifier:
         verdict = self._verdict()
         return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The unchanged rows that get a language with at least `min_score`.
 
         If there was nothing to learn from, only the texts without a letter are rejected.

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
 from batchwright.llm.arrays import list_array, offsets_of, run_bounds, word_hashes
 from batchwright.llm.corpus import MAX_LABELS, doc_id, label_counts, map_texts, sample_per_label
+from batchwright.llm.model_files import load_arrays, save_arrays
 from batchwright.llm.ordinal import OrdinalModel, SparseRows
 from batchwright.llm.scratch import scratch, settle
 from batchwright.operators.joins import broadcast_if_small, lookup_join
@@ -37,6 +38,16 @@ class ToxicityModel:
     words: np.ndarray
     regression: OrdinalModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that `save` wrote to `path`."""
+        arrays = load_arrays(spark, path, "toxicity")
+        return cls(arrays["words"], OrdinalModel(arrays["weights"], arrays["thresholds"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder `path`."""
+        save_arrays(spark, path, "toxicity", words=self.words, **vars(self.regression))
+
     def grade(self, docs: DataFrame) -> DataFrame:
         """Add the expected grade `severity`, the median `grade`, `p_toxic` and `toxic`.
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from batchwright.llm.byte_cnn import ByteNetwork, cut_windows
 from batchwright.llm.corpus import label_counts, sample_per_label
-from batchwright.llm.language_id import fit_languages
+from batchwright.llm.language_id import LanguageIdentifier, fit_languages
 from batchwright.llm.ordinal import OrdinalModel, SparseRows
-from batchwright.llm.toxicity import fit_toxicity
+from batchwright.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpora import awkward_docs, frame, prose
 from tests.support import rows
 
@@ -122,6 +122,19 @@ def test_without_a_graded_offence_everything_is_clean(spark, labels):
     assert rows(model.grade(docs.limit(0))) == []
 
 
+def test_stored_models_give_the_same_answers(spark, identifier, tmp_path):
+    docs = frame(spark, [*map(insulting, range(40)), (None, None)])
+    for name, original in {"trained": identifier, "blank": LanguageIdentifier([], None)}.items():
+        original.save(spark, str(tmp_path / name))
+        loaded = LanguageIdentifier.load(spark, str(tmp_path / name))
+        assert rows(loaded.identify(docs)) == rows(original.identify(docs))
+
+    model = fit_toxicity(docs, frame(spark, [(n, n % 4) for n in range(40)], GRADES))
+    model.save(spark, str(tmp_path / "toxicity"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "toxicity"))
+    assert rows(loaded.grade(docs)) == rows(model.grade(docs))
+
+
 def test_a_sample_is_bounded_repeatable_and_keeps_a_rare_label_whole(spark):
     labelled = spark.range(20_000).selectExpr("id", "CAST(id < 40 AS int) AS label")
     counts = label_counts(labelled)

@@ -6,6 +6,7 @@ SHA-256 digests and ids are shuffled, and a digest is looked up once however man
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +56,16 @@ class DigestIndex:
         """Write the index as a new Parquet table."""
         self.blocks.write.parquet(path)
 
+    def extended(self, docs: DataFrame, block_size: int = DIGESTS_PER_BLOCK) -> "DigestIndex":
+        """A new index that also knows `docs`, made without the earlier texts.
+
+        A known text keeps its winner. Among the rows with a new one, the largest id wins.
+        """
+        known = settle(self.blocks.mapInArrow(_entries, "fingerprint binary, doc_id long"))
+        latest = _fingerprints(docs).groupBy("fingerprint").agg(F.max("doc_id").alias("doc_id"))
+        entries = known.union(settle(latest.join(known, "fingerprint", "left_anti")))
+        return _index(entries, entries.count(), block_size)
+
     def look_up(self, probes: DataFrame) -> DataFrame:
         """Add `member` and its `winner` to rows with distinct digests in `fingerprint`."""
         result = probes.withColumns({"member": F.lit(True), "winner": F.lit(None).cast("long")})
@@ -148,6 +159,13 @@ def _build_block(entries: pa.Table) -> pa.Table:
     )
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        for digests, winners in zip(blocks["digests"], blocks["winners"]):
+            fingerprints = [words.tobytes() for words in _as_words(digests.as_py())]
+            yield pa.record_batch({"fingerprint": fingerprints, "doc_id": winners.values})
+
+
 def _probe(probes: pa.Table, blocks: pa.Table) -> pa.Table:
     """Any digest may hash to some slot, so it is a member only if the slot holds all its bytes."""
     member, winner = np.zeros(len(probes), bool), pa.nulls(len(probes), pa.int64())

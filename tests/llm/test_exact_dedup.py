@@ -42,6 +42,19 @@ def test_the_history_wins_and_new_texts_group_among_themselves(spark, tmp_path):
     ]
 
 
+def test_an_extended_history_keeps_its_winners_and_learns_new_texts(spark):
+    old = [(n, f"text {n}") for n in range(100)] + [(None, "unnamed")]
+    new = [(1000 + n, f"TEXT {n}") for n in range(50, 150)] + [(500, "text 149"), (7, "unnamed")]
+    history = DigestIndex.build(frame(spark, []))
+    for docs in (old, new):
+        history = history.extended(frame(spark, docs), block_size=16)
+
+    asked = [(n, f"text {n}") for n in range(151)] + [(151, "unnamed")]
+    winners = [*range(100), *range(1100, 1150), 150, None]
+    found = find_copies(frame(spark, asked), history)
+    assert rows(found, "doc_id", "keep_id") == list(enumerate(winners))
+
+
 def test_one_unchanged_row_of_each_text_stays(spark):
     docs = [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (None, "c"), (3, None), (3, "")]
     given = frame(spark, docs)

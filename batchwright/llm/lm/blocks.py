@@ -31,6 +31,8 @@ _BLOCK = (
     " n_words long, n_tokens long, n_learned_tokens long, n_learned_docs long"
 )
 _CHUNK_BYTES = 1 << 18
+# The bits of a monotonically increasing id that count the rows within a task.
+_ROW_BITS = 33
 
 
 def tokenise(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -45,6 +47,12 @@ def tokenise(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES) ->
     return rows.mapInArrow(to_blocks, _BLOCK).withColumn("sender", F.monotonically_increasing_id())
 
 
+def deal(blocks: DataFrame, n_shares: int) -> list[DataFrame]:
+    """`blocks` in about equal shares. Each task's blocks take turns, from a start of its own."""
+    turn = F.pmod(F.shiftright("sender", _ROW_BITS) + F.col("sender"), F.lit(n_shares))
+    return [blocks.where(turn == share) for share in range(n_shares)]
+
+
 class Block:
     """One row of a table of blocks, with any of its columns."""
 

@@ -6,8 +6,9 @@ with the corpus. It is never broadcast: questions travel to the task that has ma
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
 from batchwright.llm.arrays import offsets_of
-from batchwright.llm.lm.blocks import BLOCK_BYTES, BOUNDARY, Block, tokenise
+from batchwright.llm.lm.blocks import BLOCK_BYTES, BOUNDARY, Block, deal, tokenise
 from batchwright.llm.lm.ngrams import Ngrams, context_hashes, fit_ngrams, frequent_count
 from batchwright.llm.lm.vocabulary import Vocabulary, fit_vocabulary
 from batchwright.llm.scratch import scratch, settle
@@ -24,6 +25,7 @@ from batchwright.storage.folders import exists, qualified_uri, staging_folder, s
 
 _ADDED_COUNT = 0.1
 _DESCRIPTION = "description"
+_MIN_SHARDS_PER_PASS = 8
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -31,17 +33,26 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The longest n-gram and the discount; the sizes of the units of work change no score."""
+    """The longest n-gram and the discount; the sizes of the units of work change no score.
+
+    A shuffle of all tokens is larger than the corpus. It is split into up to `max_passes` that run
+    one after the other, so more passes take less disk space and somewhat more time.
+    """
 
     order: int = 2
     discount: float = 0.9
     block_bytes: int = BLOCK_BYTES
     shard_size: int = 1_000_000
+    max_passes: int = 2
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1:
             raise InputError("the order must be at least 2, and the discount between 0 and 1")
 
+    def n_passes(self, n_tokens: int) -> int:
+        """The number of passes for so many tokens. A small corpus takes just one."""
+        return max(1, min(self.max_passes, n_tokens // (_MIN_SHARDS_PER_PASS * self.shard_size)))
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -76,10 +87,12 @@ class NgramModel:
         with 0.1 added to every count, to hold it against. All unknown words count as one word.
         Ids are only passed on, so they may be null or repeat. Other columns are ignored.
         """
+        settings = self.settings
+        number = partial(self.vocabulary.number, shard_size=settings.shard_size)
         with scratch(docs.sparkSession) as keep:
-            blocks = settle(tokenise(docs, F.lit(False), self.settings.block_bytes))
-            numbered = settle(self.vocabulary.number(blocks, self.settings.shard_size))
-            return keep(_scores(self, numbered).drop("learned"))
+            hashed = settle(tokenise(docs, F.lit(False), settings.block_bytes))
+            blocks = _in_passes(hashed, number, settings, settle)
+            return _in_passes(blocks, partial(_scores, self), settings, keep).drop("learned")
 
 
 def score_corpus(
@@ -95,7 +108,7 @@ def score_corpus(
     folder = _new_folder(docs.sparkSession, folder)
     with scratch(docs.sparkSession) as keep:
         model, blocks = _fit(docs, learn, folder, settings)
-        return model, keep(_scores(model, blocks))
+        return model, _in_passes(blocks, partial(_scores, model), settings, keep)
 
 
 def _new_folder(spark: SparkSession, folder: str | None) -> str:
@@ -104,6 +117,21 @@ def _new_folder(spark: SparkSession, folder: str | None) -> str:
     return folder or staging_folder(spark)
 
 
+def _in_passes(
+    blocks: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    settings: NgramSettings,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """`store` the result of `step` for one share of the blocks at a time, and free all else."""
+    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    results = []
+    for share in deal(blocks, settings.n_passes(n_tokens)):
+        with scratch(blocks.sparkSession):
+            results.append(store(step(share)))
+    return reduce(DataFrame.union, results)
+
+
 def _fit(
     docs: DataFrame, learn: Column, folder: str, settings: NgramSettings
 ) -> tuple[NgramModel, DataFrame]:
@@ -112,12 +140,14 @@ def _fit(
     with scratch(spark) as keep:
         hashed = settle(tokenise(docs, learn, settings.block_bytes))
         vocabulary = fit_vocabulary(hashed, qualified_uri(spark, folder), shard_size)
-        blocks = keep(vocabulary.number(hashed, shard_size))
+        number = partial(vocabulary.number, shard_size=shard_size)
+        blocks = _in_passes(hashed, number, settings, keep)
 
+    n_passes = settings.n_passes(vocabulary.n_tokens)
     orders, frequent = [], _frequent_words(blocks, frequent_count(vocabulary, shard_size))
     for order in range(2, settings.order + 1):
         ngrams, frequent = fit_ngrams(
-            blocks, vocabulary, order, frequent, settings.discount, shard_size
+            blocks, vocabulary, order, frequent, settings.discount, shard_size, n_passes
         )
         orders.append(ngrams)
     model = NgramModel(settings, vocabulary, orders)

@@ -11,6 +11,7 @@ and its total and weight are kept in a small table that travels with the tasks.
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ _DECADES = 16
 _LEVELS = np.append(10 ** (-_DECADES * (np.arange(_ZERO) / (_ZERO - 1)) ** 2), 0.0)
 
 _REPLIES = Parcels([1, 1])
+_REPORT = "is_context boolean, hash long, n long"
 _NEEDED = ["sender", "n_words", "lengths", "codes", "ids"]
 
 
@@ -127,11 +129,13 @@ def fit_ngrams(
     frequent: dict[int, int],
     discount: float,
     shard_size: int,
+    n_passes: int,
 ) -> tuple[Ngrams, dict[int, int]]:
     """Count and store every n-gram of the learned documents in the numbered `blocks`.
 
     `frequent` holds the counts of the frequent n-grams of the order below, by hash. Those of
-    this order are returned with the result.
+    this order are returned with the result. Each of the `n_passes` shuffles the counts of its own
+    share of the shards.
     """
     limit = frequent_count(vocabulary, shard_size)
     if vocabulary.n_docs > limit:
@@ -142,12 +146,13 @@ def fit_ngrams(
     known_totals = np.array([*frequent.values(), 0])
     parcels = Parcels([*ngrams._widths(), 4])
 
-    def count(block: Block) -> pa.RecordBatch:
+    def count(own: range, block: Block) -> pa.RecordBatch:
         words, numbers = block.ngrams(order)
         counts = np.bincount(numbers[block.learned()], minlength=len(words[0]))
-        seen = counts.nonzero()[0]
-        words = [column[seen] for column in words]
-        return parcels.send(block.number("sender"), ngrams._shards(words), [*words, counts[seen]])
+        homes = ngrams._shards(words)
+        due = ((counts > 0) & (homes % own.step == own.start)).nonzero()[0]
+        records = [column[due] for column in (*words, counts)]
+        return parcels.send(block.number("sender"), homes[due], records)
 
     def store(shard: int, words: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
         bounds = run_bounds(*words[:-1])
@@ -171,9 +176,12 @@ def fit_ngrams(
             }
         )
 
-    sent = map_blocks(blocks.select(*_NEEDED, "learn"), count, parcels.schema)
-    schema = "is_context boolean, hash long, n long"
-    reports = settle(shards.sum_counts(sent, parcels, n_shards, store, schema))
+    def build(own: range) -> DataFrame:
+        sent = map_blocks(blocks.select(*_NEEDED, "learn"), partial(count, own), parcels.schema)
+        return settle(shards.sum_counts(sent, parcels, own, store, _REPORT))
+
+    passes = [range(first, n_shards, n_passes) for first in range(n_passes)]
+    reports = reduce(DataFrame.union, map(build, passes))
     sums = reports.groupBy("is_context", "hash").agg(F.sum("n").alias("n")).collect()
     successors = {row.hash: row.n for row in sums if row.is_context}
     weights = np.array([discount * successors[key] / total for key, total in frequent.items()])

@@ -21,11 +21,11 @@ def file_name(order: int, shard: int) -> str:
 def sum_counts(
     sent: DataFrame,
     parcels: Parcels,
-    n_shards: int,
+    shards: range,
     finish: Callable[[int, list[np.ndarray], np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call `finish` for every shard, even an empty one, with its sorted keys and their counts.
+    """Call `finish` for each of `shards`, even an empty one, with its sorted keys and counts.
 
     The last column of the parcels is the count. Loads are added up as they come, so a task holds
     the distinct keys of one shard however often they were sent.
@@ -44,7 +44,8 @@ def sum_counts(
         yield finish(key[0].as_py(), totals[:-1], totals[-1])
 
     nothing = ["id AS shard", "id AS sender", *(f"X'' AS {name}" for name in parcels.widths)]
-    every_shard = sent.sparkSession.range(n_shards, numPartitions=1).selectExpr(*nothing)
+    numbers = sent.sparkSession.range(shards.start, shards.stop, shards.step, numPartitions=1)
+    every_shard = numbers.selectExpr(*nothing)
     return sent.unionByName(every_shard).groupBy("shard").applyInArrow(add_up, schema)
 
 

@@ -90,7 +90,7 @@ def fit_vocabulary(blocks: DataFrame, folder: str, shard_size: int) -> Vocabular
         return pa.record_batch({"n_words": [len(ids)]})
 
     sent = map_blocks(blocks.drop("doc_ids"), count, parcels.schema)
-    sizes = settle(shards.sum_counts(sent, parcels, n_shards, store, "n_words long"))
+    sizes = settle(shards.sum_counts(sent, parcels, range(n_shards), store, "n_words long"))
     n_words, most = sizes.agg(F.sum("n_words"), F.max("n_words")).first()
     largest_id = _FIRST_WORD_ID + most * n_shards
     return Vocabulary(folder, n_shards, largest_id, n_words + (n_docs > 0), n_tokens, n_docs)

@@ -81,6 +81,14 @@ def test_scores_equal_the_plain_model_however_the_work_is_split(spark, settings)
     assert all(ngrams.frequent for ngrams in model.orders if ngrams.n_shards > 1)
 
 
+def test_passes_change_no_score_even_if_one_gets_no_block(spark):
+    settings = NgramSettings(order=3, shard_size=200, max_passes=3)
+    docs = list(enumerate(sentences(4, 300)))
+    model, scores = score_corpus(frame(spark, docs).repartition(2), F.lit(True), settings=settings)
+    assert settings.n_passes(model.vocabulary.n_tokens) == 3
+    assert_scores(scores, PlainModel([text for _, text in docs], settings), docs)
+
+
 def test_a_stored_model_scores_other_documents(spark, tmp_path):
     settings, folder = NgramSettings(order=3, shard_size=1000), str(tmp_path / "the model")
     texts = sentences(1, 100)

@@ -90,8 +90,9 @@ class NgramModel:
         settings = self.settings
         number = partial(self.vocabulary.number, shard_size=settings.shard_size)
         with scratch(docs.sparkSession) as keep:
-            hashed = settle(tokenise(docs, F.lit(False), settings.block_bytes))
-            blocks = _in_passes(hashed, number, settings, settle)
+            with scratch(docs.sparkSession) as keep_numbered:
+                hashed = settle(tokenise(docs, F.lit(False), settings.block_bytes))
+                blocks = _in_passes(hashed, number, settings, keep_numbered)
             return _in_passes(blocks, partial(_scores, self), settings, keep).drop("learned")
 
 

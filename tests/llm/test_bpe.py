@@ -13,7 +13,7 @@ thoroughly = settings(deadline=None, database=None, max_examples=300)
 
 # What pieces begin and end with, and two deliberately broken UTF-8 sequences.
 FRAGMENTS = [
-    *(part.encode() for part in [" ", " ", "  ", "the", "ll", *"s'.7é語🙂\n\x1c\x85\xa0\u2003\u3000"]),
+    *map(str.encode, [" ", " ", "  ", "the", "ll", *"s'.7é語🙂\n\x1c\x85\xa0\u2003\u3000"]),
     b"\xc3",
     b"\xa9",
 ]

@@ -5,6 +5,7 @@ of the weights of the features present. All thresholds share the weights, and th
 order by learning the first one and the logarithms of the gaps.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,13 +47,27 @@ class OrdinalModel:
 
         Weights are not negative, so no amount of harmless text can outweigh an offence.
         """
-        parameters = np.zeros(n_features + grades.max())
+        return cls.descend(
+            lambda model: model.slopes(features, grades, importance),
+            n_features,
+            grades.max(),
+            penalty,
+        )
+
+    @classmethod
+    def descend(
+        cls,
+        slopes_at: Callable[["OrdinalModel"], np.ndarray],
+        n_features: int,
+        top_grade: int,
+        penalty: float,
+    ) -> "OrdinalModel":
+        """Like `fit`, for rows that lie anywhere: `slopes_at` sums a model's `slopes` over them."""
+        parameters = np.zeros(n_features + top_grade)
         weights, raw = parameters[:n_features], parameters[n_features:]
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, _STEPS + 1):
-            scores = features.dot(weights)
-            by_score, by_threshold = _slopes(scores, _ordered(raw), grades, importance)
-            by_weight = np.bincount(features.columns, by_score[features.rows], n_features)
+            by_weight, by_threshold = np.split(slopes_at(cls(weights, _ordered(raw))), [n_features])
             by_raw = by_threshold[::-1].cumsum()[::-1] * np.concatenate([[1], np.exp(raw[1:])])
             gradient = np.concatenate([by_weight + penalty, by_raw])
             mean += 0.2 * (gradient - mean)
@@ -63,6 +78,15 @@ class OrdinalModel:
             np.clip(raw[1:], -10, 5, out=raw[1:])
         return cls(weights, _ordered(raw))
 
+    def slopes(
+        self, features: SparseRows, grades: np.ndarray, importance: np.ndarray
+    ) -> np.ndarray:
+        """Of these rows' negative log-likelihood, by each weight and then by each threshold."""
+        scores = features.dot(self.weights)
+        by_score, by_threshold = _slopes(scores, self.thresholds, grades, importance)
+        by_weight = np.bincount(features.columns, by_score[features.rows], len(self.weights))
+        return np.concatenate([by_weight, by_threshold])
+
     def reach_probabilities(self, features: SparseRows) -> np.ndarray:
         """For each row, the chances of at least grade 1, 2 and so on. They never rise."""
         return _sigmoid(features.dot(self.weights)[:, None] - self.thresholds)

@@ -1,11 +1,13 @@
 """Grade toxicity by ordinal regression on the words that a text contains.
 
-Spark draws the training documents and ranks all their words by how strongly they go with higher
-grades. Only which of the best words each document contains is collected for the fit. The model,
-whose size is bounded, then scores whole texts where they lie.
+Spark draws the training texts and finds all their words that go with higher grades. The L1 penalty
+alone chooses among those. A small matrix of texts and words is collected for the fit; a large one
+stays on the cluster, which sums its gradients. The model then scores whole texts where they lie.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.errors import InputError
-from batchwright.llm.arrays import list_array, offsets_of, run_bounds, word_hashes
-from batchwright.llm.corpus import MAX_LABELS, doc_id, label_counts, map_texts, sample_per_label
+from batchwright.llm.arrays import list_array, offsets_of, run_bounds, slices_of_size, word_hashes
+from batchwright.llm.corpus import (
+    MAX_LABELS,
+    doc_id,
+    label_counts,
+    map_texts,
+    sample_per_label,
+    text_digest,
+)
 from batchwright.llm.model_files import load_arrays, save_arrays
 from batchwright.llm.ordinal import OrdinalModel, SparseRows
 from batchwright.llm.scratch import scratch, settle
@@ -23,13 +32,20 @@ from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.ordered import first_rows
 
 DOCS_PER_GRADE = 25_000
-MAX_FEATURES = 1024
 L1_PENALTY = 0.5
+MAX_COLLECTED_ONES = 16_000_000
+
+_ONES_PER_BLOCK = 1 << 16
+_MIN_NEW_WORDS = 500
 
 # Words are runs of letters and digits. ASCII signs end them by a byte translation, others by regex.
 _SPLIT_AT_SIGNS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
+# A vector computed from some examples' features and labels, and its sum over all examples.
+_Measure = Callable[[SparseRows, np.ndarray], np.ndarray]
+_Total = Callable[[_Measure], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -75,13 +91,12 @@ def fit_toxicity(
     grade: str = "grade",
     split_top_grade: bool = False,
     docs_per_grade: int = DOCS_PER_GRADE,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from `labels`, which give a `doc_id` its `grade`: 0 for clean, then 1, 2 and so on.
 
-    At most `docs_per_grade` documents of each grade are drawn, by hash, and weighted back to
-    their true shares. Labels with a null id or grade are ignored, and of several labels for
-    one id the highest counts. Without a graded offence the model finds everything clean.
+    Equal texts count once, with the highest label of any of their ids. At most `docs_per_grade`
+    distinct texts of each grade are drawn, by hash, and weighted back to their true shares. Labels
+    with a null id or grade are ignored. Without a graded offence the model finds everything clean.
 
     Labels often only flag offences. `split_top_grade` makes a further grade of those documents
     of the top one that use more distinct offensive words than its median document.
@@ -89,27 +104,86 @@ def fit_toxicity(
     given = labels.select(doc_id(), F.col(grade).cast("int").alias("label")).dropna()
     with scratch(docs.sparkSession):
         graded = settle(given.groupBy("doc_id").agg(F.max("label").alias("label")))
-        counts = label_counts(graded)
-        if not all(0 <= label < MAX_LABELS for label in counts):
+        if not all(0 <= label < MAX_LABELS for label in label_counts(graded)):
             raise InputError(f"grades must lie between 0 and {MAX_LABELS - 1}")
+        texts = settle(_distinct_texts(docs, graded))
+        counts = label_counts(texts)
         if not any(counts):
             return _harmless()
-        drawn = settle(sample_per_label(graded, counts, docs_per_grade, F.col("doc_id")))
+        drawn = settle(sample_per_label(texts, counts, docs_per_grade, F.col("digest")))
+        n_drawn = label_counts(drawn)
+        if not any(n_drawn):
+            return _harmless()
+        importance = np.zeros(max(n_drawn) + 1)
+        for label, n in n_drawn.items():
+            importance[label] = counts[label] / n * sum(n_drawn.values()) / sum(counts.values())
+
         examples = settle(_examples(docs, drawn))
-        words = _telling_words(examples, max_features)
-        features, grades = _collect(examples, words)
-    if not grades.any():
-        return _harmless()
-
-    importance = np.array([counts[label] for label in grades]) / np.bincount(grades)[grades]
-    importance /= importance.mean()
-    regression = OrdinalModel.fit(features, len(words), grades, importance, L1_PENALTY)
-    if split_top_grade:
-        n_offensive = features.dot(regression.weights > regression.thresholds[0] / 2)
-        is_top = grades == grades.max()
-        grades = grades + (is_top & (n_offensive > np.median(n_offensive[is_top])))
-        regression = OrdinalModel.fit(features, len(words), grades, importance, L1_PENALTY)
-    return ToxicityModel(words, regression)
+        words, n_docs = _telling_words(examples)
+        regression = _regress(examples, words, n_docs, importance, split_top_grade)
+    used = regression.weights > 0
+    return ToxicityModel(words[used], OrdinalModel(regression.weights[used], regression.thresholds))
+
+
+def _regress(
+    examples: DataFrame,
+    words: np.ndarray,
+    n_docs: np.ndarray,
+    importance: np.ndarray,
+    split_top: bool,
+) -> OrdinalModel:
+    """Fit a weight for each of `words`, with `examples` weighted by their label's `importance`.
+
+    The penalty holds most weights at zero, so the descent runs on a working set of words. Words
+    join it until the gradient over all words shows that none outside it would leave zero. A word
+    left at zero is put out again, but only once, so the search ends.
+    """
+
+    def total_over(chosen: np.ndarray) -> _Total:
+        summed = _summed_here if n_docs[chosen].sum() <= MAX_COLLECTED_ONES else _summed_on_cluster
+        return summed(_matrix(examples, words[chosen]))
+
+    top = len(importance) - 1
+    over_all, working = total_over(np.ones(len(words), bool)), np.zeros(len(words), bool)
+
+    def fit(top_grade: int, offensive: np.ndarray, median: float) -> OrdinalModel:
+        """Texts of the top label with more than `median` `offensive` words rise by a grade."""
+
+        def slopes(total: _Total, counted: np.ndarray, model: OrdinalModel) -> np.ndarray:
+            def measure(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+                grades = labels + ((labels == top) & (rows.dot(counted) > median))
+                return model.slopes(rows, grades, importance[labels])
+
+            return total(measure)
+
+        was_put_out = np.zeros(len(words), bool)
+        while True:
+            slopes_at = partial(slopes, total_over(working), offensive[working])
+            narrow = OrdinalModel.descend(slopes_at, working.sum(), top_grade, L1_PENALTY)
+            model = OrdinalModel(np.zeros(len(words)), narrow.thresholds)
+            model.weights[working] = narrow.weights
+            pull = -slopes(over_all, offensive, model)[: len(words)]
+            wanted = np.flatnonzero(~working & (pull > L1_PENALTY))
+            if not len(wanted):
+                return model
+            best_first = wanted[np.argsort(-pull[wanted] / np.sqrt(n_docs[wanted]), kind="stable")]
+            idle = working & (model.weights == 0) & ~was_put_out & ~offensive
+            working[idle], was_put_out[idle] = False, True
+            working[best_first[: max(working.sum(), _MIN_NEW_WORDS)]] = True
+
+    regression = fit(top, np.zeros(len(words), bool), 0)
+    if not split_top:
+        return regression
+    offensive = regression.weights > regression.thresholds[0] / 2
+    n_bins = offensive.sum() + 1
+    histogram = over_all(
+        lambda rows, labels: np.bincount(rows.dot(offensive).astype(int), labels == top, n_bins)
+    )
+    n_offensive = np.arange(n_bins).repeat(histogram.astype(int))
+    median = np.median(n_offensive)
+    if n_offensive.max() == median:
+        return regression
+    return fit(top + 1, offensive, median)
 
 
 def _harmless() -> ToxicityModel:
@@ -136,35 +210,77 @@ def _features(word_sets: pa.Array, words: np.ndarray) -> SparseRows:
     return SparseRows(len(word_sets), rows.to_numpy(), columns.drop_null().to_numpy())
 
 
+def _distinct_texts(docs: DataFrame, graded: DataFrame) -> DataFrame:
+    """The `digest` of each labelled text, its highest `label` and one `doc_id` that has it."""
+    digests = docs.select(doc_id(), text_digest().alias("digest"))
+    return (
+        lookup_join(digests, broadcast_if_small(graded), "doc_id")
+        .groupBy("digest")
+        .agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
+    )
+
+
 def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """`doc_id`, `label` and `words` of one document for each drawn id."""
+    """`digest`, `label` and `words` of each drawn text."""
     found = lookup_join(docs.select(doc_id(), "text"), broadcast_if_small(drawn), "doc_id")
+    found = found.where(text_digest() == F.col("digest"))
     words = map_texts(_word_sets, "array<long>", _valid_text()).alias("words")
-    return first_rows(found.select("doc_id", "label", words), ["doc_id"], [F.col("words")], 1)
+    return first_rows(found.select("digest", "label", words), ["digest"], [F.col("label")], 1)
 
 
-def _telling_words(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The words whose documents' grades lie furthest above the mean, in standard errors."""
+def _telling_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words of several texts whose grades average above the mean, and those texts' numbers."""
     mean = examples.agg(F.avg("label")).first()[0] or 0.0
-    excess = (F.sum("label") - mean * F.count("*")) / F.sqrt(F.count("*"))
-    best = (
+    telling = (
         examples.select("label", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(excess.alias("excess"), F.count("*").alias("n_docs"))
-        .where("excess > 0 AND n_docs > 1")
-        .orderBy(F.desc("excess"), "word")
-        .take(max_features)
+        .agg(F.avg("label").alias("grade"), F.count("*").alias("n_docs"))
+        .where((F.col("grade") > mean) & (F.col("n_docs") > 1))
+        .drop("grade")
+        .toArrow()
+        .sort_by("word")
     )
-    return np.array(sorted(row.word for row in best), np.int64)
+    return telling["word"].to_numpy(), telling["n_docs"].to_numpy()
 
 
-def _collect(examples: DataFrame, words: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _matrix(examples: DataFrame, words: np.ndarray) -> DataFrame:
+    """`digest` and `label` of each example, and in `columns` its words' places among `words`."""
+
     def columns_of(word_sets: pa.Array) -> pa.Array:
         found = _features(word_sets, words)
         return list_array(found.columns, np.bincount(found.rows, minlength=found.n_rows))
 
     columns = F.arrow_udf(columns_of, "array<int>")("words").alias("columns")
-    table = examples.select("doc_id", "label", columns).toArrow().sort_by("doc_id")
-    lists = table["columns"].combine_chunks()
-    ones = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return SparseRows(len(lists), *ones), table["label"].to_numpy()
+    return examples.select("digest", "label", columns)
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    sizes = batch["columns"].value_lengths().to_numpy() + 1
+    for block in slices_of_size(sizes, _ONES_PER_BLOCK):
+        lists = batch["columns"][block]
+        ones = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        yield SparseRows(len(lists), *ones), batch["label"][block].to_numpy()
+
+
+def _summed_here(matrix: DataFrame) -> _Total:
+    """Collect `matrix` once, which saves a Spark job at every step of the fit."""
+    batches = matrix.toArrow().sort_by("digest").to_batches()
+    blocks = [block for batch in batches for block in _blocks(batch)]
+    return lambda measure: sum(measure(*block) for block in blocks)
+
+
+def _summed_on_cluster(matrix: DataFrame) -> _Total:
+    """Leave `matrix` on shared storage, and collect nothing but each sum."""
+    stored = settle(matrix.drop("digest"))
+
+    def total(measure: _Measure) -> np.ndarray:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (measure(*block) for batch in batches for block in _blocks(batch))
+            if (first := next(parts, None)) is not None:
+                yield pa.record_batch({"place": np.arange(len(first)), "part": sum(parts, first)})
+
+        parts = stored.mapInArrow(of_task, "place long, part double")
+        sums = parts.groupBy("place").agg(F.sum("part").alias("total"))
+        return sums.toArrow().sort_by("place")["total"].to_numpy()
+
+    return total

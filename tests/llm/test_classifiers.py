@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from batchwright.llm import ordinal, toxicity
 from batchwright.llm.byte_cnn import ByteNetwork, cut_windows
 from batchwright.llm.corpus import label_counts, sample_per_label
 from batchwright.llm.language_id import LanguageIdentifier, fit_languages
@@ -114,6 +115,56 @@ def test_flags_can_be_split_into_grades_and_long_texts_hide_nothing(spark):
     }
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    # Made-up insults, each in four texts.
+    insults = [f"zorblat{n}" for n in range(2500)]
+    texts = [f"{word} note{n}" for n, word in enumerate(insults * 4 + ["kind"] * 15_000)]
+    labels = frame(spark, [(n, int(n < 4 * len(insults))) for n in range(len(texts))], GRADES)
+    model = fit_toxicity(frame(spark, list(enumerate(texts))), labels)
+    graded = model.grade(frame(spark, list(enumerate(["kind", *insults]))))
+    assert rows(graded.where("toxic"), "text") == sorted((word,) for word in insults)
+
+
+@pytest.mark.parametrize("docs_per_grade", [100, toxicity.DOCS_PER_GRADE])
+def test_labelled_copies_of_a_long_toxic_text_do_not_lower_recall(spark, docs_per_grade):
+    long_text = f"{prose(1, 2000)} {INSULTS[0]}"
+    unseen = frame(spark, [*map(insulting, range(300, 400))])
+
+    def verdicts(n_copies: int) -> list[tuple]:
+        copies = range(1000, 1000 + n_copies)
+        docs = frame(spark, [*map(insulting, range(300)), *((n, long_text) for n in copies)])
+        flags = [(n, int(n % 4 > 0)) for n in range(300)] + [(n, 1) for n in copies]
+        model = fit_toxicity(docs, frame(spark, flags, GRADES), docs_per_grade=docs_per_grade)
+        return rows(model.grade(unseen), "doc_id", "toxic", "p_toxic")
+
+    found = verdicts(3000)
+    assert all(toxic == (own % 4 > 0) for own, toxic, _ in found)
+    assert found == verdicts(1)
+
+
+def test_split_grades_do_not_depend_on_how_the_working_set_grows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MIN_NEW_WORDS", 3)
+    docs = frame(spark, [*map(insulting, range(300))])
+    flags = frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], GRADES)
+    graded = fit_toxicity(docs, flags, split_top_grade=True).grade(docs)
+    assert rows(graded, "doc_id", "grade") == [(n, (0, 1, 1, 2)[n % 4]) for n in range(300)]
+
+
+def test_a_matrix_too_large_to_collect_gives_the_same_model(spark, monkeypatch):
+    docs = frame(spark, [*map(insulting, range(200)), (200, None)])
+    flags = frame(spark, [(n, int(n % 4 > 0)) for n in range(201)], GRADES)
+    # Each step on the cluster is a job, and a few of them show that the sums agree.
+    monkeypatch.setattr(ordinal, "_STEPS", 4)
+    collected = fit_toxicity(docs, flags, split_top_grade=True)
+    monkeypatch.setattr(toxicity, "MAX_COLLECTED_ONES", 0)
+    monkeypatch.setattr(toxicity, "_ONES_PER_BLOCK", 100)
+    spread = fit_toxicity(docs, flags, split_top_grade=True)
+    assert spread.words.tolist() == collected.words.tolist()
+    assert spread.regression.weights == pytest.approx(collected.regression.weights)
+    assert spread.regression.thresholds == pytest.approx(collected.regression.thresholds)
+    assert len(spread.regression.thresholds) == 2
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(5, 1)]])
 def test_without_a_graded_offence_everything_is_clean(spark, labels):
     docs = frame(spark, [insulting(1)])

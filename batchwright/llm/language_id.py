@@ -1,17 +1,21 @@
 """Identify languages with a byte convolutional network that is trained on labelled documents."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.errors import InputError
 from batchwright.llm.arrays import offsets_of
 from batchwright.llm.byte_cnn import WINDOW_BYTES, ByteNetwork, bytes_in, cut_windows
 from batchwright.llm.corpus import doc_id, label_counts, map_texts, sample_per_label, text_bytes
 from batchwright.llm.model_files import load_arrays, save_arrays
+from batchwright.llm.spelling import Spelling
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
@@ -24,21 +28,26 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network and the languages of its classes. Its size is fixed, at some kilobytes."""
+    """A trained network, the languages of its classes, and their spelling."""
 
     languages: list[str]
     network: ByteNetwork | None
+    spelling: Spelling | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
         """The identifier that `save` wrote to `path`."""
         weights = load_arrays(spark, path, "language")
         languages = weights.pop("languages").tolist()
-        return cls(languages, ByteNetwork(**weights) if weights else None)
+        spelling = None
+        if "triples" in weights:
+            spelling = Spelling(*(weights.pop(field.name) for field in fields(Spelling)))
+        return cls(languages, ByteNetwork(**weights) if weights else None, spelling)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the identifier to the new folder `path`."""
         weights = vars(self.network) if self.network else {}
+        weights = weights | (vars(self.spelling) if self.spelling else {})
         save_arrays(spark, path, "language", languages=np.array(self.languages, str), **weights)
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -51,20 +60,30 @@ class LanguageIdentifier:
         verdict = self._verdict()
         return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, drop_foreign: bool = False
+    ) -> DataFrame:
         """The unchanged rows that get a language with at least `min_score`.
 
-        If there was nothing to learn from, only the texts without a letter are rejected.
+        The score only ranks the learned languages. `drop_foreign` also rejects the texts that are
+        spelled like none of them. If there was nothing to learn from, only the texts without a
+        letter are rejected.
+
+        Raises:
+            InputError: `drop_foreign` is asked of a model that was stored without its spelling.
         """
         if self.network is None:
             return docs.where(F.col("text").rlike(_LETTER))
-        score = self._verdict()["score"]
+        if drop_foreign and self.spelling is None:
+            raise InputError("this language model cannot tell foreign texts; train it again")
+        score = self._verdict(drop_foreign)["score"]
         return docs.where((score > 0) & (score >= min_score))
 
-    def _verdict(self) -> Column:
-        return map_texts(self._predict, "lang_pred string, score double", text_bytes())
+    def _verdict(self, drop_foreign: bool = False) -> Column:
+        predict = partial(self._predict, drop_foreign=drop_foreign)
+        return map_texts(predict, "lang_pred string, score double", text_bytes())
 
-    def _predict(self, texts: list[bytes]) -> pa.Array:
+    def _predict(self, texts: list[bytes], drop_foreign: bool) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         has_letter = regex.compile(_LETTER).search
         worded = [n for n, text in enumerate(texts) if has_letter(text.decode(errors="replace"))]
@@ -74,6 +93,9 @@ class LanguageIdentifier:
             votes = np.add.reduceat(weighted, offsets_of(counts)[:-1])
             names[worded] = np.array(self.languages, object)[votes.argmax(axis=1)]
             scores[worded] = votes.max(axis=1) / votes.sum(axis=1)
+            if drop_foreign:
+                foreign = self.spelling.is_foreign([texts[n] for n in worded], votes.argmax(axis=1))
+                scores[worded] *= ~foreign
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -109,4 +131,8 @@ def fit_languages(
     windows, _ = cut_windows(examples["window"].to_pylist())
     steps = STEPS_PER_LANGUAGE * len(labels.dictionary)
     network = ByteNetwork.train(windows, labels.indices.to_numpy(), steps)
-    return LanguageIdentifier(labels.dictionary.to_pylist(), network)
+    languages = labels.dictionary.to_pylist()
+    samples = [examples["window"].filter(pc.equal(examples["label"], name)) for name in languages]
+    # Copies would make a language's spelling look better known than it is.
+    spelling = Spelling.learn([own.unique().to_pylist() for own in samples])
+    return LanguageIdentifier(languages, network, spelling)

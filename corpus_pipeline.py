@@ -21,9 +21,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the documents that have no letters or are in none of the corpus's languages.
 
     The languages are learned from the rows with a `lang`. Null and empty texts go. Only the text
-    decides, so repeated rows all stay or all go.
+    decides, so repeated rows all stay or all go. Foreign texts are known by their spelling, so one
+    of very few words, or spelled much like a learned language, can stay.
     """
-    return fit_languages(docs).keep_identified(docs)
+    return fit_languages(docs).keep_identified(docs, drop_foreign=True)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from batchwright import vocabulary
 from batchwright.functions.labels import is_batch_label
+from batchwright.functions.nulls import total
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.ordered import first_rows
+from batchwright.operators.partitions import spread
 from batchwright.operators.tags import OBJECT_KEY, feeds, links_of_type, live_rows, tag_catalog
 from batchwright.sources.tables import Source, Tables, open_tables
 from batchwright.storage.staging import stage
@@ -38,13 +40,12 @@ def tag_suggestions(
     tables = open_tables(spark, source)
     catalog = broadcast_if_small(_catalog(tables.tags))
     baskets = stage(_baskets(tables, catalog))
-    clues = baskets.withColumn("clue", F.explode("tags")).drop("tags")
-    rules = stage(_rules(clues).where(F.col("score") >= min_score))
+    rules = _rules(_clues(baskets)).where(F.col("score") >= min_score)
+    rankings = stage(_rankings(rules, catalog, size))
 
     is_region = F.col("kind") == "region"
     candidates = (
-        lookup_join(clues, broadcast_if_small(rules), ["model_type", "clue"])
-        .where(~F.array_contains("suggestible", F.col("tag_id")))
+        _offers(baskets, rankings)
         .groupBy(*OBJECT_KEY, "has_region", "tag_id")
         .agg(F.max("score").alias("score"))
         .join(catalog, "tag_id")
@@ -88,6 +89,10 @@ def _baskets(tables: Tables, catalog: DataFrame) -> DataFrame:
     return of_type(vocabulary.ENTITY, tables.entities).union(of_type(vocabulary.CASE, tables.cases))
 
 
+def _clues(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("clue", F.explode("tags")).drop("tags")
+
+
 def _rules(clues: DataFrame) -> DataFrame:
     """Per `model_type`, the `score` of each `tag_id` that occurs together with a `clue`."""
     keys = ["model_type", "clue"]
@@ -95,4 +100,34 @@ def _rules(clues: DataFrame) -> DataFrame:
     pairs = clues.select(*keys, F.explode("suggestible").alias("tag_id")).where("tag_id != clue")
     score = F.col("count") / (F.col("n_objects") + _PRIOR_OBJECTS)
     counted = lookup_join(pairs.groupBy(*keys, "tag_id").count(), carriers, keys)
-    return counted.select(*keys, "tag_id", score.alias("score"))
+    return counted.select(*keys, "n_objects", "tag_id", score.alias("score"))
+
+
+def _rankings(rules: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
+    """Each clue's `rules` of one `kind`, strongest first, and the `n_places` that they can fill."""
+    rule = F.struct((-F.col("score")).alias("order"), "tag_id", "score")
+    wanted = F.when(F.col("kind") == "region", 1).otherwise(max(size, 0))
+    return (
+        rules.join(catalog, "tag_id")
+        .groupBy("model_type", "clue", "n_objects", "kind")
+        .agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+        .withColumn("n_places", F.least(F.size("rules"), wanted).cast("int"))
+    )
+
+
+def _offers(baskets: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each object, clue and kind, the `n_places` strongest rules to tags that it lacks.
+
+    No weaker rule can decide a suggestion, since the same clue fills all places ahead of it.
+    """
+    n_offers = rankings.agg(total(F.col("n_objects") * F.col("n_places"))).first()[0]
+    clues = _clues(spread(baskets, OBJECT_KEY, n_offers))
+    in_reach = F.slice("rules", 1, F.col("n_places") + F.size("suggestible"))
+    lacking = F.filter(in_reach, lambda rule: ~F.array_contains("suggestible", rule["tag_id"]))
+    offers = (
+        lookup_join(clues, broadcast_if_small(rankings), ["model_type", "clue"])
+        .where(~((F.col("kind") == "region") & F.col("has_region")))
+        .select(*OBJECT_KEY, "has_region", F.inline(F.slice(lacking, 1, F.col("n_places"))))
+    )
+    # After a broadcast join the offers are dealt out already, and Spark skips this shuffle.
+    return spread(offers.drop("order"), OBJECT_KEY, n_offers)

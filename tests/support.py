@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from batchwright.sources.schemas import SCHEMAS
@@ -72,6 +73,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert counted(actual) == counted(expected)
 
 
+def task_sizes(frame: DataFrame) -> list[int]:
+    """How many rows each task of the frame's last stage returns, for those that return any."""
+    return list(Counter(rows(frame.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
 def csv_lines(output_dir: Path) -> list[list[str]]:
     """The header and then all rows of one CSV output, read without Spark."""
     header, body = None, []

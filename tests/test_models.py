@@ -1,5 +1,6 @@
 """Learned results, judged on rows that the models did not learn from."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchwright import Tables
+from batchwright.operators import partitions
 from batchwright.plans.models.classifiers import (
     COUNTRY_CUTOFF,
     approval_propensity,
@@ -18,7 +20,7 @@ from batchwright.plans.models.suggestions import tag_suggestions
 from batchwright.plans.models.tag_sets import frequent_tag_sets
 from batchwright.plans.plain_sql import with_terms
 from tests.small_crm import MADE, RECEIVED, link
-from tests.support import at, rows, run_sql
+from tests.support import at, rows, run_sql, task_sizes
 
 LATER = at("2024-12-01")
 
@@ -167,3 +169,30 @@ def test_each_of_thousands_of_used_tags_leads_to_its_own_partner(spark, folder_o
     }
     suggested = tag_suggestions(spark, folder_of(source))
     assert rows(suggested, "model_id", "tag_id") == [(n + 1, n + 1) for n in pairs]
+
+
+def test_suggestions_are_ranked_in_small_tasks_as_if_by_every_rule(spark, folder_of, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    chooser = random.Random(0)
+    regions, descriptive = set(range(3)), set(range(3, 16))
+    carried = {n: set(chooser.sample(range(16), chooser.randint(1, 9))) for n in range(600)}
+    source = {
+        "tags": [(tag, f"Tag {tag}", 3 if tag in regions else 5) for tag in range(16)],
+        "entities": [(n,) for n in carried],
+        "model_tags": [link("Entity", n, tag) for n, tags in carried.items() for tag in tags],
+    }
+    together = Counter((a, b) for tags in carried.values() for a in tags for b in tags)
+
+    def best(clues: set[int], among: set[int], size: int) -> list[tuple]:
+        scores = {t: max(together[c, t] / (together[c, c] + 20) for c in clues) for t in among}
+        ranked = sorted(among - clues, key=lambda tag: (-scores[tag], tag))
+        return [(place, tag, scores[tag]) for place, tag in enumerate(ranked[:size], 1)]
+
+    expected = [
+        (n, *row)
+        for n, tags in carried.items()
+        for row in best(tags, descriptive, 3) + best(tags, regions, 0 if tags & regions else 1)
+    ]
+    suggested = tag_suggestions(spark, folder_of(source))
+    assert rows(suggested, "model_id", "place", "tag_id", "score") == sorted(expected)
+    assert max(task_sizes(suggested)) < 200

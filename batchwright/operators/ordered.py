@@ -5,6 +5,7 @@ into consecutive slices by Spark's range partitioning. Slices are processed in p
 summary row per slice tells each what came before it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchwright.operators.joins import broadcast_if_small, null_safe_join
+from batchwright.operators.partitions import spread
 from batchwright.storage.staging import pin, stage
 
 MAX_GROUP_ROWS = 100_000
@@ -21,11 +23,19 @@ SLICE = "_slice"
 POSITION = "_position"
 
 _PROBES_PER_LARGE_GROUP = 100
+# Sizes and range bounds are estimates, so slices aim at half of what a group may hold.
+_SLICES_PER_LARGE_GROUP = 2
 
 
-def sort_by_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, which is the order of every delivered file."""
-    return frame.orderBy(*[F.asc_nulls_last(key) for key in keys])
+def sort_by_keys(frame: DataFrame, keys: Sequence[str], n_slices: int | None = None) -> DataFrame:
+    """Sort ascending with nulls last, which is the order of every delivered file.
+
+    The rows are sorted in `n_slices` consecutive ranges, or in as many as Spark chooses.
+    """
+    order = [F.asc_nulls_last(key) for key in keys]
+    if n_slices is None:
+        return frame.orderBy(*order)
+    return frame.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
 
 
 def first_rows(
@@ -51,9 +61,9 @@ def with_row_ids(frame: DataFrame) -> DataFrame:
     return stage(frame.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
-def sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_slices(frame: DataFrame, order: Sequence[str], n_slices: int | None = None) -> DataFrame:
     """Stage `frame` sorted, with each row's `SLICE` and consecutive `POSITION` within it."""
-    ordered = sort_by_keys(with_row_ids(frame), [*order, ROW_ID]).drop(ROW_ID)
+    ordered = sort_by_keys(with_row_ids(frame), [*order, ROW_ID], n_slices).drop(ROW_ID)
     places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
     return stage(ordered.withColumns(places))
 
@@ -136,19 +146,28 @@ def order_groups(
 ) -> OrderedGroups:
     """Prepare running values over groups, slicing those with more than about `max_rows` rows.
 
-    Ordinary groups cost a single window shuffle. Group sizes are estimated, which only decides
-    the route that a group takes: every row is kept and both routes give the same result.
+    Ordinary groups cost a single window shuffle. Sizes are estimated, which only decides the route
+    that a group takes and the number of tasks: every row is kept and the result is the same.
     """
     fraction = min(1.0, _PROBES_PER_LARGE_GROUP / max_rows)
-    sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large_keys = pin(sizes.where(F.col("count") > max_rows * fraction).drop("count"))
-    if large_keys.isEmpty():
-        return OrderedGroups(frame, None, keys, order)
-
-    large_keys = broadcast_if_small(large_keys)
-    ordinary = null_safe_join(frame, large_keys, keys, "left_anti")
-    large = sorted_slices(null_safe_join(frame, large_keys, keys, "left_semi"), [*keys, *order])
-    return OrderedGroups(ordinary, large.drop(POSITION), keys, order)
+    sizes = pin(
+        frame.select(*keys)
+        .sample(fraction, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg((F.count("*") / fraction).alias("_n_rows"), (F.grouping_id() > 0).alias("_is_total"))
+        .where(F.col("_is_total") | (F.col("_n_rows") > max_rows))
+    )
+    sums = dict(sizes.groupBy("_is_total").sum("_n_rows").collect())
+    n_rows, n_large = sums.get(True, 0), sums.get(False, 0)
+    if not n_large:
+        return OrderedGroups(spread(frame, keys, n_rows), None, keys, order)
+
+    large_keys = broadcast_if_small(sizes.where(~F.col("_is_total")).select(*keys))
+    ordinary = spread(null_safe_join(frame, large_keys, keys, "left_anti"), keys, n_rows - n_large)
+    large = null_safe_join(frame, large_keys, keys, "left_semi")
+    n_slices = math.ceil(n_large / max_rows * _SLICES_PER_LARGE_GROUP)
+    sliced = sorted_slices(large, [*keys, *order], n_slices).drop(POSITION)
+    return OrderedGroups(ordinary, spread(sliced, [*keys, SLICE], n_large), keys, order)
 
 
 def _earlier_rows(*order: str) -> WindowSpec:

@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from batchwright.operators import graph
+from batchwright.operators import graph, partitions
 from batchwright.operators.graph import connected_components, nearest_labels
 from batchwright.operators.joins import broadcast_if_small, lookup_join
 from batchwright.operators.ordered import SLICE, first_rows, number_rows, order_groups
 from batchwright.operators.timelines import max_as_of, merge_intervals
-from tests.support import configured, nulls_last, rows
+from tests.support import configured, nulls_last, rows, task_sizes
 
 # Makes a few thousand rows behave like a table that cannot be broadcast or fit one partition.
 LIKE_LARGE_DATA = {
@@ -85,6 +85,16 @@ def test_a_large_group_of_equal_rows_is_sliced_evenly(spark):
     assert max(sizes) < 5000
 
 
+@pytest.mark.parametrize("size", [15_000, 60_000])
+def test_more_rows_are_swept_in_more_tasks_not_in_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1500)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        groups = order_groups(skewed(spark, size), ["key"], ["n"], max_rows=1000)
+        sizes = task_sizes(groups.with_max_before("previous", F.col("n")).rows())
+    assert sum(sizes) == size
+    assert max(sizes) < 4500
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(KEYS, st.none() | st.integers(0, 9)), min_size=40, max_size=80))
 def test_row_numbers(spark, values):
